@@ -8,14 +8,14 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex \s covers space, tab, newline, vertical tab, form feed and carriage return,
-# the same characters Python's str.strip() removes from ASCII text.
-_SURROUNDING_WS = r"^\s+|\s+$"
+# Space, tab, newline, vertical tab, form feed and carriage return: the ASCII white space
+# that Python's str.strip() removes.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding white space (spaces and tabs included); ``trim`` keeps tabs."""
-    return F.regexp_replace(c, _SURROUNDING_WS, "")
+    """Remove surrounding white space (spaces and tabs included); plain ``trim`` keeps tabs."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def normalize_rut(c: Column) -> Column:

@@ -1,9 +1,11 @@
 """Code dictionaries: decode coded columns to labels, rule by rule.
 
-A dictionary lives in ``code_lists`` as ``(dictionary, client, code, label)`` rows.
-Decoding is a left join against the size-checked, broadcast dictionary, keyed on the
-folded code (white space stripped, accents dropped, case kept), so no report row is
-shuffled.  When two codes fold alike, the one already in folded form wins, then the
+A dictionary lives in ``code_lists`` as ``(dictionary, client, code, label)`` rows,
+keyed on the folded code (white space stripped, accents dropped, case kept).  A
+dictionary whose size is checked to be small (code lists hold a few hundred codes)
+becomes a literal map evaluated inside whole-stage codegen, so decoding fourteen
+columns costs no join and no exchange; a larger one is decoded by a left join
+against it, broadcast after its size check, so no report row is shuffled either way.  When two codes fold alike, the one already in folded form wins, then the
 greater code: a plain 'N1' beats 'Ñ1'.
 """
 
@@ -20,6 +22,9 @@ from legajo.operators.dimensions import broadcast_if_small
 
 log = logging.getLogger(__name__)
 DICTIONARY_BROADCAST_ROWS = 1_000_000
+# Dictionaries up to this many codes are inlined as literal maps; a map lookup scans its
+# keys, so longer dictionaries are decoded by a broadcast hash join instead.
+MAP_LITERAL_ENTRIES = 64
 ON_MISS = ("keep", "none", "error")
 
 
@@ -70,23 +75,41 @@ def dictionary_entries(code_lists: DataFrame, dictionaries, normalize: bool) ->
     return rows.groupBy("dictionary", "key").agg(F.max_by("label", preference).alias("label"))
 
 
-def _decode_with(df: DataFrame, rule: MappingRule, entries: DataFrame, n: int) -> DataFrame:
+def _decoded(rule: MappingRule, value: Column, label: Column) -> Column:
+    if rule.on_miss == "keep":
+        return F.when(label.isNotNull(), label).otherwise(value)
+    if rule.on_miss == "none":
+        return label
+    return F.when(label.isNull(), F.raise_error(
+        F.concat(F.lit(f"no code in dictionary {rule.dictionary} for {rule.column}: "),
+                 F.coalesce(value, F.lit("null"))))).otherwise(label).cast("string")
+
+
+def _decode_with_join(df: DataFrame, rule: MappingRule, entries: DataFrame, n: int) -> DataFrame:
     key_col, label_col = f"_dk{n}", f"_dl{n}"
     side = (entries.filter(F.col("dictionary") == F.lit(rule.dictionary))
             .select(F.col("key").alias(key_col), F.col("label").alias(label_col)))
     value = F.col(rule.column)
     probe = fold_accents(value) if rule.normalize else value
     joined = df.join(side, probe == F.col(key_col), "left")
-    label = F.col(label_col)
-    if rule.on_miss == "keep":
-        decoded = F.when(label.isNotNull(), label).otherwise(value)
-    elif rule.on_miss == "none":
-        decoded = label
-    else:
-        decoded = F.when(label.isNull(), F.raise_error(
-            F.concat(F.lit(f"no code in dictionary {rule.dictionary} for {rule.column}: "),
-                     F.coalesce(value, F.lit("null"))))).otherwise(label).cast("string")
-    return joined.withColumn(rule.target or rule.column, decoded).drop(key_col, label_col)
+    return (joined.withColumn(rule.target or rule.column, _decoded(rule, value, F.col(label_col)))
+            .drop(key_col, label_col))
+
+
+def literal_maps(entries: DataFrame, max_entries: int = MAP_LITERAL_ENTRIES) -> dict[str, Column]:
+    """``{dictionary: map literal}`` for each dictionary of at most ``max_entries`` codes.
+
+    Sizes are counted on the cluster first; only the small dictionaries are fetched,
+    so an unexpectedly large one never reaches the driver.
+    """
+    sizes = entries.groupBy("dictionary").count()
+    small = [r["dictionary"] for r in sizes.filter(F.col("count") <= max_entries).collect()]
+    if not small:
+        return {}
+    pairs: dict[str, list] = {}
+    for r in entries.filter(F.col("dictionary").isin(small)).collect():
+        pairs.setdefault(r["dictionary"], []).extend([F.lit(r["key"]), F.lit(r["label"])])
+    return {d: F.create_map(*kv) for d, kv in pairs.items()}
 
 
 def apply_mapping_rules(df: DataFrame, code_lists: DataFrame,
@@ -104,14 +127,26 @@ def apply_mapping_rules(df: DataFrame, code_lists: DataFrame,
                 skipped.append(r.column)
     if not present:
         return df
-    entries: dict[bool, DataFrame] = {}
+    maps: dict[bool, dict[str, Column]] = {}
+    joins: dict[bool, DataFrame] = {}
     for normalize in {r.normalize for r in present}:
         names = {r.dictionary for r in present if r.normalize == normalize}
-        entries[normalize] = broadcast_if_small(
-            dictionary_entries(code_lists, names, normalize), DICTIONARY_BROADCAST_ROWS)
+        entries = dictionary_entries(code_lists, names, normalize)
+        maps[normalize] = literal_maps(entries)
+        if names - set(maps[normalize]):
+            joins[normalize] = broadcast_if_small(
+                entries.filter(~F.col("dictionary").isin(list(maps[normalize]))),
+                DICTIONARY_BROADCAST_ROWS)
     out = df
     for n, rule in enumerate(present):
-        out = _decode_with(out, rule, entries[rule.normalize], n)
+        mapping = maps[rule.normalize].get(rule.dictionary)
+        if mapping is not None:
+            value = F.col(rule.column)
+            probe = fold_accents(value) if rule.normalize else value
+            out = out.withColumn(rule.target or rule.column,
+                                 _decoded(rule, value, F.try_element_at(mapping, probe)))
+        else:
+            out = _decode_with_join(out, rule, joins[rule.normalize], n)
     return out
 
 

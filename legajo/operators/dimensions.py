@@ -10,13 +10,15 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Cache ``df``, count it, and hint a broadcast only when it holds at most ``max_rows``.
+    """Materialise ``df``, count it, and hint a broadcast only when it holds at most ``max_rows``.
 
     Meant for derived tables whose size Spark cannot estimate statically, such as one
-    flag per client computed from a large report.  Beyond the limit the table is
-    returned as is and the join falls back to a shuffle (sort-merge, split by AQE
-    when skewed).
+    flag per client computed from a large report.  The table is checkpointed to the
+    shared checkpoint folder, so it is computed once, survives the loss of an
+    executor, and is never confused with a later read of the same (changed) files the
+    way a cached plan would be.  Beyond the limit the join falls back to a shuffle
+    (sort-merge, split by AQE when skewed).
     """
-    cached = df.cache()
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    stored = df.checkpoint(eager=True)
+    n = stored.limit(max_rows + 1).count()
+    return F.broadcast(stored) if n <= max_rows else stored
