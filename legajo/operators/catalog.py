@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legajo.operators.dimensions import broadcast_if_small
-
 REQUIREMENT_COLUMNS = ["Documentos_subcontrataley", "modulo", "tablero", "documento_cr_carpeta"]
-# The catalog holds a few dozen rows; past this it is joined by shuffle.
-CATALOG_BROADCAST_ROWS = 10_000
 
 
 def _catalog_side(requirements: DataFrame, catalog_key: str) -> DataFrame:
+    """The catalog as a join side.  It is a fixed table of a few dozen rows read from
+    its own file, so Spark's planner sizes it from the file and broadcasts it under
+    ``spark.sql.autoBroadcastJoinThreshold``; a catalog grown past that is joined by
+    shuffle instead, with AQE splitting the report side if one type dominates."""
     side = requirements.select(F.col(catalog_key).alias("_req_key"),
                                *[F.col(c).alias(f"_req_{c}") for c in REQUIREMENT_COLUMNS])
-    return broadcast_if_small(side.filter(F.col("_req_key").isNotNull()), CATALOG_BROADCAST_ROWS)
+    return side.filter(F.col("_req_key").isNotNull())
 
 
 def fan_out(docs: DataFrame, requirements: DataFrame, doc_type: Column,
             catalog_key: str = "documento_cr_carpeta2") -> DataFrame:
     """One row per document and requirement whose ``catalog_key`` equals ``doc_type``.
 
-    A left equi-join against the size-checked, broadcast catalog, so the report side
-    is never shuffled.  Keys repeat by design (one kit satisfies six requirements),
+    A left equi-join against the broadcast catalog, so the report side is never
+    shuffled.  Keys repeat by design (one kit satisfies six requirements),
     so rows multiply; a type no requirement names keeps one row with null
     requirement columns.
     """
@@ -35,6 +35,7 @@ def constant_requirement(docs: DataFrame, requirements: DataFrame, type_column:
                          value: str, catalog_key: str) -> DataFrame:
     """Stamp ``type_column`` with ``value`` and pair each row with the requirements whose
     ``catalog_key`` is ``value``.  Every row carries the same key, which is harmless
-    because the catalog side is broadcast, never shuffled."""
+    while the catalog side is broadcast; were it ever shuffled, AQE's skew handling
+    splits the single hot partition."""
     stamped = docs.withColumn(type_column, F.lit(value))
     return fan_out(stamped, requirements, F.col(type_column), catalog_key)

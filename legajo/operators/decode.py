@@ -25,6 +25,8 @@ DICTIONARY_BROADCAST_ROWS = 1_000_000
 # Dictionaries up to this many codes are inlined as literal maps; a map lookup scans its
 # keys, so longer dictionaries are decoded by a broadcast hash join instead.
 MAP_LITERAL_ENTRIES = 64
+# Code lists up to this many entries are fetched once and broadcast from the driver.
+LOCAL_DICTIONARY_ENTRIES = 50_000
 ON_MISS = ("keep", "none", "error")
 
 
@@ -96,20 +98,27 @@ def _decode_with_join(df: DataFrame, rule: MappingRule, entries: DataFrame, n: i
             .drop(key_col, label_col))
 
 
-def literal_maps(entries: DataFrame, max_entries: int = MAP_LITERAL_ENTRIES) -> dict[str, Column]:
-    """``{dictionary: map literal}`` for each dictionary of at most ``max_entries`` codes.
+def fetch_small(entries: DataFrame, max_entries: int = LOCAL_DICTIONARY_ENTRIES) -> list | None:
+    """All dictionary entries when there are at most ``max_entries``, else None.
 
-    Sizes are counted on the cluster first; only the small dictionaries are fetched,
-    so an unexpectedly large one never reaches the driver.
+    At most ``max_entries + 1`` rows are fetched, so an unexpectedly large dictionary
+    costs a bounded read before it is joined as a distributed table instead.
     """
-    sizes = entries.groupBy("dictionary").count()
-    small = [r["dictionary"] for r in sizes.filter(F.col("count") <= max_entries).collect()]
-    if not small:
-        return {}
-    pairs: dict[str, list] = {}
-    for r in entries.filter(F.col("dictionary").isin(small)).collect():
-        pairs.setdefault(r["dictionary"], []).extend([F.lit(r["key"]), F.lit(r["label"])])
-    return {d: F.create_map(*kv) for d, kv in pairs.items()}
+    rows = entries.limit(max_entries + 1).collect()
+    return rows if len(rows) <= max_entries else None
+
+
+def _lookups(spark, rows: list) -> tuple[dict[str, Column], DataFrame | None]:
+    """Literal maps for short dictionaries and one local (broadcast) table for the rest."""
+    by_dict: dict[str, list] = {}
+    for r in rows:
+        by_dict.setdefault(r["dictionary"], []).append((r["key"], r["label"]))
+    maps = {d: F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+            for d, pairs in by_dict.items() if len(pairs) <= MAP_LITERAL_ENTRIES}
+    long_rows = [(d, k, v) for d, pairs in by_dict.items() if d not in maps for k, v in pairs]
+    table = (F.broadcast(spark.createDataFrame(long_rows, "dictionary string, key string, label string"))
+             if long_rows else None)
+    return maps, table
 
 
 def apply_mapping_rules(df: DataFrame, code_lists: DataFrame,
@@ -128,25 +137,29 @@ def apply_mapping_rules(df: DataFrame, code_lists: DataFrame,
     if not present:
         return df
     maps: dict[bool, dict[str, Column]] = {}
-    joins: dict[bool, DataFrame] = {}
+    joins: dict[bool, DataFrame | None] = {}
     for normalize in {r.normalize for r in present}:
         names = {r.dictionary for r in present if r.normalize == normalize}
         entries = dictionary_entries(code_lists, names, normalize)
-        maps[normalize] = literal_maps(entries)
-        if names - set(maps[normalize]):
-            joins[normalize] = broadcast_if_small(
-                entries.filter(~F.col("dictionary").isin(list(maps[normalize]))),
-                DICTIONARY_BROADCAST_ROWS)
+        rows = fetch_small(entries)
+        if rows is None:
+            maps[normalize] = {}
+            joins[normalize] = broadcast_if_small(entries, DICTIONARY_BROADCAST_ROWS)
+        else:
+            maps[normalize], joins[normalize] = _lookups(df.sparkSession, rows)
     out = df
     for n, rule in enumerate(present):
         mapping = maps[rule.normalize].get(rule.dictionary)
+        value = F.col(rule.column)
         if mapping is not None:
-            value = F.col(rule.column)
             probe = fold_accents(value) if rule.normalize else value
             out = out.withColumn(rule.target or rule.column,
                                  _decoded(rule, value, F.try_element_at(mapping, probe)))
-        else:
+        elif joins[rule.normalize] is not None:
             out = _decode_with_join(out, rule, joins[rule.normalize], n)
+        else:
+            out = out.withColumn(rule.target or rule.column,
+                                 _decoded(rule, value, F.lit(None).cast("string")))
     return out
 
 

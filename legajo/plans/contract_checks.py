@@ -13,7 +13,6 @@ from legajo.functions.dates import (parse_date_lenient, prepared_date_text, read
 from legajo.functions.text import fold_accents, normalize_rut
 from legajo.operators import decode as D
 from legajo.operators import filed
-from legajo.operators.dimensions import broadcast_if_small
 from legajo.operators.enrich import master_attributes
 from legajo.plans.filings import AMENDMENT, HIRE, TERMINATION
 from legajo.sources.ledger import read_filing_ledger
@@ -101,8 +100,7 @@ def build_undecoded_values(contracts: DataFrame, code_lists: DataFrame) -> DataF
     counts = (stacked.filter(F.col("valor").isNotNull())
               .groupBy("columna", "dictionary", "valor").agg(F.count(F.lit(1)).alias("filas")))
     entries = D.dictionary_entries(code_lists, {r.dictionary for r in rules}, True)
-    entries = broadcast_if_small(entries.select("dictionary", F.col("key").alias("_key")),
-                                 D.DICTIONARY_BROADCAST_ROWS)
+    entries = entries.select("dictionary", F.col("key").alias("_key"))
     misses = counts.join(entries, (counts["dictionary"] == entries["dictionary"])
                          & (fold_accents(F.col("valor")) == F.col("_key")), "left_anti")
     return misses.select("columna", "valor", F.col("filas").cast("bigint"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from legajo.functions.dates import parse_strict_timestamp, previous_month, strict_timestamp_violation
 from legajo.functions.text import normalize_rut
 from legajo.operators.aliases import alias_rows, aliasing_clients
-from legajo.operators.dimensions import broadcast_if_small
 from legajo.plans.common import DEFAULT_AS_OF, drop_failed_clients, failed_clients
 from legajo.plans.manifests import (CONTRACT, RISK_KIT, SIGNED_BY_WORKER, _period_filter,
                                     signed_candidates)
@@ -55,10 +54,8 @@ def build_missing_worker_documents(attendance: DataFrame, signatures: DataFrame,
 def build_requirement_coverage(attendance: DataFrame, signatures: DataFrame,
                                requirements: DataFrame, as_of) -> DataFrame:
     enrolled = enrolled_workers(attendance, with_site=True)
-    reqs = broadcast_if_small(
-        requirements.filter(F.col("documento_cr_carpeta2").isin(KINDS))
-        .select(F.col("documento_cr_carpeta2").alias("documento"), "Documentos_subcontrataley"),
-        10_000)
+    reqs = (requirements.filter(F.col("documento_cr_carpeta2").isin(KINDS))
+            .select(F.col("documento_cr_carpeta2").alias("documento"), "Documentos_subcontrataley"))
     sites = enrolled.groupBy("client", "instalacion").agg(F.count(F.lit(1)).alias("enrolled"))
     grid = (sites.withColumn("documento", F.explode(F.array(*[F.lit(k) for k in KINDS])))
             .join(reqs, "documento"))
@@ -91,9 +88,8 @@ def build_site_alias_misses(attendance: DataFrame, transfers: DataFrame,
              .unionByName(transfers.select("client", "instalacion"))
              .filter(F.col("instalacion").isNotNull())
              .groupBy("client", "instalacion").agg(F.count(F.lit(1)).alias("filas")))
-    clients = broadcast_if_small(aliasing_clients(code_lists), 100_000)
-    codes = broadcast_if_small(alias_rows(code_lists).select("client", F.col("code").alias("instalacion")),
-                               1_000_000)
+    clients = aliasing_clients(code_lists)
+    codes = alias_rows(code_lists).select("client", F.col("code").alias("instalacion"))
     return (sites.join(clients, "client", "left_semi")
             .join(codes, ["client", "instalacion"], "left_anti")
             .select("client", "instalacion", F.col("filas").cast("bigint").alias("filas")))

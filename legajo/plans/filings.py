@@ -293,3 +293,22 @@ def records_export(spark: SparkSession, tables_dir: str, output_path: str | None
     if output_path:
         records.write.mode("overwrite").text(output_path)
     return records
+
+
+@dataclass
+class FilingRun:
+    """One filing kind's pending rows with its audit row and ordered preview."""
+    kind: str
+    rows: DataFrame
+    audit: DataFrame
+    preview: DataFrame
+
+
+def run_filing(spark: SparkSession, tables_dir: str, kind: str, employer: Employer = DEFAULT_EMPLOYER,
+               pay_text: str = DEFAULT_PAY_TEXT, ledger_paths: list[str] | None = None,
+               preview_n: int = 5) -> FilingRun:
+    """Pending rows of ``kind`` ('alta', 'anexo' or 'baja') with audit and preview."""
+    inputs = FilingInputs.from_tables(spark, tables_dir, ledger_paths)
+    audit = build_filing_audit(inputs).filter(F.col("flujo") == F.lit(kind))
+    preview = build_preview_rows(inputs, preview_n).filter(F.col("flujo") == F.lit(kind))
+    return FilingRun(kind, visible(inputs.pending(kind, employer, pay_text)), audit, preview)

@@ -4,8 +4,8 @@ client and report, and a resumable month-by-month backfill of the document repor
 Reports that share a source are computed from one scan: the two signed-document
 reports from one pass over signatures, the eight folder reports from one pass over
 the personnel folders.  Output is written with dynamic partition overwrite, so a
-rerun replaces a client's report instead of adding to it, and no shuffle is needed
-before the write (rows stay in scan order; each task writes the partitions it holds).
+rerun replaces a client's report instead of adding to it; one rebalancing shuffle of
+the (small) report rows before each write keeps the file count per partition low.
 """
 
 from __future__ import annotations
@@ -66,7 +66,12 @@ def folder_reports(folder: DataFrame, requirements: DataFrame, as_of,
 
 
 def _write_partitioned(rows: DataFrame, output_path: str, partition_cols: list[str]) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite the partitions present in ``rows``.  The rebalance hint clusters rows by
+    partition value so each (client, report) gets a few large files rather than one
+    file per scan task; AQE splits the partition of a client holding a third of the
+    rows across several writers instead of sending it to one task."""
+    (rows.hint("rebalance", *partition_cols)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(output_path))
 
 

@@ -239,3 +239,33 @@ def signed_risk_kits_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT
 
 def period_bounds(as_of=DEFAULT_AS_OF) -> tuple[dt.datetime, dt.datetime]:
     return previous_month(as_of)
+
+
+@dataclass
+class ReportRun:
+    """A monthly report's rows with its period bounds and total row count."""
+    name: str
+    rows: DataFrame
+    desde: dt.datetime
+    hasta: dt.datetime
+    summary: DataFrame
+
+
+_REPORT_JOBS = {
+    "kpr": signed_risk_kits, "contrato": signed_contracts, "finiquito": folder_settlements,
+    "epp": folder_ppe_delivery, "os10": folder_guard_course, "antecedentes": folder_background_checks,
+    "cedula": folder_identity_cards, "cdrv": folder_exit_letters, "cuepp": folder_ppe_training,
+    "anexotraslado": folder_transfer_annexes, "asistencia": attendance_manifest,
+    "liquidaciones": payslip_manifest,
+}
+
+
+def run_report(spark: SparkSession, tables_dir: str, name: str, as_of=DEFAULT_AS_OF) -> ReportRun:
+    """Build report ``name`` (a portal route name such as 'kpr' or 'transferencias')."""
+    if name == "transferencias":
+        rows = bank_transfer_manifest(spark, tables_dir)
+    else:
+        rows = _REPORT_JOBS[name](spark, tables_dir, as_of)
+    start, end = previous_month(as_of)
+    label = spanish_period_label(as_of) if name == "liquidaciones" else None
+    return ReportRun(name, rows, start, end, report_summary(rows, as_of, label))

@@ -22,6 +22,7 @@ from legajo.operators import validate as V
 from legajo.operators.filed import successful_keys, with_ledger_key
 from legajo.plans.common import DEFAULT_LOADED_AT
 from legajo.session import work_path
+from legajo.sources.files import path_exists
 from legajo.sources import ledger as L
 from legajo.sources.tables import Tables, table_path
 
@@ -108,10 +109,15 @@ def record_client_outcomes_to(spark: SparkSession, results: DataFrame, ledger_pa
     return RecordResult(new.select(*L.CLIENT_LEDGER_COLUMNS), per_batch, bad)
 
 
-def _record_job(spark, tables_dir, flujo, ledger_path, loaded_at, rename=None):
+def _record_job(spark, tables_dir, flujo, ledger_path, loaded_at):
+    """Record, then return the stored rows: the rows this run appended when the ledger
+    was new, else the whole ledger of that kind read back."""
     results = Tables(spark, tables_dir).filing_results
+    fresh = ledger_path is None or not path_exists(spark, ledger_path)
     ledger_path = ledger_path or work_path(spark, f"ledger_{flujo}")
-    record_filing_outcomes(spark, results, flujo, ledger_path, loaded_at)
+    result = record_filing_outcomes(spark, results, flujo, ledger_path, loaded_at)
+    if fresh:
+        return result.appended
     return L.read_filing_ledger(spark, [ledger_path], flujo).select(*OUTCOME_COLUMNS)
 
 
@@ -138,8 +144,11 @@ def record_client_outcomes(spark: SparkSession, tables_dir: str, ledger_path: st
                            loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Validate posted client upload outcomes and append accepted batches to the client ledger."""
     results = Tables(spark, tables_dir).client_results
+    fresh = ledger_path is None or not path_exists(spark, ledger_path)
     ledger_path = ledger_path or work_path(spark, "ledger_cliente")
-    record_client_outcomes_to(spark, results, ledger_path, loaded_at)
+    result = record_client_outcomes_to(spark, results, ledger_path, loaded_at)
+    if fresh:
+        return result.appended
     return L.read_client_ledger(spark, ledger_path)
 
 

@@ -65,10 +65,16 @@ def append_filing_rows(rows: DataFrame, path: str) -> None:
 
     The rows and their batch ids land in the same files of one write job, so a batch
     is either wholly stored or absent; restarts skip the batches already present.
+    An append holds one posting run, not the whole ledger, so rows are hashed on the
+    partition columns across the session's shuffle width: each date is written by one
+    task as one file, and the dates are written in parallel.
     """
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (rows.select(*FILING_LEDGER_COLUMNS, BATCH_COLUMN)
+     .repartition(width, "flujo", "fecha_contrato")
      .write.mode("append").partitionBy("flujo", "fecha_contrato").parquet(path))
 
 
 def append_client_rows(rows: DataFrame, path: str) -> None:
-    rows.select(*CLIENT_LEDGER_COLUMNS, BATCH_COLUMN).write.mode("append").parquet(path)
+    (rows.select(*CLIENT_LEDGER_COLUMNS, BATCH_COLUMN).hint("rebalance")
+     .write.mode("append").parquet(path))

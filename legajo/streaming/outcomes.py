@@ -27,7 +27,8 @@ def run_outcome_ledger_stream(spark: SparkSession, tables_dir: str, ledger_path:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         loaded_at = dt.datetime.now().replace(microsecond=0)
-        filing_violations(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        (filing_violations(batch).hint("rebalance").write.mode("overwrite")
+         .parquet(f"{quarantine_path}/batch={batch_id}"))
         for kind in FILING_KINDS:
             record_filing_outcomes(spark, batch, kind, ledger_path, loaded_at)
         batch.unpersist()
@@ -55,7 +56,8 @@ def run_client_outcome_stream(spark: SparkSession, tables_dir: str, ledger_path:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         loaded_at = dt.datetime.now().replace(microsecond=0)
-        client_violations(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        (client_violations(batch).hint("rebalance").write.mode("overwrite")
+         .parquet(f"{quarantine_path}/batch={batch_id}"))
         record_client_outcomes_to(spark, batch, ledger_path, loaded_at)
         batch.unpersist()
 

@@ -96,9 +96,10 @@ def test_round_trip_offers_only_unkeyable_rows(spark, odd_dir):
 
 def test_recording_is_idempotent_per_batch(spark, small_dir):
     ledger = os.path.join(scratch("ledger"), "alta")
-    first = outcomes.record_hire_outcomes(spark, small_dir, ledger_path=ledger).count()
-    second = outcomes.record_hire_outcomes(spark, small_dir, ledger_path=ledger).count()
-    assert first == second > 0
+    first = rows_of_spark(outcomes.record_hire_outcomes(spark, small_dir, ledger_path=ledger))
+    second = rows_of_spark(outcomes.record_hire_outcomes(spark, small_dir, ledger_path=ledger))
+    stored = rows_of_spark(read_filing_ledger(spark, [ledger], "alta").drop("flujo"))
+    assert first == second == stored and sum(first.values()) > 0
 
 
 def test_missing_ledger_reads_empty_and_other_failures_raise(spark, small_dir):
@@ -266,3 +267,15 @@ def test_manifest_plan_has_no_python_and_no_report_shuffle(spark, small_dir):
 def test_filing_plan_has_no_python(spark, small_dir):
     plan = _plan(filings.pending_hires(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_report_and_filing_runs_carry_their_summaries(spark, small_dir):
+    run = manifests.run_report(spark, small_dir, "kpr")
+    summary = run.summary.first()
+    assert summary.total_registros == run.rows.count()
+    assert (summary.desde, summary.hasta) == (run.desde, run.hasta)
+    assert manifests.run_report(spark, small_dir, "liquidaciones").summary.first().periodo == "Diciembre 2025"
+    hires = filings.run_filing(spark, small_dir, "alta")
+    audit = hires.audit.first()
+    assert audit.filas_despues == hires.rows.count()
+    assert hires.preview.count() == min(5, audit.filas_despues)
