@@ -51,6 +51,12 @@ def _fold_table() -> tuple[str, str]:
 
 
 def fold_accents(c: Column) -> Column:
-    """Strip surrounding white space, decompose (NFD) and drop combining marks; keep case."""
+    """Strip surrounding white space, decompose (NFD) and drop combining marks; keep case.
+
+    Plain ASCII text (as many bytes as characters) has nothing to fold, so only the
+    rest pays for the translation and the mark removal.
+    """
     src, dst = _fold_table()
-    return F.regexp_replace(F.translate(strip_ws(c), src, dst), r"\p{Mn}+", "")
+    stripped = strip_ws(c)
+    folded = F.regexp_replace(F.translate(stripped, src, dst), r"\p{Mn}+", "")
+    return F.when(F.octet_length(stripped) == F.length(stripped), stripped).otherwise(folded)

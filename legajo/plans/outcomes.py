@@ -41,15 +41,20 @@ def client_violations(results: DataFrame) -> DataFrame:
                         F.lit("cliente"))
 
 
-def keyed_filing_outcomes(results: DataFrame, flujo: str, loaded_at) -> DataFrame:
-    """Accepted rows of ``flujo`` batches, keyed and stamped, with ``flujo`` and ``batch_id``."""
-    rows = results.filter(F.col("flujo") == F.lit(flujo))
-    accepted = V.accepted_rows(rows, filing_violations(rows))
+def keyed_filing_outcomes(results: DataFrame, flujo: str | tuple[str, ...], loaded_at) -> DataFrame:
+    """Accepted rows of the given kinds, keyed and stamped, with ``flujo`` and ``batch_id``.
+
+    A posting batch is judged per kind: any violation among its rows of one kind
+    rejects those rows, never the batch's rows of another kind.
+    """
+    kinds = [flujo] if isinstance(flujo, str) else list(flujo)
+    rows = results.filter(F.col("flujo").isin(kinds))
+    rejected = filing_violations(rows).select("flujo", "batch_id").distinct()
+    accepted = rows.join(rejected, ["flujo", "batch_id"], "left_anti")
     fecha = parse_posted_date(F.col("fecha_contrato"))
     return accepted.select(
         K.outcome_id(F.col("rut"), fecha).alias("id"), "rut", fecha.alias("fecha_contrato"),
-        "estado", "detalle", _loaded(loaded_at).alias("fecha_carga"),
-        F.lit(flujo).alias("flujo"), "batch_id")
+        "estado", "detalle", _loaded(loaded_at).alias("fecha_carga"), "flujo", "batch_id")
 
 
 def keyed_client_outcomes(results: DataFrame, loaded_at) -> DataFrame:
@@ -84,18 +89,23 @@ class RecordResult:
     rejected: DataFrame
 
 
-def record_filing_outcomes(spark: SparkSession, results: DataFrame, flujo: str, ledger_path: str,
-                           loaded_at=DEFAULT_LOADED_AT) -> RecordResult:
-    """Validate ``flujo`` batches and append accepted ones not yet in the ledger."""
-    rows = results.filter(F.col("flujo") == F.lit(flujo))
-    bad = filing_violations(rows)
-    new = keyed_filing_outcomes(results, flujo, loaded_at).join(
-        L.committed_batches(spark, ledger_path), L.BATCH_COLUMN, "left_anti")
+def record_filing_outcomes(spark: SparkSession, results: DataFrame, flujo: str | tuple[str, ...],
+                           ledger_path: str, loaded_at=DEFAULT_LOADED_AT) -> RecordResult:
+    """Validate batches of the given kinds and append accepted ones not yet in the ledger.
+
+    The new rows are checkpointed before the append, so the committed-batch test is
+    evaluated once, against the ledger as it was before this run wrote to it.
+    """
+    kinds = (flujo,) if isinstance(flujo, str) else tuple(flujo)
+    bad = filing_violations(results.filter(F.col("flujo").isin(list(kinds))))
+    new = keyed_filing_outcomes(results, kinds, loaded_at).join(
+        L.committed_batches(spark, ledger_path, by_kind=True), ["flujo", L.BATCH_COLUMN], "left_anti")
     new = new.checkpoint()
     L.append_filing_rows(new, ledger_path)
-    per_batch = new.groupBy("batch_id").agg(F.count(F.lit(1)).alias("filas_insertadas")) \
-        .withColumn("tabla", F.lit(flujo))
-    return RecordResult(new.select(*OUTCOME_COLUMNS), per_batch, bad)
+    per_batch = (new.groupBy("flujo", "batch_id").agg(F.count(F.lit(1)).alias("filas_insertadas"))
+                 .withColumnRenamed("flujo", "tabla"))
+    cols = OUTCOME_COLUMNS if len(kinds) == 1 else ["flujo"] + OUTCOME_COLUMNS
+    return RecordResult(new.select(*cols), per_batch, bad)
 
 
 def record_client_outcomes_to(spark: SparkSession, results: DataFrame, ledger_path: str,

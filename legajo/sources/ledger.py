@@ -52,12 +52,15 @@ def read_client_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLIENT_LEDGER_SCHEMA).parquet(path).select(*CLIENT_LEDGER_COLUMNS)
 
 
-def committed_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Posting batches already stored in a ledger folder (one row per batch)."""
+def committed_batches(spark: SparkSession, path: str, by_kind: bool = False) -> DataFrame:
+    """Posting batches already stored in a ledger folder, one row per batch (per kind and
+    batch for a filing ledger when ``by_kind``)."""
+    cols = ["flujo", BATCH_COLUMN] if by_kind else [BATCH_COLUMN]
+    schema = ", ".join(f"{c} {'string' if c == 'flujo' else 'bigint'}" for c in cols)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], f"{BATCH_COLUMN} bigint")
-    return (spark.read.schema(f"{BATCH_COLUMN} bigint").parquet(path)
-            .filter(F.col(BATCH_COLUMN).isNotNull()).distinct())
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).parquet(path)
+            .filter(F.col(BATCH_COLUMN).isNotNull()).select(*cols).distinct())
 
 
 def append_filing_rows(rows: DataFrame, path: str) -> None:

@@ -29,8 +29,7 @@ def run_outcome_ledger_stream(spark: SparkSession, tables_dir: str, ledger_path:
         loaded_at = dt.datetime.now().replace(microsecond=0)
         (filing_violations(batch).hint("rebalance").write.mode("overwrite")
          .parquet(f"{quarantine_path}/batch={batch_id}"))
-        for kind in FILING_KINDS:
-            record_filing_outcomes(spark, batch, kind, ledger_path, loaded_at)
+        record_filing_outcomes(spark, batch, FILING_KINDS, ledger_path, loaded_at)
         batch.unpersist()
 
     query = (stream_table(spark, tables_dir, "filing_results", max_files_per_trigger)

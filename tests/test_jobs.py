@@ -279,3 +279,31 @@ def test_report_and_filing_runs_carry_their_summaries(spark, small_dir):
     audit = hires.audit.first()
     assert audit.filas_despues == hires.rows.count()
     assert hires.preview.count() == min(5, audit.filas_despues)
+
+
+def test_ingest_streams_match_batch_recording(spark, small_dir):
+    from legajo.streaming import outcomes as stream_outcomes
+    streamed = stream_outcomes.stream_outcome_ledger_ingest(spark, small_dir)
+    parts = [outcomes.record_hire_outcomes(spark, small_dir).withColumn("flujo", F.lit("alta")),
+             outcomes.record_amendment_outcomes(spark, small_dir).withColumn("flujo", F.lit("anexo")),
+             outcomes.record_termination_outcomes(spark, small_dir).withColumn("flujo", F.lit("baja"))]
+    batch = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    assert rows_of_spark(streamed.drop("fecha_carga")) == \
+        rows_of_spark(batch.select(*streamed.columns).drop("fecha_carga"))
+    assert streamed.select("fecha_carga").distinct().count() >= 1
+    clients = stream_outcomes.stream_client_outcome_ingest(spark, small_dir)
+    recorded = outcomes.record_client_outcomes(spark, small_dir)
+    assert rows_of_spark(clients.drop("fecha_carga")) == rows_of_spark(recorded.drop("fecha_carga"))
+
+
+def test_mixed_kind_batch_is_judged_per_kind(spark):
+    ledger = os.path.join(scratch("mixed"), "ledger")
+    rows = [(1, "alta", "2025-01-15", "1-9", "Exitoso", "ok"), (1, "anexo", "2025-01-16", "1-9", "Exitoso", "ok"),
+            (1, "baja", "bad-date", "1-9", "Exitoso", "ok")]
+    posted = spark.createDataFrame(rows, "batch_id bigint, flujo string, fecha_contrato string, rut string, "
+                                         "estado string, detalle string")
+    outcomes.record_filing_outcomes(spark, posted, "alta", ledger)
+    outcomes.record_filing_outcomes(spark, posted, ("anexo", "baja"), ledger)
+    outcomes.record_filing_outcomes(spark, posted, ("alta", "anexo", "baja"), ledger)
+    stored = sorted((r.flujo, r.id) for r in read_filing_ledger(spark, [ledger]).collect())
+    assert stored == [("alta", "1-9_2025-01-15"), ("anexo", "1-9_2025-01-16")]
