@@ -31,11 +31,27 @@ def fan_out(docs: DataFrame, requirements: DataFrame, doc_type: Column,
     return out.drop("_req_key").withColumnsRenamed({f"_req_{c}": c for c in REQUIREMENT_COLUMNS})
 
 
+# A constant type matches a handful of catalog rows; past this many it is joined instead.
+CONSTANT_MATCH_ROWS = 1_000
+
+
 def constant_requirement(docs: DataFrame, requirements: DataFrame, type_column: str,
                          value: str, catalog_key: str) -> DataFrame:
     """Stamp ``type_column`` with ``value`` and pair each row with the requirements whose
-    ``catalog_key`` is ``value``.  Every row carries the same key, which is harmless
-    while the catalog side is broadcast; were it ever shuffled, AQE's skew handling
-    splits the single hot partition."""
+    ``catalog_key`` is ``value``.
+
+    The matching catalog rows are the same for every document, so they are fetched
+    once (at most ``CONSTANT_MATCH_ROWS``) and attached as a literal array with
+    ``explode_outer``: no join, and a type no requirement names keeps one row with
+    null requirement columns.  A larger match falls back to the catalog join.
+    """
     stamped = docs.withColumn(type_column, F.lit(value))
-    return fan_out(stamped, requirements, F.col(type_column), catalog_key)
+    matches = (requirements.filter(F.col(catalog_key) == F.lit(value))
+               .select(*REQUIREMENT_COLUMNS).limit(CONSTANT_MATCH_ROWS + 1).collect())
+    if len(matches) > CONSTANT_MATCH_ROWS:
+        return fan_out(stamped, requirements, F.col(type_column), catalog_key)
+    entries = [F.struct(*[F.lit(r[c]).cast("string").alias(c) for c in REQUIREMENT_COLUMNS])
+               for r in matches]
+    empty = F.array().cast("array<struct<" + ",".join(f"{c}:string" for c in REQUIREMENT_COLUMNS) + ">>")
+    tagged = stamped.withColumn("_req", F.explode_outer(F.array(*entries) if entries else empty))
+    return tagged.withColumns({c: F.col(f"_req.{c}") for c in REQUIREMENT_COLUMNS}).drop("_req")

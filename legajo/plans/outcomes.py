@@ -171,17 +171,20 @@ def _marked(ledger: DataFrame) -> DataFrame:
 def build_latest_status(ledger: DataFrame) -> DataFrame:
     """Per (flujo, clave): attempts, successes, and whether the latest load succeeded.
 
-    One grouped aggregate: the latest load's success is ``max_by`` over
-    (fecha_carga, success), so ties at the latest load resolve to a success.
+    One grouped hash aggregate with map-side partial aggregation, so a key with many
+    attempts costs one row per task in the shuffle: the latest attempt succeeded when
+    the latest successful load equals the latest load.
     """
     rows = _marked(ledger)
     return (rows.groupBy("flujo", "clave").agg(
         F.count(F.lit(1)).alias("intentos"),
         F.count_if(F.col("_ok")).alias("exitos"),
         F.max("fecha_carga").alias("ultima_carga"),
-        F.max_by(F.col("_ok"), F.struct("fecha_carga", "_ok")).alias("ultimo_exitoso"))
+        F.max(F.when(F.col("_ok"), F.col("fecha_carga"))).alias("_ultima_ok"))
         .select("flujo", "clave", F.col("intentos").cast("bigint"), F.col("exitos").cast("bigint"),
-                (F.col("exitos") > 0).alias("exitoso"), "ultimo_exitoso", "ultima_carga"))
+                (F.col("exitos") > 0).alias("exitoso"),
+                F.coalesce(F.col("_ultima_ok") == F.col("ultima_carga"), F.lit(False)).alias("ultimo_exitoso"),
+                "ultima_carga"))
 
 
 def build_repeated_successes(ledger: DataFrame) -> DataFrame:
@@ -204,14 +207,15 @@ def build_error_detail_counts(ledger: DataFrame) -> DataFrame:
 def build_delay_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of days from contract date to first successful load.
 
-    The first success per key is one ``min_by`` aggregate; the quantiles use Spark's
+    The first success per key is one ``min``/``min_by`` aggregate; the quantiles use Spark's
     mergeable percentile sketch with relative rank error ``1 / accuracy``.
     """
     ok = _marked(ledger).filter(F.col("_ok"))
     first = ok.groupBy("flujo", "clave").agg(
-        F.min_by(F.struct("fecha_carga", "fecha_contrato"), F.col("fecha_carga")).alias("f"))
-    start = F.col("f.fecha_contrato").cast("timestamp_ntz")
-    delay = F.timestamp_diff("MICROSECOND", start, F.col("f.fecha_carga")) / F.lit(86_400e6)
+        F.min("fecha_carga").alias("_carga"),
+        F.min_by("fecha_contrato", "fecha_carga").alias("_contrato"))
+    start = F.col("_contrato").cast("timestamp_ntz")
+    delay = F.timestamp_diff("MICROSECOND", start, F.col("_carga")) / F.lit(86_400e6)
     days = first.select("flujo", delay.alias("d"))
     q = F.percentile_approx("d", [0.5, 0.9, 0.99], accuracy)
     return (days.groupBy("flujo").agg(F.count(F.lit(1)).cast("bigint").alias("claves"), q.alias("q"))

@@ -264,6 +264,14 @@ def test_manifest_plan_has_no_python_and_no_report_shuffle(spark, small_dir):
     assert "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("job", [manifests.attendance_manifest, manifests.payslip_manifest,
+                                 manifests.bank_transfer_manifest, manifests.folder_exit_letters])
+def test_manifest_plans_have_no_product_joins(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_filing_plan_has_no_python(spark, small_dir):
     plan = _plan(filings.pending_hires(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
