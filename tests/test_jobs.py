@@ -243,11 +243,30 @@ def test_signature_stream_restart_and_retraction(spark, small_dir):
     assert after.count() == streamed.filter(F.col("client") != victim).count()
 
 
+def test_rejection_model_learns_a_planted_signal(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    rows = []
+    for i in range(600):
+        missing_master = float(i % 3 == 0)
+        # Made-up training rows: rejection follows a missing master row, with 10% noise.
+        label = missing_master if i % 10 else 1.0 - missing_master
+        rows.append((f"k{i}", missing_master, float(i % 2), 0.0, float(i % 5 == 0), 0.0, 0.0, 0.0,
+                     "Plazo fijo" if i % 4 else "Indefinido", "Completa", "Transferencia", "Diurno", label))
+    cols = ["_clave"] + rejection_model.NUMERIC_FEATURES + rejection_model.CATEGORICAL_FEATURES + ["label"]
+    df = spark.createDataFrame(rows, cols)
+    train, test = df.filter(F.col("_clave").substr(-1, 1) != "7"), df.filter(F.col("_clave").substr(-1, 1) == "7")
+    model = rejection_model.fit_rejection_model(train).model
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    assert auc > 0.85
+
+
 def test_rejection_model_held_out(spark, small_dir):
     inputs = filings.FilingInputs.from_tables(spark, small_dir)
     auc, share = rejection_model.held_out_auc(inputs)
     assert 0.0 <= auc <= 1.0 and 0.0 <= share <= 1.0
     scored = rejection_model.filing_rejection_model(spark, small_dir)
+    mean_p = scored.agg(F.avg("probabilidad_rechazo")).first()[0]
+    assert abs(mean_p - share) < 0.15
     assert scored.count() == filings.pending_hires(spark, small_dir).count()
     assert scored.filter((F.col("probabilidad_rechazo") < 0) | (F.col("probabilidad_rechazo") > 1)).count() == 0
 
