@@ -20,13 +20,16 @@ def master_attributes(employees: DataFrame) -> DataFrame:
 
 
 def enrich_with_master(contracts: DataFrame, employees: DataFrame,
-                       rut_column: str = "rut_trabajador") -> DataFrame:
+                       rut_column: str = "rut_trabajador", null_safe: bool = False) -> DataFrame:
     """Left join on the raw worker RUT; the master wins for names, sex, nationality
     and birth date.  A worker with two master rows yields two rows; a null RUT
     matches nothing.  The master grows with the workforce, so it is never forced
     into a broadcast: Spark shuffles both sides on the RUT (or broadcasts it at run
     time when AQE finds it small) and splits a hot RUT on the contract side.
+    ``null_safe`` pairs contracts without a RUT with master rows without one.
     """
     left = contracts.drop(*[c for c in SUPERSEDED if c in contracts.columns])
-    joined = left.join(master_attributes(employees), F.col(rut_column) == F.col("_master_rut"), "left")
+    key = F.col(rut_column)
+    cond = key.eqNullSafe(F.col("_master_rut")) if null_safe else key == F.col("_master_rut")
+    joined = left.join(master_attributes(employees), cond, "left")
     return joined.drop("_master_rut")

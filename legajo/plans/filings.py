@@ -104,9 +104,10 @@ def policy_columns(df: DataFrame, hire: bool) -> DataFrame:
 
 def prepare_contract_filing(contracts: DataFrame, employees: DataFrame, code_lists: DataFrame,
                             kind: str, employer: Employer = DEFAULT_EMPLOYER,
-                            pay_text: str = DEFAULT_PAY_TEXT) -> DataFrame:
+                            pay_text: str = DEFAULT_PAY_TEXT, day_first: bool = False) -> DataFrame:
     """Hire or amendment rows in the authority's layout, before the ledger exclusion,
-    with hidden key, key date and primary date columns."""
+    with hidden key, key date and primary date columns.  ``day_first`` reads ambiguous
+    dates such as 02/03/2025 as 2 March instead of February 3."""
     hire = kind == HIRE
     rows = contracts.filter(F.col("flujo") == F.lit(kind))
     rows = apply_mapping_rules(rows, code_lists)
@@ -120,8 +121,8 @@ def prepare_contract_filing(contracts: DataFrame, employees: DataFrame, code_lis
                           "OTRAS_ESTIPULACIONES": F.lit("")})
     rows = policy_columns(rows.withColumns(constants), hire)
 
-    primary = parse_date_lenient(_col_or_null(rows, "FECHA_SUSCRPCION"))
-    start = parse_date_lenient(_col_or_null(rows, "FECHA_INI_RELABORAL"))
+    primary = parse_date_lenient(_col_or_null(rows, "FECHA_SUSCRPCION"), day_first)
+    start = parse_date_lenient(_col_or_null(rows, "FECHA_INI_RELABORAL"), day_first)
     if hire:
         key_date = F.coalesce(primary, start)
     elif "FECHA_SUSCRPCION" in rows.columns:
@@ -135,13 +136,13 @@ def prepare_contract_filing(contracts: DataFrame, employees: DataFrame, code_lis
     return layout_present(rows, layout, [KEY, KEY_DATE, PRIMARY_TEXT, PRIMARY_DATE])
 
 
-def prepare_termination_filing(terminations: DataFrame,
-                               employer_rut: str = DEFAULT_EMPLOYER.rut) -> DataFrame:
+def prepare_termination_filing(terminations: DataFrame, employer_rut: str = DEFAULT_EMPLOYER.rut,
+                               day_first: bool = False) -> DataFrame:
     rows = terminations.withColumnsRenamed({"descripcion_causal": "causal",
                                             "causal_finiquito": "comentario",
                                             "fechafiniquito": "fecharetiro"})
     rows = rows.withColumn("rut_empresa", F.lit(employer_rut))
-    date = parse_date_lenient(F.col("fecharetiro"))
+    date = parse_date_lenient(F.col("fecharetiro"), day_first)
     rows = rows.withColumns({PRIMARY_TEXT: F.col("fecharetiro"), PRIMARY_DATE: date, KEY_DATE: date})
     rows = rows.withColumn(KEY, K.filing_key(F.col("rut"), F.col(KEY_DATE)))
     return rows.select(*TERMINATION_LAYOUT, KEY, KEY_DATE, PRIMARY_TEXT, PRIMARY_DATE)

@@ -98,16 +98,28 @@ def signed_candidates(signatures: DataFrame, as_of, doc_types: tuple[str, ...])
             .withColumn("flog", ts))
 
 
+def _failed_or_none(report: DataFrame, strict: bool) -> DataFrame:
+    """Clients to drop: those with a malformed timestamp, or none in lenient mode (where a
+    malformed row is only left out, since it cannot fall inside the period)."""
+    if strict:
+        return failed_clients(report)
+    return report.sparkSession.createDataFrame([], "client string")
+
+
 def build_signed_report(signatures: DataFrame, requirements: DataFrame, as_of,
-                        doc_types: tuple[str, ...], failed: DataFrame | None = None) -> DataFrame:
-    failed = failed_clients(signatures) if failed is None else failed
+                        doc_types: tuple[str, ...], failed: DataFrame | None = None,
+                        strict: bool = True) -> DataFrame:
+    """Signed-document report rows.  ``strict`` (the default) fails a client whose
+    report holds any malformed timestamp; lenient mode only drops the bad rows."""
+    failed = _failed_or_none(signatures, strict) if failed is None else failed
     rows = drop_failed_clients(signed_candidates(signatures, as_of, doc_types), failed)
     return fan_out(rows, requirements, F.col("tipo_del_documento")).select(*SIGNED_COLUMNS)
 
 
 def build_folder_report(folder: DataFrame, requirements: DataFrame, as_of,
-                        doc_types: tuple[str, ...], failed: DataFrame | None = None) -> DataFrame:
-    failed = failed_clients(folder) if failed is None else failed
+                        doc_types: tuple[str, ...], failed: DataFrame | None = None,
+                        strict: bool = True) -> DataFrame:
+    failed = _failed_or_none(folder, strict) if failed is None else failed
     ts, in_period = _period_filter(F.col("flog"), as_of)
     rows = (folder.filter(F.col("tipo_documento").isin(list(doc_types)))
             .filter(in_period).withColumn("flog", ts))
@@ -156,63 +168,73 @@ def report_summary(rows: DataFrame, as_of, label: str | None = None) -> DataFram
 
 # ---- jobs over a folder of landed tables -------------------------------------------
 
-def signed_risk_kits(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def signed_risk_kits(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                     strict: bool = True) -> DataFrame:
     """Last month's worker-signed risk-prevention kits, one row per satisfied requirement."""
     t = Tables(spark, tables_dir)
-    return build_signed_report(t.signatures, t.requirements, as_of, (RISK_KIT,))
+    return build_signed_report(t.signatures, t.requirements, as_of, (RISK_KIT,), strict=strict)
 
 
-def signed_contracts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def signed_contracts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                     strict: bool = True) -> DataFrame:
     """Last month's worker-signed employment contracts, one row per satisfied requirement."""
     t = Tables(spark, tables_dir)
-    return build_signed_report(t.signatures, t.requirements, as_of, (CONTRACT,))
+    return build_signed_report(t.signatures, t.requirements, as_of, (CONTRACT,), strict=strict)
 
 
 def _folder_job(types: tuple[str, ...]):
-    def job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    def job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, strict: bool = True) -> DataFrame:
         t = Tables(spark, tables_dir)
-        return build_folder_report(t.folder, t.requirements, as_of, types)
+        return build_folder_report(t.folder, t.requirements, as_of, types, strict=strict)
     return job
 
 
-def folder_settlements(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def folder_settlements(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                       strict: bool = True) -> DataFrame:
     """Last month's severance settlements from personnel folders."""
-    return _folder_job(("Finiquito",))(spark, tables_dir, as_of)
+    return _folder_job(("Finiquito",))(spark, tables_dir, as_of, strict)
 
 
-def folder_ppe_delivery(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def folder_ppe_delivery(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                        strict: bool = True) -> DataFrame:
     """Last month's protective-equipment delivery records."""
-    return _folder_job(("Entrega de EPP",))(spark, tables_dir, as_of)
+    return _folder_job(("Entrega de EPP",))(spark, tables_dir, as_of, strict)
 
 
-def folder_guard_course(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def folder_guard_course(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                        strict: bool = True) -> DataFrame:
     """Last month's guard-course certificates."""
-    return _folder_job(("Certificado Curso",))(spark, tables_dir, as_of)
+    return _folder_job(("Certificado Curso",))(spark, tables_dir, as_of, strict)
 
 
-def folder_background_checks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def folder_background_checks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                             strict: bool = True) -> DataFrame:
     """Last month's criminal-background certificates."""
-    return _folder_job(("Certificado Antecedentes",))(spark, tables_dir, as_of)
+    return _folder_job(("Certificado Antecedentes",))(spark, tables_dir, as_of, strict)
 
 
-def folder_identity_cards(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def folder_identity_cards(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                          strict: bool = True) -> DataFrame:
     """Last month's identity-card copies."""
-    return _folder_job(("Cedula Identidad",))(spark, tables_dir, as_of)
+    return _folder_job(("Cedula Identidad",))(spark, tables_dir, as_of, strict)
 
 
-def folder_exit_letters(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def folder_exit_letters(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                        strict: bool = True) -> DataFrame:
     """Last month's dismissal letters and voluntary resignations."""
-    return _folder_job(("CARTAS DESPIDO", "RENUNCIA VOLUNTARIA"))(spark, tables_dir, as_of)
+    return _folder_job(("CARTAS DESPIDO", "RENUNCIA VOLUNTARIA"))(spark, tables_dir, as_of, strict)
 
 
-def folder_ppe_training(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def folder_ppe_training(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                        strict: bool = True) -> DataFrame:
     """Last month's protective-equipment training records."""
-    return _folder_job(("Capacitacion Uso EPP",))(spark, tables_dir, as_of)
+    return _folder_job(("Capacitacion Uso EPP",))(spark, tables_dir, as_of, strict)
 
 
-def folder_transfer_annexes(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def folder_transfer_annexes(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                            strict: bool = True) -> DataFrame:
     """Last month's site-transfer contract annexes."""
-    return _folder_job(("AnexoTraslado",))(spark, tables_dir, as_of)
+    return _folder_job(("AnexoTraslado",))(spark, tables_dir, as_of, strict)
 
 
 def attendance_manifest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -233,13 +255,6 @@ def bank_transfer_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_bank_transfer_manifest(t.transfers, t.requirements, t.code_lists)
 
 
-def signed_risk_kits_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return report_summary(signed_risk_kits(spark, tables_dir, as_of), as_of)
-
-
-def period_bounds(as_of=DEFAULT_AS_OF) -> tuple[dt.datetime, dt.datetime]:
-    return previous_month(as_of)
-
 
 @dataclass
 class ReportRun:

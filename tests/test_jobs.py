@@ -334,3 +334,28 @@ def test_mixed_kind_batch_is_judged_per_kind(spark):
     outcomes.record_filing_outcomes(spark, posted, ("alta", "anexo", "baja"), ledger)
     stored = sorted((r.flujo, r.id) for r in read_filing_ledger(spark, [ledger]).collect())
     assert stored == [("alta", "1-9_2025-01-15"), ("anexo", "1-9_2025-01-16")]
+
+
+def test_lenient_manifest_mode_keeps_clients_with_bad_rows(spark, odd_dir):
+    bad = {r.client for r in document_checks.manifest_timestamp_violations(spark, odd_dir)
+           .filter(F.col("source") == "folder").collect()}
+    strict = manifests.folder_ppe_delivery(spark, odd_dir)
+    lenient = manifests.folder_ppe_delivery(spark, odd_dir, strict=False)
+    assert lenient.count() > strict.count()
+    assert rows_of_spark(lenient.filter(~F.col("client").isin(list(bad)))) == rows_of_spark(strict)
+
+
+def test_day_first_and_null_safe_options(spark):
+    from legajo.operators.enrich import enrich_with_master
+    terms = spark.createDataFrame([("1-9", "02/03/2025")], "rut string, fechafiniquito string") \
+        .withColumns({c: F.lit(None).cast("string") for c in
+                      ["fechaingreso", "descripcion_causal", "causal_finiquito", "descuento_afc"]})
+    month_first = filings.prepare_termination_filing(terms).first()[filings.KEY]
+    day_first = filings.prepare_termination_filing(terms, day_first=True).first()[filings.KEY]
+    assert (month_first, day_first) == ("1-9_2025-02-03", "1-9_2025-03-02")
+    contracts = spark.createDataFrame([(None,)], "rut_trabajador string")
+    master = spark.createDataFrame([(None, "R", None, "Ana", "A", "B", "F", "CL")],
+                                   "rut_dv string, region1 string, fecha_nacimiento string, nombres string, "
+                                   "ap_paterno string, ap_materno string, sexo string, nacionalidad string")
+    assert enrich_with_master(contracts, master).first().nombres is None
+    assert enrich_with_master(contracts, master, null_safe=True).first().nombres == "Ana"
