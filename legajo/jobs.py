@@ -7,7 +7,7 @@ returns a DataFrame.
 from __future__ import annotations
 
 from legajo.plans import (contract_checks, document_checks, filings, manifest_runs, manifests,
-                          outcomes, rejection_model, round_trip)
+                          outcomes, reconciliation, rejection_model, round_trip)
 from legajo.streaming import hires as stream_hires
 from legajo.streaming import outcomes as stream_outcomes
 from legajo.streaming import signatures as stream_signatures
@@ -69,6 +69,8 @@ JOBS = {
     "error_detail_counts": outcomes.error_detail_counts,
     "approx_filing_delay_quantiles": outcomes.approx_filing_delay_quantiles,
     "filing_rejection_model": rejection_model.filing_rejection_model,
+    "filing_outcome_reconciliation": reconciliation.filing_outcome_reconciliation,
+    "client_upload_summary": reconciliation.client_upload_summary,
     "stream_signature_manifest": stream_signatures.stream_signature_manifest,
     "stream_outcome_ledger_ingest": stream_outcomes.stream_outcome_ledger_ingest,
     "stream_client_outcome_ingest": stream_outcomes.stream_client_outcome_ingest,

@@ -11,7 +11,7 @@ from legajo.functions.dates import parse_strict_timestamp, previous_month, stric
 from legajo.functions.text import normalize_rut
 from legajo.operators.aliases import alias_rows, aliasing_clients
 from legajo.plans.common import DEFAULT_AS_OF, drop_failed_clients, failed_clients
-from legajo.plans.manifests import (CONTRACT, RISK_KIT, SIGNED_BY_WORKER, _period_filter,
+from legajo.plans.manifests import (CONTRACT, RISK_KIT, SIGNED_BY_WORKER, period_filter,
                                     signed_candidates)
 from legajo.sources.tables import Tables
 
@@ -73,7 +73,7 @@ def build_requirement_coverage(attendance: DataFrame, signatures: DataFrame,
 
 
 def build_unsigned_backlog(signatures: DataFrame, as_of) -> DataFrame:
-    ts, in_period = _period_filter(F.col("flog"), as_of)
+    ts, in_period = period_filter(F.col("flog"), as_of)
     signed = F.col("firma_del_colaborador") == F.lit(SIGNED_BY_WORKER)
     rows = signatures.filter(in_period).filter(~F.coalesce(signed, F.lit(False)))
     rows = drop_failed_clients(rows, failed_clients(signatures))

@@ -31,23 +31,23 @@ BACKFILL_COLUMNS = ["client", "report", "mes", "status", "total_registros"]
 DONE_FOLDER = "_months_done"
 
 
-def _report_of_type(type_col: Column, reports) -> Column:
+def report_of_type(type_col: Column, reports) -> Column:
     out = F.lit(None).cast("string")
     for spec in reversed(reports):
         out = F.when(type_col.isin(list(spec.types)), F.lit(spec.name)).otherwise(out)
     return out
 
 
-def _all_types(reports) -> tuple[str, ...]:
+def all_types(reports) -> tuple[str, ...]:
     return tuple(t for spec in reports for t in spec.types)
 
 
 def signed_reports(signatures: DataFrame, requirements: DataFrame, as_of,
                    failed: DataFrame) -> DataFrame:
     """Rows of the kit and contract reports from one scan, with a ``report`` column."""
-    rows = drop_failed_clients(signed_candidates(signatures, as_of, _all_types(SIGNED_REPORTS)), failed)
+    rows = drop_failed_clients(signed_candidates(signatures, as_of, all_types(SIGNED_REPORTS)), failed)
     rows = fan_out(rows, requirements, F.col("tipo_del_documento")).select(*SIGNED_COLUMNS)
-    return rows.withColumn("report", _report_of_type(F.col("tipo_del_documento"), SIGNED_REPORTS))
+    return rows.withColumn("report", report_of_type(F.col("tipo_del_documento"), SIGNED_REPORTS))
 
 
 def folder_reports(folder: DataFrame, requirements: DataFrame, as_of,
@@ -55,14 +55,14 @@ def folder_reports(folder: DataFrame, requirements: DataFrame, as_of,
     """Rows of the eight folder reports from one scan, with a ``report`` column."""
     start, end = previous_month(as_of)
     ts = parse_strict_timestamp(F.col("flog"))
-    rows = (folder.filter(F.col("tipo_documento").isin(list(_all_types(FOLDER_REPORTS))))
+    rows = (folder.filter(F.col("tipo_documento").isin(list(all_types(FOLDER_REPORTS))))
             .filter(F.col("flog").between(start.strftime("%Y-%m-%d %H:%M:%S"),
                                           end.strftime("%Y-%m-%d %H:%M:%S")))
             .withColumn("flog", ts)
             .filter(F.col("flog").between(ts_literal(start), ts_literal(end))))
     rows = drop_failed_clients(rows, failed)
     rows = fan_out(rows, requirements, F.col("tipo_documento")).select(*FOLDER_COLUMNS)
-    return rows.withColumn("report", _report_of_type(F.col("tipo_documento"), FOLDER_REPORTS))
+    return rows.withColumn("report", report_of_type(F.col("tipo_documento"), FOLDER_REPORTS))
 
 
 def _write_partitioned(rows: DataFrame, output_path: str, partition_cols: list[str]) -> None:
@@ -184,7 +184,7 @@ def backfill_rows(signatures: DataFrame, folder: DataFrame, requirements: DataFr
                 .withColumn("mes", F.trunc(F.col("flog"), "month"))
                 .filter(F.col("mes").isin(wanted)))
 
-    signed_types = list(_all_types(SIGNED_REPORTS))
+    signed_types = list(all_types(SIGNED_REPORTS))
     sig = (signatures.filter(F.col("firma_del_colaborador") == F.lit(SIGNED_BY_WORKER))
            .filter(F.col("tipo_del_documento").isin(signed_types + [CUSTOM_ANNEX]))
            .withColumn("tipo_del_documento",
@@ -193,12 +193,12 @@ def backfill_rows(signatures: DataFrame, folder: DataFrame, requirements: DataFr
     sig = drop_failed_clients(in_months(sig), sig_failed)
     sig = (fan_out(sig, requirements, F.col("tipo_del_documento"))
            .select(*SIGNED_COLUMNS, "mes")
-           .withColumn("report", _report_of_type(F.col("tipo_del_documento"), SIGNED_REPORTS)))
-    fol = folder.filter(F.col("tipo_documento").isin(list(_all_types(FOLDER_REPORTS))))
+           .withColumn("report", report_of_type(F.col("tipo_del_documento"), SIGNED_REPORTS)))
+    fol = folder.filter(F.col("tipo_documento").isin(list(all_types(FOLDER_REPORTS))))
     fol = drop_failed_clients(in_months(fol), fold_failed)
     fol = (fan_out(fol, requirements, F.col("tipo_documento"))
            .select(*FOLDER_COLUMNS, "mes")
-           .withColumn("report", _report_of_type(F.col("tipo_documento"), FOLDER_REPORTS)))
+           .withColumn("report", report_of_type(F.col("tipo_documento"), FOLDER_REPORTS)))
     return [sig, fol]
 
 

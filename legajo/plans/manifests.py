@@ -68,7 +68,7 @@ SITE_REPORTS = (ReportSpec("asistencia", "attendance"),
 ALL_REPORTS = SIGNED_REPORTS + FOLDER_REPORTS + SITE_REPORTS
 
 
-def _period_filter(flog: Column, as_of) -> tuple[Column, Column]:
+def period_filter(flog: Column, as_of) -> tuple[Column, Column]:
     """(parsed timestamp, predicate) for last month.  A plain text range on the raw
     column is added first: strict timestamps sort as text, so it loses no valid row
     and lets Parquet skip row groups outside the month."""
@@ -86,7 +86,7 @@ def reclassified_type(tipo: Column, nombre: Column) -> Column:
 def signed_candidates(signatures: DataFrame, as_of, doc_types: tuple[str, ...]) -> DataFrame:
     """Last month's worker-signed rows whose reclassified type is one of ``doc_types``,
     before the failed-client test and the fan-out; ``flog`` is parsed."""
-    ts, in_period = _period_filter(F.col("flog"), as_of)
+    ts, in_period = period_filter(F.col("flog"), as_of)
     raw_types = list(doc_types) + ([CUSTOM_ANNEX] if RISK_KIT in doc_types else [])
     return (signatures
             .filter(F.col("firma_del_colaborador") == F.lit(SIGNED_BY_WORKER))
@@ -120,7 +120,7 @@ def build_folder_report(folder: DataFrame, requirements: DataFrame, as_of,
                         doc_types: tuple[str, ...], failed: DataFrame | None = None,
                         strict: bool = True) -> DataFrame:
     failed = _failed_or_none(folder, strict) if failed is None else failed
-    ts, in_period = _period_filter(F.col("flog"), as_of)
+    ts, in_period = period_filter(F.col("flog"), as_of)
     rows = (folder.filter(F.col("tipo_documento").isin(list(doc_types)))
             .filter(in_period).withColumn("flog", ts))
     rows = drop_failed_clients(rows, failed)

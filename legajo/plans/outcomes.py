@@ -164,7 +164,7 @@ def record_client_outcomes(spark: SparkSession, tables_dir: str, ledger_path: st
 
 # ---- ledger analytics ---------------------------------------------------------------
 
-def _marked(ledger: DataFrame) -> DataFrame:
+def marked_outcomes(ledger: DataFrame) -> DataFrame:
     return with_ledger_key(ledger).withColumn("_ok", K.is_successful(F.col("estado"), F.col("detalle")))
 
 
@@ -175,7 +175,7 @@ def build_latest_status(ledger: DataFrame) -> DataFrame:
     attempts costs one row per task in the shuffle: the latest attempt succeeded when
     the latest successful load equals the latest load.
     """
-    rows = _marked(ledger)
+    rows = marked_outcomes(ledger)
     return (rows.groupBy("flujo", "clave").agg(
         F.count(F.lit(1)).alias("intentos"),
         F.count_if(F.col("_ok")).alias("exitos"),
@@ -188,7 +188,7 @@ def build_latest_status(ledger: DataFrame) -> DataFrame:
 
 
 def build_repeated_successes(ledger: DataFrame) -> DataFrame:
-    ok = _marked(ledger).filter(F.col("_ok"))
+    ok = marked_outcomes(ledger).filter(F.col("_ok"))
     per = ok.groupBy("flujo", "clave").agg(
         F.count_distinct("fecha_carga").alias("cargas"),
         F.min("fecha_carga").alias("primera"), F.max("fecha_carga").alias("ultima"))
@@ -197,7 +197,7 @@ def build_repeated_successes(ledger: DataFrame) -> DataFrame:
 
 
 def build_error_detail_counts(ledger: DataFrame) -> DataFrame:
-    bad = _marked(ledger).filter(~F.col("_ok"))
+    bad = marked_outcomes(ledger).filter(~F.col("_ok"))
     return (bad.groupBy("flujo", F.lower(strip_ws(F.col("estado"))).alias("estado"),
                         strip_ws(F.col("detalle")).alias("detalle"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("filas"),
@@ -210,7 +210,7 @@ def build_delay_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFram
     The first success per key is one ``min``/``min_by`` aggregate; the quantiles use Spark's
     mergeable percentile sketch with relative rank error ``1 / accuracy``.
     """
-    ok = _marked(ledger).filter(F.col("_ok"))
+    ok = marked_outcomes(ledger).filter(F.col("_ok"))
     first = ok.groupBy("flujo", "clave").agg(
         F.min("fecha_carga").alias("_carga"),
         F.min_by("fecha_contrato", "fecha_carga").alias("_contrato"))

@@ -17,7 +17,7 @@ from legajo.functions.dates import strict_timestamp_violation
 from legajo.operators.catalog import fan_out
 from legajo.operators.dimensions import broadcast_if_small
 from legajo.plans.common import CLIENT_BROADCAST_ROWS, DEFAULT_AS_OF
-from legajo.plans.manifest_runs import SIGNED_REPORTS, _all_types, _report_of_type
+from legajo.plans.manifest_runs import SIGNED_REPORTS, all_types, report_of_type
 from legajo.plans.manifests import SIGNED_COLUMNS, signed_candidates
 from legajo.session import work_path
 from legajo.sources.files import path_exists
@@ -32,9 +32,9 @@ ROWS_SCHEMA = ("report string, client string, rut string, modulo string, tablero
 
 def manifest_rows(batch: DataFrame, requirements: DataFrame, as_of) -> DataFrame:
     """Kit and contract manifest rows of one batch, before the failed-client test."""
-    rows = signed_candidates(batch, as_of, _all_types(SIGNED_REPORTS))
+    rows = signed_candidates(batch, as_of, all_types(SIGNED_REPORTS))
     rows = fan_out(rows, requirements, F.col("tipo_del_documento")).select(*SIGNED_COLUMNS)
-    return rows.withColumn("report", _report_of_type(F.col("tipo_del_documento"), SIGNED_REPORTS)) \
+    return rows.withColumn("report", report_of_type(F.col("tipo_del_documento"), SIGNED_REPORTS)) \
         .select(*STREAM_COLUMNS)
 
 

@@ -165,7 +165,7 @@ def test_top_document_names_brute_force(spark, odd_dir):
 
 def test_delay_quantiles_rank_within_one_percent(spark, odd_dir):
     ledger = read_filing_ledger(spark, [os.path.join(odd_dir, "filing_ledger.parquet")])
-    marked = outcomes._marked(ledger).filter("_ok")
+    marked = outcomes.marked_outcomes(ledger).filter("_ok")
     first = marked.groupBy("flujo", "clave").agg(F.min_by(F.struct("fecha_carga", "fecha_contrato"),
                                                           F.col("fecha_carga")).alias("f"))
     delays = {}
