@@ -34,7 +34,12 @@ def scan_payloads(payloads: DataFrame, columns: list[str], payload_col: str = "p
 
 
 def read_json_reports(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Landed payload files (one JSON document per file) read as all-text rows."""
-    payloads = (spark.read.option("wholetext", "true").text(path)
-                .withColumnRenamed("value", "payload"))
-    return scan_payloads(payloads, columns)
+    """Landed payload files (one JSON document per file) read as all-text rows.
+
+    Spark's JSON source parses each file as a stream of tokens: an array yields its
+    elements, a lone object one row, ``[]`` nothing.  Every field is declared as text,
+    so numbers keep their written form; a scalar document fails the read (FAILFAST).
+    """
+    return (spark.read.schema(all_text_schema(columns))
+            .option("multiLine", "true").option("mode", "FAILFAST")
+            .json(path).select(*columns))

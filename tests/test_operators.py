@@ -105,3 +105,20 @@ def test_payload_scan(spark):
     scalar = spark.createDataFrame([("3",)], "payload string")
     with pytest.raises(Exception, match="not a JSON array or object"):
         scan_payloads(scalar, ["a"]).collect()
+
+
+def test_landed_payload_files(spark, tmp_path):
+    from legajo.sources.json_reports import read_json_reports
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "a.json").write_text('[{"flujo": "alta", "rut_trabajador": "1-9"}, {"flujo": "anexo", "monto": 12}]',
+                                 encoding="utf-8")
+    (good / "b.json").write_text('{"flujo": "baja", "rut_trabajador": "Ñandú 2-7"}', encoding="utf-8")
+    (good / "c.json").write_text("[]", encoding="utf-8")
+    rows = sorted(tuple(r) for r in read_json_reports(spark, str(good), ["flujo", "rut_trabajador", "monto"]).collect())
+    assert rows == [("alta", "1-9", None), ("anexo", None, "12"), ("baja", "Ñandú 2-7", None)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "d.json").write_text("3", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_json_reports(spark, str(bad), ["flujo"]).collect()
