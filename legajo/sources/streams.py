@@ -25,3 +25,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
         return reader.parquet(path)
     folder, file_name = posixpath.split(path)
     return reader.option("pathGlobFilter", file_name).parquet(folder)
+
+
+def trigger_options(processing_time: str | None) -> dict:
+    """``availableNow`` (process what has landed, then stop) unless a processing-time
+    interval such as '1 minute' asks for a continuously running query."""
+    return {"processingTime": processing_time} if processing_time else {"availableNow": True}

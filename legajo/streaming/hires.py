@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legajo.plans.filings import HIRE, FilingInputs, pending, prepare_contract_filing, visible
 from legajo.session import work_path
-from legajo.sources.streams import stream_table
+from legajo.sources.streams import stream_table, trigger_options
 
 
 def run_pending_hires_stream(spark: SparkSession, tables_dir: str, output_path: str,
-                             checkpoint_path: str, max_files_per_trigger: int | None = None):
-    """Run the stream until what has landed is processed; return the output schema."""
+                             checkpoint_path: str, max_files_per_trigger: int | None = None,
+                             processing_time: str | None = None):
+    """Run the hire stream.  With ``processing_time`` the query keeps running and is
+    returned; otherwise it processes what has landed, stops, and the output schema is
+    returned."""
     static = FilingInputs.from_tables(spark, tables_dir)
     contracts = stream_table(spark, tables_dir, "contracts", max_files_per_trigger)
     prepared = prepare_contract_filing(contracts, static.employees, static.code_lists, HIRE)
     rows = visible(pending(prepared, static.keys(), HIRE))
     query = (rows.writeStream.format("parquet").option("path", output_path)
              .option("checkpointLocation", checkpoint_path)
-             .outputMode("append").trigger(availableNow=True).start())
+             .outputMode("append").trigger(**trigger_options(processing_time)).start())
+    if processing_time:
+        return query
     query.awaitTermination()
     return rows.schema
 

@@ -16,14 +16,17 @@ from legajo.plans.outcomes import (client_violations, filing_violations, record_
                                    record_filing_outcomes)
 from legajo.session import work_path
 from legajo.sources import ledger as L
-from legajo.sources.streams import stream_table
+from legajo.sources.streams import stream_table, trigger_options
 
 FILING_KINDS = ("alta", "anexo", "baja")
 
 
 def run_outcome_ledger_stream(spark: SparkSession, tables_dir: str, ledger_path: str,
                               quarantine_path: str, checkpoint_path: str,
-                              max_files_per_trigger: int | None = None) -> None:
+                              max_files_per_trigger: int | None = None,
+                                  processing_time: str | None = None):
+    """Run the ingestion stream; with ``processing_time`` the running query is returned,
+    otherwise it processes what has landed and stops."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         loaded_at = dt.datetime.now().replace(microsecond=0)
@@ -35,7 +38,9 @@ def run_outcome_ledger_stream(spark: SparkSession, tables_dir: str, ledger_path:
     query = (stream_table(spark, tables_dir, "filing_results", max_files_per_trigger)
              .writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
+             .trigger(**trigger_options(processing_time)).start())
+    if processing_time:
+        return query
     query.awaitTermination()
 
 
@@ -51,7 +56,10 @@ def stream_outcome_ledger_ingest(spark: SparkSession, tables_dir: str, ledger_pa
 
 def run_client_outcome_stream(spark: SparkSession, tables_dir: str, ledger_path: str,
                               quarantine_path: str, checkpoint_path: str,
-                              max_files_per_trigger: int | None = None) -> None:
+                              max_files_per_trigger: int | None = None,
+                                  processing_time: str | None = None):
+    """Run the ingestion stream; with ``processing_time`` the running query is returned,
+    otherwise it processes what has landed and stops."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         loaded_at = dt.datetime.now().replace(microsecond=0)
@@ -63,7 +71,9 @@ def run_client_outcome_stream(spark: SparkSession, tables_dir: str, ledger_path:
     query = (stream_table(spark, tables_dir, "client_results", max_files_per_trigger)
              .writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
+             .trigger(**trigger_options(processing_time)).start())
+    if processing_time:
+        return query
     query.awaitTermination()
 
 

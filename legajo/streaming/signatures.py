@@ -21,7 +21,7 @@ from legajo.plans.manifest_runs import SIGNED_REPORTS, all_types, report_of_type
 from legajo.plans.manifests import SIGNED_COLUMNS, signed_candidates
 from legajo.session import work_path
 from legajo.sources.files import path_exists
-from legajo.sources.streams import stream_table
+from legajo.sources.streams import stream_table, trigger_options
 from legajo.sources.tables import Tables
 
 STREAM_COLUMNS = ["report"] + SIGNED_COLUMNS
@@ -52,7 +52,10 @@ def current_manifest(spark: SparkSession, output_path: str) -> DataFrame:
 
 def run_signature_manifest_stream(spark: SparkSession, tables_dir: str, output_path: str,
                                   checkpoint_path: str, as_of=DEFAULT_AS_OF,
-                                  max_files_per_trigger: int | None = None) -> None:
+                                  max_files_per_trigger: int | None = None,
+                                  processing_time: str | None = None):
+    """Run the signature stream; with ``processing_time`` the running query is returned,
+    otherwise it processes what has landed and stops."""
     requirements = Tables(spark, tables_dir).requirements
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -64,7 +67,9 @@ def run_signature_manifest_stream(spark: SparkSession, tables_dir: str, output_p
     query = (stream_table(spark, tables_dir, "signatures", max_files_per_trigger)
              .writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
+             .trigger(**trigger_options(processing_time)).start())
+    if processing_time:
+        return query
     query.awaitTermination()
 
 

@@ -359,3 +359,17 @@ def test_day_first_and_null_safe_options(spark):
                                    "ap_paterno string, ap_materno string, sexo string, nacionalidad string")
     assert enrich_with_master(contracts, master).first().nombres is None
     assert enrich_with_master(contracts, master, null_safe=True).first().nombres == "Ana"
+
+
+def test_continuous_hire_stream(spark, small_dir):
+    from legajo.streaming import hires as stream_hires
+    work = scratch("continuous")
+    out = os.path.join(work, "out")
+    query = stream_hires.run_pending_hires_stream(spark, small_dir, out, os.path.join(work, "ckpt"),
+                                                  processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    emitted = spark.read.schema(filings.pending_hires(spark, small_dir).schema).parquet(out)
+    assert rows_of_spark(emitted) == rows_of_spark(filings.pending_hires(spark, small_dir))
