@@ -1,4 +1,4 @@
-"""Reference SQL shipped beside the jobs.
+"""Expected-result SQL shipped beside the jobs.
 
 Each ``<job>.sql`` file next to a job module states, in DuckDB's dialect, what that
 job returns for its default parameters over views named after the landed tables.
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name`` (a ``.sql`` file in ``legajo.plans``)."""
+def expected_sql(name: str) -> str:
+    """The expected-result SQL of job ``name`` (a ``.sql`` file in ``legajo.plans``)."""
     return resources.files("legajo.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
