@@ -24,7 +24,7 @@ from legajo.functions.dates import prepared_date_text, read_day_first, read_mont
 from legajo.functions.keys import is_successful
 from legajo.functions.text import normalize_rut
 from legajo.operators.filed import with_ledger_key
-from legajo.plans.filings import HIRE, KEY, KEY_DATE, PRIMARY_DATE, PRIMARY_TEXT, FilingInputs
+from legajo.plans.filings import HIRE, KEY, KEY_DATE, PRIMARY_DATE, PRIMARY_TEXT, FilingInputs, pending
 
 NUMERIC_FEATURES = ["f_sin_maestro", "f_fecha_ilegible", "f_fecha_ambigua", "f_rut_irregular",
                     "f_articulo_38", "f_plazo_fijo", "f_sin_fecha_clave"]
@@ -50,13 +50,13 @@ def features(prepared: DataFrame) -> DataFrame:
     return out.withColumns({c: F.coalesce(F.col(c), F.lit("(vacío)")) for c in CATEGORICAL_FEATURES})
 
 
-def training_rows(inputs: FilingInputs) -> DataFrame:
+def training_rows(inputs: FilingInputs, prepared: DataFrame | None = None) -> DataFrame:
     """Prepared hire rows whose key has ledger history, labelled 1 when any attempt failed."""
     history = (with_ledger_key(inputs.ledger.filter(F.col("flujo") == F.lit(HIRE)))
                .withColumn("_ok", is_successful(F.col("estado"), F.col("detalle")))
                .groupBy("clave").agg(F.max((~F.col("_ok")).cast("double")).alias("label")))
-    prepared = features(inputs.prepared(HIRE))
-    return prepared.join(history, prepared[KEY] == history["clave"]).drop("clave")
+    rows = features(inputs.prepared(HIRE) if prepared is None else prepared)
+    return rows.join(history, rows[KEY] == history["clave"]).drop("clave")
 
 
 def _pipeline(max_iter: int, reg_param: float) -> Pipeline:
@@ -110,5 +110,6 @@ def held_out_auc(inputs: FilingInputs, test_fraction: float = 0.2, seed: int = 7
 def filing_rejection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejection risk of every pending hire, from a model fitted on the hire ledger."""
     inputs = FilingInputs.from_tables(spark, tables_dir)
-    model = fit_rejection_model(training_rows(inputs))
-    return model.score(inputs.pending(HIRE))
+    prepared = inputs.prepared(HIRE).checkpoint()
+    model = fit_rejection_model(training_rows(inputs, prepared))
+    return model.score(pending(prepared, inputs.keys(), HIRE))
