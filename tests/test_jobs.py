@@ -373,3 +373,19 @@ def test_continuous_hire_stream(spark, small_dir):
         query.stop()
     emitted = spark.read.schema(filings.pending_hires(spark, small_dir).schema).parquet(out)
     assert rows_of_spark(emitted) == rows_of_spark(filings.pending_hires(spark, small_dir))
+
+
+def test_key_date_fallback_differs_by_kind(spark, small_dir):
+    code_lists = Tables(spark, small_dir).code_lists
+    employees = Tables(spark, small_dir).employees
+    # Made-up contract rows: an unreadable signing date with a valid start date.
+    cols = Tables(spark, small_dir).contracts.columns
+    base = {c: None for c in cols}
+    rows = [dict(base, flujo=kind, rut_trabajador=" 11.111.111-1 ", fecha_suscrpcion="pendiente",
+                 fecha_ini_relaboral="2025-01-15") for kind in ("alta", "anexo")]
+    contracts = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows],
+                                      ", ".join(f"{c} string" for c in cols))
+    hire = filings.prepare_contract_filing(contracts, employees, code_lists, "alta").first()
+    amendment = filings.prepare_contract_filing(contracts, employees, code_lists, "anexo").first()
+    assert hire[filings.KEY] == "11111111-1_2025-01-15"
+    assert amendment[filings.KEY] == "11111111-1_"
