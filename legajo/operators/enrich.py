@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legajo.operators.layout import drop_superseded
+
+
+def concat_surnames(paternal, maternal):
+    """Paternal surname, a space, maternal surname; null when either is null."""
+    return F.concat(paternal, F.lit(" "), maternal)
+
 # Columns the employee master supplies; the contract's own copies are dropped first.
 SUPERSEDED = ["sexo", "fecha_nacimiento", "nombres", "apellidos", "nacionalidad"]
 
@@ -14,7 +21,7 @@ def master_attributes(employees: DataFrame) -> DataFrame:
     return employees.select(
         F.col("rut_dv").alias("_master_rut"),
         F.col("nombres"),
-        F.concat(F.col("ap_paterno"), F.lit(" "), F.col("ap_materno")).alias("apellidos"),
+        concat_surnames(F.col("ap_paterno"), F.col("ap_materno")).alias("apellidos"),
         F.col("sexo"), F.col("nacionalidad"), F.col("fecha_nacimiento"),
         F.col("region1").alias("faena_region"))
 
@@ -28,7 +35,7 @@ def enrich_with_master(contracts: DataFrame, employees: DataFrame,
     time when AQE finds it small) and splits a hot RUT on the contract side.
     ``null_safe`` pairs contracts without a RUT with master rows without one.
     """
-    left = contracts.drop(*[c for c in SUPERSEDED if c in contracts.columns])
+    left = drop_superseded(contracts, SUPERSEDED)
     key = F.col(rut_column)
     cond = key.eqNullSafe(F.col("_master_rut")) if null_safe else key == F.col("_master_rut")
     joined = left.join(master_attributes(employees), cond, "left")

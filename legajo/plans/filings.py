@@ -22,6 +22,7 @@ from legajo.functions.dates import parse_date_lenient
 from legajo.operators.decode import apply_mapping_rules
 from legajo.operators.enrich import enrich_with_master
 from legajo.operators.filed import exclude_filed, mark_filed, successful_keys
+from legajo.operators.layout import project_present, project_strict, rename_columns, stamp_constants
 from legajo.sources.ledger import read_filing_ledger
 from legajo.sources.tables import Tables, table_path
 
@@ -81,11 +82,6 @@ def _col_or_null(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def layout_present(df: DataFrame, layout: list[str], extra: list[str] = ()) -> DataFrame:
-    """Project to the layout's order, skipping absent columns."""
-    return df.select(*[c for c in layout if c in df.columns], *extra)
-
-
 def policy_columns(df: DataFrame, hire: bool) -> DataFrame:
     """Notification dates (from the raw flags), allowances, schedule article, recoded flags."""
     signing = _col_or_null(df, "FECHA_SUSCRPCION")
@@ -112,14 +108,13 @@ def prepare_contract_filing(contracts: DataFrame, employees: DataFrame, code_lis
     rows = contracts.filter(F.col("flujo") == F.lit(kind))
     rows = apply_mapping_rules(rows, code_lists)
     rows = enrich_with_master(rows, employees)
-    rows = rows.toDF(*[c.upper() for c in rows.columns])
-    rows = rows.withColumnsRenamed({k: v for k, v in RENAMES.items() if k in rows.columns})
-    constants = {**employer.columns(), "CAMBIO_DOMICILIO": F.lit("No")}
+    rows = rename_columns(rows, RENAMES, upper=True)
+    constants = {**employer.columns(), "CAMBIO_DOMICILIO": "No"}
     if hire:
-        constants.update({"REM_Y_ASIGNACIONES": F.lit(pay_text),
+        constants.update({"REM_Y_ASIGNACIONES": pay_text,
                           "DURACION_JORNADA": F.lit(WEEKLY_HOURS).cast("int"),
-                          "OTRAS_ESTIPULACIONES": F.lit("")})
-    rows = policy_columns(rows.withColumns(constants), hire)
+                          "OTRAS_ESTIPULACIONES": ""})
+    rows = policy_columns(stamp_constants(rows, constants), hire)
 
     primary = parse_date_lenient(_col_or_null(rows, "FECHA_SUSCRPCION"), day_first)
     start = parse_date_lenient(_col_or_null(rows, "FECHA_INI_RELABORAL"), day_first)
@@ -133,19 +128,19 @@ def prepare_contract_filing(contracts: DataFrame, employees: DataFrame, code_lis
                              PRIMARY_DATE: primary, KEY_DATE: key_date})
     rows = rows.withColumn(KEY, K.filing_key(_col_or_null(rows, "RUT_TRABAJADOR"), F.col(KEY_DATE)))
     layout = HIRE_LAYOUT if hire else AMENDMENT_LAYOUT
-    return layout_present(rows, layout, [KEY, KEY_DATE, PRIMARY_TEXT, PRIMARY_DATE])
+    return project_present(rows, layout, [KEY, KEY_DATE, PRIMARY_TEXT, PRIMARY_DATE])
 
 
 def prepare_termination_filing(terminations: DataFrame, employer_rut: str = DEFAULT_EMPLOYER.rut,
                                day_first: bool = False) -> DataFrame:
-    rows = terminations.withColumnsRenamed({"descripcion_causal": "causal",
-                                            "causal_finiquito": "comentario",
-                                            "fechafiniquito": "fecharetiro"})
-    rows = rows.withColumn("rut_empresa", F.lit(employer_rut))
+    rows = rename_columns(terminations, {"descripcion_causal": "causal",
+                                         "causal_finiquito": "comentario",
+                                         "fechafiniquito": "fecharetiro"})
+    rows = stamp_constants(rows, {"rut_empresa": employer_rut})
     date = parse_date_lenient(F.col("fecharetiro"), day_first)
     rows = rows.withColumns({PRIMARY_TEXT: F.col("fecharetiro"), PRIMARY_DATE: date, KEY_DATE: date})
     rows = rows.withColumn(KEY, K.filing_key(F.col("rut"), F.col(KEY_DATE)))
-    return rows.select(*TERMINATION_LAYOUT, KEY, KEY_DATE, PRIMARY_TEXT, PRIMARY_DATE)
+    return project_strict(rows, TERMINATION_LAYOUT + [KEY, KEY_DATE, PRIMARY_TEXT, PRIMARY_DATE])
 
 
 def hidden_columns() -> list[str]:

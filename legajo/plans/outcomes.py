@@ -20,6 +20,7 @@ from legajo.functions.dates import parse_iso8601, parse_posted_date, ts_literal
 from legajo.functions.text import strip_ws
 from legajo.operators import validate as V
 from legajo.operators.filed import with_ledger_key
+from legajo.operators.layout import project_padded, project_strict
 from legajo.plans.common import DEFAULT_LOADED_AT
 from legajo.session import work_path
 from legajo.sources.files import path_exists
@@ -54,26 +55,23 @@ def keyed_filing_outcomes(results: DataFrame, flujo: str | tuple[str, ...], load
     fecha = parse_posted_date(F.col("fecha_contrato"))
     return accepted.select(
         K.outcome_id(F.col("rut"), fecha).alias("id"), "rut", fecha.alias("fecha_contrato"),
-        "estado", "detalle", _loaded(loaded_at).alias("fecha_carga"), "flujo", "batch_id")
+        "estado", "detalle", load_timestamp(loaded_at).alias("fecha_carga"), "flujo", "batch_id")
 
 
 def keyed_client_outcomes(results: DataFrame, loaded_at) -> DataFrame:
-    accepted = V.accepted_rows(results, client_violations(results))
+    optional = ["rut", "instalacion", "cecos", "tipo_documento", "nombre_documento", "nombre_archivo", "id"]
+    posted = project_padded(results, {**{c: "string" for c in V.CLIENT_REQUIRED}, "batch_id": "bigint",
+                                      **{c: "string" for c in optional}})
+    accepted = V.accepted_rows(posted, client_violations(posted))
     ref = parse_iso8601(F.col("fecha_referencia"))
-    optional = ["rut", "instalacion", "cecos", "tipo_documento", "nombre_documento", "nombre_archivo"]
-    present = {c: (F.col(c) if c in accepted.columns else F.lit(None).cast("string")) for c in optional}
-    given_id = F.col("id") if "id" in accepted.columns else F.lit(None).cast("string")
-    return accepted.select(
-        K.client_outcome_id(given_id, F.col("cliente"), F.col("endpoint"), present["rut"], ref).alias("id"),
-        "cliente", "dominio", "endpoint", present["rut"].alias("rut"),
-        present["instalacion"].alias("instalacion"), present["cecos"].alias("cecos"),
-        present["tipo_documento"].alias("tipo_documento"),
-        present["nombre_documento"].alias("nombre_documento"), ref.alias("fecha_referencia"),
-        present["nombre_archivo"].alias("nombre_archivo"), "estado", "detalle",
-        _loaded(loaded_at).alias("fecha_carga"), "batch_id")
+    keyed = accepted.withColumns({
+        "id": K.client_outcome_id(F.col("id"), F.col("cliente"), F.col("endpoint"), F.col("rut"), ref),
+        "fecha_referencia": ref, "fecha_carga": load_timestamp(loaded_at)})
+    return project_strict(keyed, L.CLIENT_LEDGER_COLUMNS + ["batch_id"])
 
 
-def _loaded(loaded_at):
+def load_timestamp(loaded_at):
+    """One load time for the whole batch: the given value, else the current local time."""
     if loaded_at is None:
         return F.localtimestamp().cast("timestamp_ntz")
     if isinstance(loaded_at, dt.datetime):
