@@ -122,3 +122,29 @@ def test_landed_payload_files(spark, tmp_path):
     (bad / "d.json").write_text("3", encoding="utf-8")
     with pytest.raises(Exception):
         read_json_reports(spark, str(bad), ["flujo"]).collect()
+
+
+def test_layout_operators(spark):
+    from legajo.operators.layout import (drop_superseded, project_padded, project_present,
+                                         project_strict, rename_columns, stamp_constants)
+    df = spark.createDataFrame([("1", "a", "x")], "rut string, email string, sexo string")
+    assert project_present(df, ["EMAIL", "sexo", "rut"]).columns == ["sexo", "rut"]
+    with pytest.raises(Exception):
+        project_strict(df, ["rut", "missing"]).columns
+    padded = project_padded(df, {"rut": "string", "monto": "decimal(18,2)"})
+    assert padded.columns == ["rut", "monto"] and padded.first().monto is None
+    assert rename_columns(df, {"EMAIL": "EMAIL_TRABAJADOR", "NADA": "X"}, upper=True).columns == [
+        "RUT", "EMAIL_TRABAJADOR", "SEXO"]
+    assert drop_superseded(df, ["sexo", "nombres"]).columns == ["rut", "email"]
+    stamped = stamp_constants(df, {"sexo": "F", "n": F.lit(44).cast("int")}).first()
+    assert (stamped.sexo, stamped.n) == ("F", 44)
+
+
+def test_empty_report_keeps_declared_schema(spark, tmp_path):
+    from legajo.plans import manifests
+    from legajo.sources.tables import SCHEMAS
+    for name in ("signatures", "requirements"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = manifests.signed_risk_kits(spark, str(tmp_path))
+    assert rows.count() == 0
+    assert rows.columns == manifests.SIGNED_COLUMNS
