@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from legajo.functions.dates import parse_strict_timestamp, previous_month, strict_timestamp_violation
+from legajo.functions.dates import parse_strict_timestamp, strict_timestamp_violation
 from legajo.functions.text import normalize_rut
 from legajo.operators.aliases import alias_rows, aliasing_clients
 from legajo.plans.common import DEFAULT_AS_OF, drop_failed_clients, failed_clients

@@ -19,7 +19,7 @@ from legajo.functions.dates import date_literal, parse_strict_timestamp, previou
 from legajo.operators.catalog import fan_out
 from legajo.plans.common import DEFAULT_AS_OF, drop_failed_clients, failed_clients
 from legajo.plans.manifests import (ALL_REPORTS, CUSTOM_ANNEX, FOLDER_COLUMNS, FOLDER_REPORTS,
-                                    RISK_KIT, SIGNED_BY_WORKER, SIGNED_COLUMNS, SIGNED_REPORTS,
+                                    SIGNED_BY_WORKER, SIGNED_COLUMNS, SIGNED_REPORTS,
                                     build_attendance_manifest, build_bank_transfer_manifest,
                                     build_payslip_manifest, reclassified_type, signed_candidates)
 from legajo.session import work_path

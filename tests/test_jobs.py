@@ -4,7 +4,6 @@ independence, idempotent appends, restarts, approximate-result bounds and plan s
 from __future__ import annotations
 
 import json
-import math
 import os
 import shutil
 import tempfile
