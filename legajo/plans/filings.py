@@ -23,6 +23,7 @@ from legajo.operators.decode import apply_mapping_rules
 from legajo.operators.enrich import enrich_with_master
 from legajo.operators.filed import exclude_filed, mark_filed, successful_keys
 from legajo.operators.layout import project_present, project_strict, rename_columns, stamp_constants
+from legajo.session import work_path
 from legajo.sources.ledger import read_filing_ledger
 from legajo.sources.tables import Tables, table_path
 
@@ -284,11 +285,11 @@ def filing_backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def records_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Pending hires as JSON objects; written as JSON lines when ``output_path`` is given."""
-    records = build_records(pending_hires(spark, tables_dir))
-    if output_path:
-        records.write.mode("overwrite").text(output_path)
-    return records
+    """Pending hires written as JSON lines (one object per row) to ``output_path`` (a fresh
+    folder under the checkpoint folder when none is given); returns the written lines."""
+    output_path = output_path or work_path(spark, "records_export")
+    build_records(pending_hires(spark, tables_dir)).write.mode("overwrite").text(output_path)
+    return spark.read.schema("value string").text(output_path).withColumnRenamed("value", "registro")
 
 
 @dataclass
