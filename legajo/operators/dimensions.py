@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legajo.session import reliable_checkpoint
+
 # Rows a derived dimension may hold before it is joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -19,6 +21,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     way a cached plan would be.  Beyond the limit the join falls back to a shuffle
     (sort-merge, split by AQE when skewed).
     """
-    stored = df.checkpoint(eager=True)
+    stored = reliable_checkpoint(df)
     n = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if n <= max_rows else stored

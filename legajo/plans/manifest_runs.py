@@ -22,7 +22,7 @@ from legajo.plans.manifests import (ALL_REPORTS, CUSTOM_ANNEX, FOLDER_COLUMNS, F
                                     SIGNED_BY_WORKER, SIGNED_COLUMNS, SIGNED_REPORTS,
                                     build_attendance_manifest, build_bank_transfer_manifest,
                                     build_payslip_manifest, reclassified_type, signed_candidates)
-from legajo.session import work_path
+from legajo.session import reliable_checkpoint, work_path
 from legajo.sources.files import path_exists
 from legajo.sources.tables import Tables
 
@@ -145,7 +145,7 @@ def multi_client_manifest(spark: SparkSession, tables_dir: str, output_path: str
     output_path = output_path or work_path(spark, "multi_client_manifest")
     status = write_multi_client_manifest(spark, t.signatures, t.folder, t.attendance, t.transfers,
                                          t.requirements, t.code_lists, output_path, as_of)
-    return status.checkpoint()
+    return reliable_checkpoint(status)
 
 
 # ---- month-by-month backfill ------------------------------------------------------
@@ -255,4 +255,4 @@ def monthly_manifest_backfill(spark: SparkSession, tables_dir: str, output_path:
     output_path = output_path or work_path(spark, "monthly_manifest_backfill")
     out = run_monthly_backfill(spark, t.signatures, t.folder, t.requirements, output_path,
                                first_month, last_month, months_per_pass)
-    return out.checkpoint()
+    return reliable_checkpoint(out)

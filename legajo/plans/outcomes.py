@@ -22,7 +22,7 @@ from legajo.operators import validate as V
 from legajo.operators.filed import with_ledger_key
 from legajo.operators.layout import project_padded, project_strict
 from legajo.plans.common import DEFAULT_LOADED_AT
-from legajo.session import work_path
+from legajo.session import reliable_checkpoint, work_path
 from legajo.sources.files import path_exists
 from legajo.sources import ledger as L
 from legajo.sources.tables import Tables, table_path
@@ -98,7 +98,7 @@ def record_filing_outcomes(spark: SparkSession, results: DataFrame, flujo: str |
     bad = filing_violations(results.filter(F.col("flujo").isin(list(kinds))))
     new = keyed_filing_outcomes(results, kinds, loaded_at).join(
         L.committed_batches(spark, ledger_path, by_kind=True), ["flujo", L.BATCH_COLUMN], "left_anti")
-    new = new.checkpoint()
+    new = reliable_checkpoint(new)
     L.append_filing_rows(new, ledger_path)
     per_batch = (new.groupBy("flujo", "batch_id").agg(F.count(F.lit(1)).alias("filas_insertadas"))
                  .withColumnRenamed("flujo", "tabla"))
@@ -110,7 +110,8 @@ def record_client_outcomes_to(spark: SparkSession, results: DataFrame, ledger_pa
                               loaded_at=DEFAULT_LOADED_AT) -> RecordResult:
     bad = client_violations(results)
     new = keyed_client_outcomes(results, loaded_at).join(
-        L.committed_batches(spark, ledger_path), L.BATCH_COLUMN, "left_anti").checkpoint()
+        L.committed_batches(spark, ledger_path), L.BATCH_COLUMN, "left_anti")
+    new = reliable_checkpoint(new)
     L.append_client_rows(new, ledger_path)
     per_batch = new.groupBy("batch_id").agg(F.count(F.lit(1)).alias("filas_insertadas")) \
         .withColumn("tabla", F.lit("cliente"))

@@ -25,6 +25,7 @@ from legajo.functions.keys import is_successful
 from legajo.functions.text import normalize_rut
 from legajo.operators.filed import with_ledger_key
 from legajo.plans.filings import HIRE, KEY, KEY_DATE, PRIMARY_DATE, PRIMARY_TEXT, FilingInputs, pending
+from legajo.session import reliable_checkpoint
 
 NUMERIC_FEATURES = ["f_sin_maestro", "f_fecha_ilegible", "f_fecha_ambigua", "f_rut_irregular",
                     "f_articulo_38", "f_plazo_fijo", "f_sin_fecha_clave"]
@@ -88,7 +89,7 @@ class RejectionModel:
 def fit_rejection_model(train: DataFrame, max_iter: int = 20, reg_param: float = 0.01) -> RejectionModel:
     """Fit on a checkpointed copy: the optimiser passes over the data many times, and
     recomputing the decode and join plan on every pass would dominate the cost."""
-    return RejectionModel(_pipeline(max_iter, reg_param).fit(train.checkpoint()))
+    return RejectionModel(_pipeline(max_iter, reg_param).fit(reliable_checkpoint(train)))
 
 
 def held_out_auc(inputs: FilingInputs, test_fraction: float = 0.2, seed: int = 7) -> tuple[float, float]:
@@ -96,7 +97,7 @@ def held_out_auc(inputs: FilingInputs, test_fraction: float = 0.2, seed: int = 7
 
     Keys are split by a hash of the key, so every row of a key falls on one side.
     """
-    rows = training_rows(inputs).checkpoint()
+    rows = reliable_checkpoint(training_rows(inputs))
     bucket = F.pmod(F.xxhash64(F.col(KEY), F.lit(seed)), F.lit(1000)) / F.lit(1000.0)
     train = rows.filter(bucket >= test_fraction)
     test = rows.filter(bucket < test_fraction)
@@ -110,6 +111,6 @@ def held_out_auc(inputs: FilingInputs, test_fraction: float = 0.2, seed: int = 7
 def filing_rejection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejection risk of every pending hire, from a model fitted on the hire ledger."""
     inputs = FilingInputs.from_tables(spark, tables_dir)
-    prepared = inputs.prepared(HIRE).checkpoint()
+    prepared = reliable_checkpoint(inputs.prepared(HIRE))
     model = fit_rejection_model(training_rows(inputs, prepared))
     return model.score(pending(prepared, inputs.keys(), HIRE))

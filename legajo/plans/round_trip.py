@@ -19,7 +19,7 @@ from legajo.plans.common import DEFAULT_LOADED_AT
 from legajo.plans.filings import (DEFAULT_EMPLOYER, DEFAULT_PAY_TEXT, HIRE, KEY_DATE, Employer,
                                   FilingInputs, visible)
 from legajo.plans.outcomes import record_filing_outcomes
-from legajo.session import work_path
+from legajo.session import reliable_checkpoint, work_path
 from legajo.sources.ledger import read_filing_ledger
 from legajo.sources.tables import table_path
 
@@ -52,7 +52,7 @@ def hire_filing_round_trip(spark: SparkSession, tables_dir: str, ledger_path: st
                            loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Pending hires after recording the first run's offer as filed."""
     ledger_path = ledger_path or work_path(spark, "hire_round_trip_ledger")
-    return run_hire_round_trip(spark, tables_dir, ledger_path, loaded_at).checkpoint()
+    return reliable_checkpoint(run_hire_round_trip(spark, tables_dir, ledger_path, loaded_at))
 
 
 def ledger_after_round_trip(spark: SparkSession, tables_dir: str, ledger_path: str) -> DataFrame:

@@ -66,3 +66,9 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder (resolved first)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
