@@ -121,12 +121,37 @@ def _lookups(spark, rows: list) -> tuple[dict[str, Column], DataFrame | None]:
     return maps, table
 
 
+@dataclass
+class Lookups:
+    """Decoding lookups built once from the code lists: literal maps for short
+    dictionaries and a broadcast table for the others, per folding mode."""
+    maps: dict
+    joins: dict
+
+    @classmethod
+    def build(cls, code_lists: DataFrame, rules: tuple[MappingRule, ...] = CONTRACT_RULES) -> "Lookups":
+        maps: dict[bool, dict[str, Column]] = {}
+        joins: dict[bool, DataFrame | None] = {}
+        for normalize in {r.normalize for r in rules}:
+            names = {r.dictionary for r in rules if r.normalize == normalize}
+            entries = dictionary_entries(code_lists, names, normalize)
+            rows = fetch_small(entries)
+            if rows is None:
+                maps[normalize] = {}
+                joins[normalize] = broadcast_if_small(entries, DICTIONARY_BROADCAST_ROWS)
+            else:
+                maps[normalize], joins[normalize] = _lookups(code_lists.sparkSession, rows)
+        return cls(maps, joins)
+
+
 def apply_mapping_rules(df: DataFrame, code_lists: DataFrame,
                         rules: tuple[MappingRule, ...] = CONTRACT_RULES,
-                        skipped: list[str] | None = None) -> DataFrame:
+                        skipped: list[str] | None = None,
+                        lookups: Lookups | None = None) -> DataFrame:
     """Apply ``rules`` in order, so a later rule sees an earlier rule's result.
 
     Rules whose column is absent are skipped (and named in ``skipped`` when given).
+    ``lookups`` built once with ``Lookups.build`` can be shared by several calls.
     """
     present = [r for r in rules if r.column in df.columns]
     for r in rules:
@@ -136,27 +161,19 @@ def apply_mapping_rules(df: DataFrame, code_lists: DataFrame,
                 skipped.append(r.column)
     if not present:
         return df
-    maps: dict[bool, dict[str, Column]] = {}
-    joins: dict[bool, DataFrame | None] = {}
-    for normalize in {r.normalize for r in present}:
-        names = {r.dictionary for r in present if r.normalize == normalize}
-        entries = dictionary_entries(code_lists, names, normalize)
-        rows = fetch_small(entries)
-        if rows is None:
-            maps[normalize] = {}
-            joins[normalize] = broadcast_if_small(entries, DICTIONARY_BROADCAST_ROWS)
-        else:
-            maps[normalize], joins[normalize] = _lookups(df.sparkSession, rows)
+    if lookups is None or any(r.normalize not in lookups.maps for r in present):
+        lookups = Lookups.build(code_lists, tuple(present))
     out = df
     for n, rule in enumerate(present):
-        mapping = maps[rule.normalize].get(rule.dictionary)
+        mapping = lookups.maps[rule.normalize].get(rule.dictionary)
         value = F.col(rule.column)
+        join_side = lookups.joins.get(rule.normalize)
         if mapping is not None:
             probe = fold_accents(value) if rule.normalize else value
             out = out.withColumn(rule.target or rule.column,
                                  _decoded(rule, value, F.try_element_at(mapping, probe)))
-        elif joins[rule.normalize] is not None:
-            out = _decode_with_join(out, rule, joins[rule.normalize], n)
+        elif join_side is not None:
+            out = _decode_with_join(out, rule, join_side, n)
         else:
             out = out.withColumn(rule.target or rule.column,
                                  _decoded(rule, value, F.lit(None).cast("string")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from legajo.functions import keys as K
 from legajo.functions import policy as P
 from legajo.functions.dates import parse_date_lenient
-from legajo.operators.decode import apply_mapping_rules
+from legajo.operators.decode import Lookups, apply_mapping_rules
 from legajo.operators.enrich import enrich_with_master
 from legajo.operators.filed import exclude_filed, mark_filed, successful_keys
 from legajo.operators.layout import project_present, project_strict, rename_columns, stamp_constants
@@ -101,13 +101,14 @@ def policy_columns(df: DataFrame, hire: bool) -> DataFrame:
 
 def prepare_contract_filing(contracts: DataFrame, employees: DataFrame, code_lists: DataFrame,
                             kind: str, employer: Employer = DEFAULT_EMPLOYER,
-                            pay_text: str = DEFAULT_PAY_TEXT, day_first: bool = False) -> DataFrame:
+                            pay_text: str = DEFAULT_PAY_TEXT, day_first: bool = False,
+                            lookups: Lookups | None = None) -> DataFrame:
     """Hire or amendment rows in the authority's layout, before the ledger exclusion,
     with hidden key, key date and primary date columns.  ``day_first`` reads ambiguous
     dates such as 02/03/2025 as 2 March instead of February 3."""
     hire = kind == HIRE
     rows = contracts.filter(F.col("flujo") == F.lit(kind))
-    rows = apply_mapping_rules(rows, code_lists)
+    rows = apply_mapping_rules(rows, code_lists, lookups=lookups)
     rows = enrich_with_master(rows, employees)
     rows = rename_columns(rows, RENAMES, upper=True)
     constants = {**employer.columns(), "CAMBIO_DOMICILIO": "No"}
@@ -176,12 +177,18 @@ class FilingInputs:
     def keys(self) -> DataFrame:
         return successful_keys(self.ledger)
 
+    def lookups(self) -> Lookups:
+        """Decoding lookups, fetched once and shared by every kind prepared from these inputs."""
+        if getattr(self, "_lookups", None) is None:
+            self._lookups = Lookups.build(self.code_lists)
+        return self._lookups
+
     def prepared(self, kind: str, employer: Employer = DEFAULT_EMPLOYER,
                  pay_text: str = DEFAULT_PAY_TEXT) -> DataFrame:
         if kind == TERMINATION:
             return prepare_termination_filing(self.terminations, employer.rut)
         return prepare_contract_filing(self.contracts, self.employees, self.code_lists, kind,
-                                       employer, pay_text)
+                                       employer, pay_text, lookups=self.lookups())
 
     def pending(self, kind: str, employer: Employer = DEFAULT_EMPLOYER,
                 pay_text: str = DEFAULT_PAY_TEXT) -> DataFrame:
