@@ -388,3 +388,25 @@ def test_key_date_fallback_differs_by_kind(spark, small_dir):
     amendment = filings.prepare_contract_filing(contracts, employees, code_lists, "anexo").first()
     assert hire[filings.KEY] == "11111111-1_2025-01-15"
     assert amendment[filings.KEY] == "11111111-1_"
+
+
+def test_outcome_stream_resumes_without_repeating(spark, small_dir):
+    from legajo.streaming import outcomes as stream_outcomes
+    landing = scratch("posted")
+    work = scratch("ingest")
+    table = os.path.join(landing, "filing_results.parquet")
+    results = Tables(spark, small_dir).filing_results
+    for part, predicate in (("a", F.col("batch_id") % 2 == 0), ("b", F.col("batch_id") % 2 == 1)):
+        staging = os.path.join(landing, f"staging-{part}")
+        results.filter(predicate).coalesce(1).write.parquet(staging)
+        os.makedirs(table, exist_ok=True)
+        for f in os.listdir(staging):
+            if f.endswith(".parquet"):
+                shutil.move(os.path.join(staging, f), os.path.join(table, f"part-{part}.parquet"))
+        stream_outcomes.run_outcome_ledger_stream(spark, landing, os.path.join(work, "ledger"),
+                                                  os.path.join(work, "quarantine"),
+                                                  os.path.join(work, "ckpt"))
+    streamed = read_filing_ledger(spark, [os.path.join(work, "ledger")]).drop("fecha_carga")
+    expected = outcomes.record_filing_outcomes(spark, results, ("alta", "anexo", "baja"),
+                                               os.path.join(scratch("direct"), "ledger")).appended
+    assert rows_of_spark(streamed) == rows_of_spark(expected.select(*streamed.columns))
