@@ -71,6 +71,7 @@ JOBS = {
     "filing_rejection_model": rejection_model.filing_rejection_model,
     "filing_outcome_reconciliation": reconciliation.filing_outcome_reconciliation,
     "client_upload_summary": reconciliation.client_upload_summary,
+    "client_upload_latest_status": reconciliation.client_upload_latest_status,
     "stream_signature_manifest": stream_signatures.stream_signature_manifest,
     "stream_outcome_ledger_ingest": stream_outcomes.stream_outcome_ledger_ingest,
     "stream_client_outcome_ingest": stream_outcomes.stream_client_outcome_ingest,

@@ -56,3 +56,24 @@ def filing_outcome_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
 def client_upload_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted portal upload outcomes per client and report."""
     return build_client_upload_summary(Tables(spark, tables_dir).client_results)
+
+
+def build_client_upload_latest_status(results: DataFrame) -> DataFrame:
+    """Per (cliente, endpoint, id): attempts, successes, the latest reference time and
+    whether an upload at that time succeeded.  One hash aggregate with map-side
+    partial aggregation, so a document uploaded many times costs one row per task."""
+    rows = keyed_client_outcomes(results, DEFAULT_LOADED_AT)
+    ok = F.coalesce(F.lower(strip_ws(F.col("estado"))).isin(SUCCESS_STATES), F.lit(False))
+    agg = rows.groupBy("cliente", "endpoint", "id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("intentos"),
+        F.count_if(ok).cast("bigint").alias("exitos"),
+        F.max("fecha_referencia").alias("ultima_referencia"),
+        F.max(F.when(ok, F.col("fecha_referencia"))).alias("_ultima_ok"))
+    latest_ok = F.coalesce(F.col("_ultima_ok") == F.col("ultima_referencia"), F.lit(False))
+    return agg.select("cliente", "endpoint", "id", "intentos", "exitos", "ultima_referencia",
+                      latest_ok.alias("ultimo_exitoso"))
+
+
+def client_upload_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest upload state per client, report and document."""
+    return build_client_upload_latest_status(Tables(spark, tables_dir).client_results)
