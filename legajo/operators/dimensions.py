@@ -12,15 +12,18 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df``, count it, and hint a broadcast only when it holds at most ``max_rows``.
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows; otherwise checkpoint it
+    and let the join shuffle.
 
     Meant for derived tables whose size Spark cannot estimate statically, such as one
-    flag per client computed from a large report.  The table is checkpointed to the
-    shared checkpoint folder, so it is computed once, survives the loss of an
-    executor, and is never confused with a later read of the same (changed) files the
-    way a cached plan would be.  Beyond the limit the join falls back to a shuffle
-    (sort-merge, split by AQE when skewed).
+    flag per client computed from a large report.  At most ``max_rows + 1`` rows are
+    fetched: within the limit they become a local relation that is broadcast (the
+    rows live with the plan, so no executor loss can lose them, and an empty result
+    lets Catalyst drop the join altogether).  Beyond it the table is checkpointed to
+    the shared checkpoint folder and joined by shuffle (sort-merge, split by AQE when
+    skewed).
     """
-    stored = reliable_checkpoint(df)
-    n = stored.limit(max_rows + 1).count()
-    return F.broadcast(stored) if n <= max_rows else stored
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return reliable_checkpoint(df)
