@@ -115,3 +115,14 @@ def test_concat_surnames_null(spark):
 def test_header_normalisation(header, expected):
     from legajo.sources.headers import normalize_header
     assert normalize_header(header) == expected
+
+
+def test_strict_timestamp_rejects_impossible_clock_times(spark):
+    got = one_col(spark, ["2025-12-31 24:00:00", "2025-12-31 23:60:00", "2025-13-01 00:00:00",
+                          "2024-02-29 12:00:00", "2025-12-31 23:59:59 "], D.strict_timestamp_violation)
+    assert got == [True, True, True, False, True]
+
+
+def test_period_label_for_every_month():
+    labels = [D.spanish_period_label(f"2026-{m:02d}-10") for m in range(1, 13)]
+    assert labels[0] == "Diciembre 2025" and labels[1] == "Enero 2026" and labels[-1] == "Noviembre 2026"

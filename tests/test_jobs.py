@@ -410,3 +410,16 @@ def test_outcome_stream_resumes_without_repeating(spark, small_dir):
     expected = outcomes.record_filing_outcomes(spark, results, ("alta", "anexo", "baja"),
                                                os.path.join(scratch("direct"), "ledger")).appended
     assert rows_of_spark(streamed) == rows_of_spark(expected.select(*streamed.columns))
+
+
+def test_command_line_runs_a_job(small_dir):
+    import subprocess
+    import sys
+    out = os.path.join(scratch("cli"), "kits")
+    env = dict(os.environ)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env["PYTHONPATH"] = root + os.pathsep + env.get("PYTHONPATH", "")
+    done = subprocess.run([sys.executable, "-m", "legajo", "signed_risk_kits", small_dir, out,
+                           "--master", "local[2]"], env=env, capture_output=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert any(f.endswith(".parquet") for f in os.listdir(out))
