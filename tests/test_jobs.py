@@ -423,3 +423,12 @@ def test_command_line_runs_a_job(small_dir):
                            "--master", "local[2]"], env=env, capture_output=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert any(f.endswith(".parquet") for f in os.listdir(out))
+
+
+def test_exclude_filed_kept_plus_removed_is_input(spark, odd_dir):
+    keyed = contract_checks.filing_key(spark, odd_dir).collect()
+    filed = {(r.flujo, r.id) for r in contract_checks.successful_keys(spark, odd_dir).collect()}
+    removed = sum(1 for r in keyed if r.clave is not None and (r.flujo, r.clave) in filed)
+    kept = contract_checks.exclude_filed(spark, odd_dir)
+    assert kept.count() + removed == len(keyed)
+    assert kept.filter(F.col("clave").isNull()).count() == sum(1 for r in keyed if r.clave is None)
