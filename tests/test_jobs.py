@@ -432,3 +432,13 @@ def test_exclude_filed_kept_plus_removed_is_input(spark, odd_dir):
     kept = contract_checks.exclude_filed(spark, odd_dir)
     assert kept.count() + removed == len(keyed)
     assert kept.filter(F.col("clave").isNull()).count() == sum(1 for r in keyed if r.clave is None)
+
+
+def test_reading_one_kind_prunes_ledger_partitions(spark, small_dir):
+    ledger = os.path.join(scratch("pruned"), "ledger")
+    outcomes.record_filing_outcomes(spark, Tables(spark, small_dir).filing_results,
+                                    ("alta", "anexo", "baja"), ledger)
+    hires = read_filing_ledger(spark, [ledger], "alta")
+    plan = hires._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(flujo" in plan and "(flujo#" in plan
+    assert hires.filter(F.col("flujo") != "alta").count() == 0
