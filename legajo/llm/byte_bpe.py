@@ -200,9 +200,14 @@ def _map_column(df, rank_file, pattern, source, target, convert) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
-def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def default_rank_file() -> str:
+    """The 50k rank file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
     """Token count and digest of every document, and the digest of what its tokens decode to."""
-    rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    rank_file = rank_file or default_rank_file()
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     return token_digests(decode_ids(encode_texts(docs, rank_file), rank_file)).select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
