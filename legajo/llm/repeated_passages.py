@@ -4,9 +4,9 @@ Paragraphs (lines) of 50 words or more are sketched by min-hashes; bands of the
 high recall at a similarity of 0.8, bring colliding paragraphs together, and their exact Jaccard
 similarity decides.  A passage may also start and end inside paragraphs.  So windows of 25 words at
 places chosen by their content are matched first: any 51 words in a row that two documents share
-hold such a window in both.  Around matched windows every run of 51 words is then compared.
-Matches that overlap in a document form one passage; components of linked passages keep their
-first one.
+hold such a window in both.  Where matched windows in a row cover fewer than 51 words, every run of
+51 words around them is compared.  Matches that overlap in a document form one passage; components
+of linked passages keep their first one.
 """
 
 from __future__ import annotations
@@ -136,8 +136,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
     windows = stored(docs.mapInArrow(_windows, "doc long, start int, key long"), "windows")
-    hits = windows.join(_in_two_documents(windows, "key"), "key").groupBy("doc").agg(F.collect_list("start").alias("starts"))
-    hits = stored(hits, "window_hits")
+    hits = windows.join(_in_two_documents(windows, "key"), "key").withColumn("end", F.col("start") + WINDOW_WORDS)
+    size = F.max("end").over(Window.partitionBy("at")) - F.col("at.start")
+    hits = stored(_placed(hits).withColumn("long", size >= PASSAGE_WORDS), "window_hits")
+    covered = hits.filter("long").select("doc", F.col("start").cast("long"), F.col("end").cast("long"),
+                                         F.col("key").alias("key1"), F.lit(-2).cast("long").alias("key2"))
+    short = hits.filter("NOT long").groupBy("doc").agg(F.collect_list("start").alias("starts"))
 
     paragraphs = docs.mapInArrow(_paragraph_sketches, "doc long, start long, end long, sketch array<int>")
     paragraphs = stored(paragraphs.withColumn("id", F.monotonically_increasing_id()), "paragraphs")
@@ -148,17 +152,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     near = near_members(stored(nodes.join(sizes, "node"), "band_nodes"), groups)
 
-    wanted = hits.select("doc").union(near.select("id").distinct().join(paragraphs, "id").select("doc")).distinct()
+    wanted = short.select("doc").union(near.select("id").distinct().join(paragraphs, "id").select("doc")).distinct()
     texts = stored(docs.join(wanted, "doc"), "passage_texts")
-    runs = texts.join(hits, "doc").mapInArrow(_runs, "doc long, start long, end long, key1 long, key2 long")
-    found = stored(runs.unionByName(_similar_paragraphs(paragraphs, groups, near, texts)), "found_passages")
+    runs = texts.join(short, "doc").mapInArrow(_runs, "doc long, start long, end long, key1 long, key2 long")
+    found = stored(runs.unionByName(covered).unionByName(_similar_paragraphs(paragraphs, groups, near, texts)), "found_passages")
     matches = stored(found.join(_in_two_documents(found, "key1", "key2"), ["key1", "key2"]), "matches")
-    by_doc = Window.partitionBy("doc").orderBy("start", "end")
-    reached = F.max("end").over(by_doc.rowsBetween(Window.unboundedPreceding, -1))
-    opened = F.when(reached >= F.col("start"), F.lit(None)).otherwise(F.col("start"))
-    last_opened = F.last("opened", ignorenulls=True).over(by_doc.rowsBetween(Window.unboundedPreceding, 0))
-    placed = stored(matches.withColumn("opened", opened)
-                    .withColumn("at", F.struct("doc", last_opened.alias("start"))), "passages")
+    placed = stored(_placed(matches), "passages")
     firsts = placed.groupBy("key1", "key2").agg(F.min("at").alias("b"))
     classes = components(placed.select("key1", "key2", F.col("at").alias("a")).distinct().join(firsts, ["key1", "key2"]).select("a", "b"))
     spans = placed.groupBy("at").agg(F.max("end").alias("end")).join(classes.withColumnRenamed("id", "at"), "at")
@@ -168,6 +167,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.col("at") == F.col("component_id")).alias("kept"))
 
 
+def _placed(matches: DataFrame) -> DataFrame:
+    """Add ``at``: the document and first word of the run of overlapping matches that a match is in."""
+    by_doc = Window.partitionBy("doc").orderBy("start", "end")
+    reached = F.max("end").over(by_doc.rowsBetween(Window.unboundedPreceding, -1))
+    opened = matches.withColumn("opened", F.when(reached >= F.col("start"), F.lit(None)).otherwise(F.col("start")))
+    first = F.last("opened", ignorenulls=True).over(by_doc.rowsBetween(Window.unboundedPreceding, 0))
+    return opened.withColumn("at", F.struct("doc", first.alias("start"))).drop("opened")
+
+
 def _in_two_documents(rows: DataFrame, *keys: str) -> DataFrame:
     return (rows.groupBy(*keys).agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
             .filter("low < high").select(*keys))
