@@ -91,9 +91,13 @@ def _windows(batches):
         for k in range(PLACES):
             chosen[starts[rank[starts + k] == least[starts]] + k] = True
         doc, place = doc[chosen], place[chosen]
+        key = _digest(hashes, place + first[doc], WINDOW_WORDS, 0x9E3779B97F4A7C15).to_numpy()
+        # a word repeated on and on gives one window after another: the first stands for them
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc").take(pa.array(doc)), pa.array(place.astype(np.int32)),
-             _digest(hashes, place + first[doc], WINDOW_WORDS, 0x9E3779B97F4A7C15)], names=["doc", "start", "key"])
+            [part.column("doc").take(pa.array(doc[new])), pa.array(place[new].astype(np.int32)), pa.array(key[new])],
+            names=["doc", "start", "key"])
 
 
 def _runs(batches):
