@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from legajo.functions.text import strip_ws
 
 STRICT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_STRICT_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_MDY = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
+_STRICT_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+_MDY = r"^(\d{1,2})-(\d{1,2})-(\d{4})\z"
 _ISO_8601 = (r"^(\d{4})-(\d{2})-(\d{2})"
-             r"(?:T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6})\d*)?(?:Z|[+-]\d{2}:\d{2})?)?$")
+             r"(?:T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6})\d*)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z")
 
 # Spanish month names, January to December, as the portal labels payslip periods.
 SPANISH_MONTHS = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio",

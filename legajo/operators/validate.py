@@ -37,3 +37,12 @@ def accepted_rows(batch: DataFrame, violation_rows: DataFrame) -> DataFrame:
     """Rows of batches without any violation.  Batches hold a few hundred rows, so the
     anti join on the batch id has no hot key."""
     return batch.join(rejected_batches(violation_rows), "batch_id", "left_anti")
+
+
+def rejected_rows(batch: DataFrame, violation_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Every row of each rejected batch, with all violations of its batch in ``violaciones``.
+
+    Batches hold a few hundred rows, so the list of one batch's violations stays small.
+    """
+    found = violation_rows.groupBy(*keys).agg(F.collect_list(F.struct("campo", "valor")).alias("violaciones"))
+    return batch.join(found, keys)

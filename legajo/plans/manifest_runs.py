@@ -11,6 +11,7 @@ the (small) report rows before each write keeps the file count per partition low
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,14 +66,30 @@ def folder_reports(folder: DataFrame, requirements: DataFrame, as_of,
     return rows.withColumn("report", report_of_type(F.col("tipo_documento"), FOLDER_REPORTS))
 
 
-def _write_partitioned(rows: DataFrame, output_path: str, partition_cols: list[str]) -> None:
-    """Overwrite the partitions present in ``rows``.  The rebalance hint clusters rows by
-    partition value so each (client, report) gets a few large files rather than one
-    file per scan task; AQE splits the partition of a client holding a third of the
-    rows across several writers instead of sending it to one task."""
+def _write_partitioned(rows: DataFrame, output_path: str, partition_cols: list[str],
+                       replaced: Column) -> DataFrame:
+    """Write ``rows`` by partition and return how many rows each partition got.
+
+    Partitions of an earlier run that match ``replaced`` and get no rows now are overwritten
+    with an empty file, so a rerun leaves nothing stale.  The rebalance hint clusters rows by
+    partition value so each gets a few large files rather than one file per scan task; AQE
+    splits the partition of a client holding a third of the rows across several writers.
+    """
+    spark = rows.sparkSession
+    rows = reliable_checkpoint(rows)
+    counts = rows.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("n"))
+    if path_exists(spark, output_path):
+        schema = ", ".join(f"{c} {'date' if c == 'mes' else 'string'}" for c in partition_cols)
+        folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]+$", 1)
+        stale = (spark.read.schema(schema).parquet(output_path).filter(replaced)
+                 .select(*partition_cols, folder.alias("_folder")).distinct()
+                 .join(counts, partition_cols, "left_anti").select("_folder").distinct().collect())
+        for r in stale:
+            rows.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(r["_folder"])
     (rows.hint("rebalance", *partition_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(output_path))
+    return counts
 
 
 def _counts(spark: SparkSession, output_path: str, keys: list[str], schema: str) -> DataFrame:
@@ -115,9 +132,11 @@ def write_multi_client_manifest(spark: SparkSession, signatures: DataFrame, fold
         build_bank_transfer_manifest(transfers, requirements, code_lists)
         .withColumn("report", F.lit("transferencias")),
     ]
-    for rows in families:
-        _write_partitioned(rows, output_path, ["report", "client"])
-    counts = _counts(spark, output_path, ["client", "report"], "report string, client string")
+    names = [[r.name for r in SIGNED_REPORTS], [r.name for r in FOLDER_REPORTS],
+             ["asistencia"], ["liquidaciones"], ["transferencias"]]
+    counts = reduce(DataFrame.unionByName, [
+        _write_partitioned(rows, output_path, ["report", "client"], F.col("report").isin(reports))
+        for rows, reports in zip(families, names)])
 
     start, end = previous_month(as_of)
     grid = _with_reports(all_clients(signatures, folder, attendance, transfers), ALL_REPORTS)
@@ -127,7 +146,7 @@ def write_multi_client_manifest(spark: SparkSession, signatures: DataFrame, fold
     source = F.when(F.col("report").isin([r.name for r in SIGNED_REPORTS]), F.lit("signatures")) \
         .when(F.col("report").isin([r.name for r in FOLDER_REPORTS]), F.lit("folder"))
     out = (grid.withColumn("_src", source)
-           .join(F.broadcast(failed), ["client", "_src"], "left")
+           .join(failed, ["client", "_src"], "left")
            .join(counts, ["client", "report"], "left"))
     is_failed = F.coalesce(F.col("_failed"), F.lit(False))
     return out.select(
@@ -221,8 +240,11 @@ def run_monthly_backfill(spark: SparkSession, signatures: DataFrame, folder: Dat
     step = months_per_pass or max(len(todo), 1)
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
-        for rows in backfill_rows(signatures, folder, requirements, chunk, sig_failed, fold_failed):
-            _write_partitioned(rows, output_path, ["client", "report", "mes"])
+        in_pass = F.col("mes").isin([date_literal(m) for m in chunk])
+        families = backfill_rows(signatures, folder, requirements, chunk, sig_failed, fold_failed)
+        for rows, reports in zip(families, (SIGNED_REPORTS, FOLDER_REPORTS)):
+            _write_partitioned(rows, output_path, ["client", "report", "mes"],
+                               in_pass & F.col("report").isin([r.name for r in reports]))
         (spark.createDataFrame([(m,) for m in chunk], "mes date")
          .write.mode("append").parquet(f"{output_path}/{DONE_FOLDER}"))
 
@@ -237,7 +259,7 @@ def run_monthly_backfill(spark: SparkSession, signatures: DataFrame, folder: Dat
     source = F.when(F.col("report").isin([r.name for r in SIGNED_REPORTS]),
                     F.lit("signatures")).otherwise(F.lit("folder"))
     out = (grid.withColumn("_src", source)
-           .join(F.broadcast(failed), ["client", "_src"], "left")
+           .join(failed, ["client", "_src"], "left")
            .join(counts, ["client", "report", "mes"], "left"))
     is_failed = F.coalesce(F.col("_failed"), F.lit(False))
     return out.select(

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from legajo.functions.text import strip_ws
+
 
 def all_text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -20,7 +22,7 @@ def all_text_schema(columns: list[str]) -> T.StructType:
 def scan_payloads(payloads: DataFrame, columns: list[str], payload_col: str = "payload") -> DataFrame:
     """One row per array element (or per lone object) of each payload, fields as text."""
     struct = all_text_schema(columns)
-    text = F.trim(F.col(payload_col))
+    text = strip_ws(F.col(payload_col))
     is_array = text.startswith("[")
     is_object = text.startswith("{")
     as_array = F.from_json(F.col(payload_col), T.ArrayType(struct), {"mode": "FAILFAST"})

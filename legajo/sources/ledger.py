@@ -5,10 +5,17 @@ and ``fecha_contrato``; the client ledger is plain Parquet.  Readers always use
 fixed schema, so extra bookkeeping columns stored in the files (the posting batch)
 stay invisible.  A ledger that does not exist yet reads as empty; any other failure
 propagates.
+
+Appends are all or nothing.  Each load stores its rows under a load id and then, as one
+small file under ``_loads``, the list of its batches; only then do readers see its rows.
+What a stopped load left behind stays invisible, and its batches are stored anew.  Rows
+without a load id count as committed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +33,8 @@ CLIENT_LEDGER_SCHEMA = ("id string, cliente string, dominio string, endpoint str
                         "nombre_archivo string, estado string, detalle string, "
                         "fecha_carga timestamp_ntz")
 BATCH_COLUMN = "batch_id"
+LOAD_COLUMN = "load_id"
+LOADS_FOLDER = "_loads"
 
 
 def read_filing_ledger(spark: SparkSession, paths: list[str] | str,
@@ -36,7 +45,7 @@ def read_filing_ledger(spark: SparkSession, paths: list[str] | str,
     for p in paths:
         if not path_exists(spark, p):
             continue
-        part = spark.read.schema(FILING_LEDGER_SCHEMA).parquet(p)
+        part = _committed_rows(spark, p, FILING_LEDGER_SCHEMA)
         out = part if out is None else out.unionByName(part)
     if out is None:
         out = spark.createDataFrame([], FILING_LEDGER_SCHEMA)
@@ -49,35 +58,78 @@ def read_filing_ledger(spark: SparkSession, paths: list[str] | str,
 def read_client_ledger(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], CLIENT_LEDGER_SCHEMA)
-    return spark.read.schema(CLIENT_LEDGER_SCHEMA).parquet(path).select(*CLIENT_LEDGER_COLUMNS)
+    return _committed_rows(spark, path, CLIENT_LEDGER_SCHEMA).select(*CLIENT_LEDGER_COLUMNS)
+
+
+def _batch_lists(spark: SparkSession, path: str) -> DataFrame | None:
+    """Stored batch lists of committed loads, or None for a ledger that has none yet."""
+    lists = f"{path.rstrip('/')}/{LOADS_FOLDER}"
+    if not path_exists(spark, lists):
+        return None
+    return (spark.read.schema(f"{LOAD_COLUMN} string, flujo string, {BATCH_COLUMN} bigint")
+            .option("recursiveFileLookup", "true").parquet(lists))
+
+
+def _committed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    rows = spark.read.schema(f"{schema}, {LOAD_COLUMN} string").parquet(path)
+    lists = _batch_lists(spark, path)
+    unnamed = rows.filter(F.col(LOAD_COLUMN).isNull())
+    if lists is None:
+        return unnamed.drop(LOAD_COLUMN)
+    loads = lists.select(LOAD_COLUMN).distinct()
+    return unnamed.unionByName(rows.join(loads, LOAD_COLUMN, "left_semi")).drop(LOAD_COLUMN)
 
 
 def committed_batches(spark: SparkSession, path: str, by_kind: bool = False) -> DataFrame:
     """Posting batches already stored in a ledger folder, one row per batch (per kind and
-    batch for a filing ledger when ``by_kind``)."""
+    batch for a filing ledger when ``by_kind``), from the batch lists of its loads.
+
+    Only a ledger without such lists is searched for the batch ids of its rows.
+    """
     cols = ["flujo", BATCH_COLUMN] if by_kind else [BATCH_COLUMN]
     schema = ", ".join(f"{c} {'string' if c == 'flujo' else 'bigint'}" for c in cols)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).parquet(path)
-            .filter(F.col(BATCH_COLUMN).isNotNull()).select(*cols).distinct())
+    stored = _batch_lists(spark, path)
+    if stored is None:
+        stored = _unlisted_batches(spark, path, schema)
+    return stored.filter(F.col(BATCH_COLUMN).isNotNull()).select(*cols).distinct()
+
+
+def _unlisted_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return (spark.read.schema(f"{schema}, {LOAD_COLUMN} string").parquet(path)
+            .filter(F.col(LOAD_COLUMN).isNull() & F.col(BATCH_COLUMN).isNotNull()).drop(LOAD_COLUMN).distinct())
 
 
 def append_filing_rows(rows: DataFrame, path: str) -> None:
     """Append ledger rows (with ``flujo`` and ``batch_id``) partitioned by kind and date.
 
-    The rows and their batch ids land in the same files of one write job, so a batch
-    is either wholly stored or absent; restarts skip the batches already present.
-    An append holds one posting run, not the whole ledger, so rows are hashed on the
-    partition columns across the session's shuffle width: each date is written by one
-    task as one file, and the dates are written in parallel.
+    ``rows`` is read twice, so callers pass a stored or checkpointed table.  The rebalance
+    hint gathers each date into few files and splits a date that holds much of the load.
     """
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.select(*FILING_LEDGER_COLUMNS, BATCH_COLUMN)
-     .repartition(width, "flujo", "fecha_contrato")
-     .write.mode("append").partitionBy("flujo", "fecha_contrato").parquet(path))
+    _append(rows.select(*FILING_LEDGER_COLUMNS, BATCH_COLUMN), path, ["flujo", "fecha_contrato"])
 
 
 def append_client_rows(rows: DataFrame, path: str) -> None:
-    (rows.select(*CLIENT_LEDGER_COLUMNS, BATCH_COLUMN).hint("rebalance")
-     .write.mode("append").parquet(path))
+    """Append client ledger rows (with ``batch_id``), all or nothing; see ``append_filing_rows``."""
+    _append(rows.select(*CLIENT_LEDGER_COLUMNS, BATCH_COLUMN), path, [])
+
+
+def _append(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
+    spark, path = rows.sparkSession, path.rstrip("/")
+    kinds = "flujo" in rows.columns
+    if path_exists(spark, path) and _batch_lists(spark, path) is None:
+        # The first listed load takes over the batches that the ledger holds without a list.
+        older = _unlisted_batches(spark, path, ("flujo string, " if kinds else "") + f"{BATCH_COLUMN} bigint")
+        _commit(older, path, "unlisted")
+    load = uuid.uuid4().hex
+    (rows.withColumn(LOAD_COLUMN, F.lit(load)).hint("rebalance", *partition_cols)
+     .write.mode("append").partitionBy(*partition_cols).parquet(path))
+    _commit(rows.select(*(["flujo"] if kinds else []), BATCH_COLUMN).distinct(), path, load)
+
+
+def _commit(batches: DataFrame, path: str, load: str) -> None:
+    """Store a load's batch list as one file, which appears whole or not at all."""
+    flujo = F.col("flujo") if "flujo" in batches.columns else F.lit(None).cast("string")
+    (batches.select(F.lit(load).alias(LOAD_COLUMN), flujo.alias("flujo"), BATCH_COLUMN)
+     .coalesce(1).write.mode("overwrite").parquet(f"{path}/{LOADS_FOLDER}/{load}"))
