@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legajo.llm import byte_bpe, exact_duplicates, quality_classifier, shingle_join, source_mixing
-from legajo.llm.tables import read_corpus_table, stored
+from legajo.llm.tables import free_name, read_corpus_table, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -17,8 +17,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """
     labels = read_corpus_table(spark, tables_dir, "labels")
     model = quality_classifier.train_quality_model(docs, labels)
-    scored = quality_classifier.score_quality(docs.withColumn("_text", F.col("text")), model, "_text", "_score")
-    return scored.filter(F.col("_score") >= quality_classifier.THRESHOLD).select(docs.columns)
+    text, score = free_name(docs, "scored_text"), free_name(docs, "score")
+    scored = quality_classifier.score_quality(docs.withColumn(text, F.col("text")), model, text, score)
+    return scored.filter(F.col(score) >= quality_classifier.THRESHOLD).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
     sizes = stored(docs.select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size")), "document_sizes")
-    copies = source_mixing.mix_sources(sizes).filter("copies > 0").select("doc_id", "copies").distinct()
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    copies = source_mixing.mix_sources(sizes).filter("copies > 0")
+    times = free_name(docs, "copies")
+    copies = copies.select("doc_id", F.sequence(F.lit(1), F.col("copies")).alias(times)).distinct()
+    repeated = docs.join(copies, "doc_id").withColumn(times, F.explode(times))
     return repeated.select(docs.columns)
 
 

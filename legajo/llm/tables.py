@@ -17,6 +17,14 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to a fresh shared folder and read back, which cuts its lineage."""
     path = work_path(df.sparkSession, job)
