@@ -6,8 +6,9 @@ returns a DataFrame.
 
 from __future__ import annotations
 
-from legajo.plans import (contract_checks, document_checks, filings, manifest_runs, manifests,
-                          outcomes, reconciliation, rejection_model, round_trip)
+from legajo.plans import (contract_checks, document_checks, filing_cycle, filings, landed_manifests,
+                          manifest_runs, manifests, outcomes, reconciliation, rejection_model,
+                          round_trip, worker_records)
 from legajo.streaming import hires as stream_hires
 from legajo.streaming import outcomes as stream_outcomes
 from legajo.streaming import signatures as stream_signatures
@@ -72,6 +73,13 @@ JOBS = {
     "filing_outcome_reconciliation": reconciliation.filing_outcome_reconciliation,
     "client_upload_summary": reconciliation.client_upload_summary,
     "client_upload_latest_status": reconciliation.client_upload_latest_status,
+    "daily_filing_cycle": filing_cycle.daily_filing_cycle,
+    "filing_retry_candidates": outcomes.filing_retry_candidates,
+    "landed_json_manifests": landed_manifests.landed_json_manifests,
+    "late_document_manifest": landed_manifests.late_document_manifest,
+    "manifest_upload_status": worker_records.manifest_upload_status,
+    "worker_compliance_dossier": worker_records.worker_compliance_dossier,
+    "worker_document_history": worker_records.worker_document_history,
     "stream_signature_manifest": stream_signatures.stream_signature_manifest,
     "stream_outcome_ledger_ingest": stream_outcomes.stream_outcome_ledger_ingest,
     "stream_client_outcome_ingest": stream_outcomes.stream_client_outcome_ingest,

@@ -23,6 +23,12 @@ def successful_keys(ledger: DataFrame) -> DataFrame:
             .distinct())
 
 
+def successful_ids(ledger: DataFrame, flujo: str) -> DataFrame:
+    """The keys of one filing kind that count as filed, distributed by ``id`` alone, so that the
+    exclusion join uses them where they lie."""
+    return successful_keys(ledger.filter(F.col("flujo") == F.lit(flujo)).withColumn("flujo", F.lit(flujo))).select("id")
+
+
 def exclude_filed(rows: DataFrame, key: Column, keys: DataFrame, flujo: str | None = None) -> DataFrame:
     """Rows whose ``key`` is not among ``keys`` (of ``flujo`` when given); null keys stay.
 

@@ -1,12 +1,12 @@
 """Labour-authority filings: hires, contract amendments and terminations laid out in
 the authority's columns, minus what the outcome ledger says is already filed.
 
-Each kind is prepared in one lazy plan: decode the coded columns against broadcast
-dictionaries, enrich from the employee master (a shuffle join on the worker RUT),
-stamp employer constants and policy columns, compute the filing key, and drop keys
-already filed with a left anti join against the ledger's successful keys.  The
-prepared frame keeps the key and dates in hidden columns so the audit and the
-preview are computed from the same plan.
+Each kind is prepared in one lazy plan: compute the filing key, drop rows already filed
+with a left anti join against the ledger's successful keys, decode the coded columns of the
+rest against broadcast dictionaries, enrich it from the employee master (a shuffle join on
+the worker RUT) and stamp employer constants and policy columns.  The prepared frame keeps
+the key and dates in hidden columns so the audit and the preview are computed from the same
+plan.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from legajo.functions import policy as P
 from legajo.functions.dates import parse_date_lenient
 from legajo.operators.decode import Lookups, apply_mapping_rules
 from legajo.operators.enrich import enrich_with_master
-from legajo.operators.filed import exclude_filed, mark_filed, successful_keys
+from legajo.operators.filed import exclude_filed, mark_filed, successful_ids, successful_keys
 from legajo.operators.layout import project_present, project_strict, rename_columns, stamp_constants
 from legajo.session import work_path
 from legajo.sources.ledger import read_filing_ledger
@@ -79,8 +79,24 @@ RENAMES = {"EMAIL": "EMAIL_TRABAJADOR", "CARGO": "CARGO_TRABAJADORES",
 KEY, KEY_DATE, PRIMARY_TEXT, PRIMARY_DATE = "_clave", "_fecha", "_fecha_texto", "_fecha_principal"
 
 
+def _has(df: DataFrame, name: str) -> bool:
+    return name.lower() in {c.lower() for c in df.columns}
+
+
 def _col_or_null(df: DataFrame, name: str) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
+    return F.col(name) if _has(df, name) else F.lit(None).cast("string")
+
+
+def with_contract_key(contracts: DataFrame, hire: bool, day_first: bool = False) -> DataFrame:
+    """Contract rows with their filing key, key date and signing date in hidden columns."""
+    signing, start = (_col_or_null(contracts, c) for c in ("fecha_suscrpcion", "fecha_ini_relaboral"))
+    primary, fallback = parse_date_lenient(signing, day_first), parse_date_lenient(start, day_first)
+    if hire:
+        key_date = F.coalesce(primary, fallback)
+    else:
+        key_date = primary if _has(contracts, "fecha_suscrpcion") else fallback
+    rows = contracts.withColumns({PRIMARY_TEXT: signing, PRIMARY_DATE: primary, KEY_DATE: key_date})
+    return rows.withColumn(KEY, K.filing_key(_col_or_null(rows, "rut_trabajador"), F.col(KEY_DATE)))
 
 
 def policy_columns(df: DataFrame, hire: bool) -> DataFrame:
@@ -102,33 +118,25 @@ def policy_columns(df: DataFrame, hire: bool) -> DataFrame:
 def prepare_contract_filing(contracts: DataFrame, employees: DataFrame, code_lists: DataFrame,
                             kind: str, employer: Employer = DEFAULT_EMPLOYER,
                             pay_text: str = DEFAULT_PAY_TEXT, day_first: bool = False,
-                            lookups: Lookups | None = None) -> DataFrame:
-    """Hire or amendment rows in the authority's layout, before the ledger exclusion,
-    with hidden key, key date and primary date columns.  ``day_first`` reads ambiguous
-    dates such as 02/03/2025 as 2 March instead of February 3."""
+                            lookups: Lookups | None = None,
+                            filed: DataFrame | None = None) -> DataFrame:
+    """Hire or amendment rows in the authority's layout, with hidden key, key date and primary
+    date columns.  Rows whose key is among the ids of ``filed`` are dropped first, so that only
+    the rest is decoded and enriched.  ``day_first`` reads ambiguous dates such as 02/03/2025 as
+    2 March instead of February 3."""
     hire = kind == HIRE
-    rows = contracts.filter(F.col("flujo") == F.lit(kind))
+    rows = with_contract_key(contracts.filter(F.col("flujo") == F.lit(kind)), hire, day_first)
+    if filed is not None:
+        rows = exclude_filed(rows, F.col(KEY), filed)
     rows = apply_mapping_rules(rows, code_lists, lookups=lookups)
     rows = enrich_with_master(rows, employees)
-    rows = rename_columns(rows, RENAMES, upper=True)
+    rows = rename_columns(rows, {**RENAMES, **{c.upper(): c for c in hidden_columns()}}, upper=True)
     constants = {**employer.columns(), "CAMBIO_DOMICILIO": "No"}
     if hire:
         constants.update({"REM_Y_ASIGNACIONES": pay_text,
                           "DURACION_JORNADA": F.lit(WEEKLY_HOURS).cast("int"),
                           "OTRAS_ESTIPULACIONES": ""})
     rows = policy_columns(stamp_constants(rows, constants), hire)
-
-    primary = parse_date_lenient(_col_or_null(rows, "FECHA_SUSCRPCION"), day_first)
-    start = parse_date_lenient(_col_or_null(rows, "FECHA_INI_RELABORAL"), day_first)
-    if hire:
-        key_date = F.coalesce(primary, start)
-    elif "FECHA_SUSCRPCION" in rows.columns:
-        key_date = primary
-    else:
-        key_date = start
-    rows = rows.withColumns({PRIMARY_TEXT: _col_or_null(rows, "FECHA_SUSCRPCION"),
-                             PRIMARY_DATE: primary, KEY_DATE: key_date})
-    rows = rows.withColumn(KEY, K.filing_key(_col_or_null(rows, "RUT_TRABAJADOR"), F.col(KEY_DATE)))
     layout = HIRE_LAYOUT if hire else AMENDMENT_LAYOUT
     return project_present(rows, layout, [KEY, KEY_DATE, PRIMARY_TEXT, PRIMARY_DATE])
 
@@ -184,15 +192,16 @@ class FilingInputs:
         return self._lookups
 
     def prepared(self, kind: str, employer: Employer = DEFAULT_EMPLOYER,
-                 pay_text: str = DEFAULT_PAY_TEXT) -> DataFrame:
+                 pay_text: str = DEFAULT_PAY_TEXT, filed: DataFrame | None = None) -> DataFrame:
         if kind == TERMINATION:
-            return prepare_termination_filing(self.terminations, employer.rut)
+            rows = prepare_termination_filing(self.terminations, employer.rut)
+            return rows if filed is None else exclude_filed(rows, F.col(KEY), filed)
         return prepare_contract_filing(self.contracts, self.employees, self.code_lists, kind,
-                                       employer, pay_text, lookups=self.lookups())
+                                       employer, pay_text, lookups=self.lookups(), filed=filed)
 
     def pending(self, kind: str, employer: Employer = DEFAULT_EMPLOYER,
                 pay_text: str = DEFAULT_PAY_TEXT) -> DataFrame:
-        return pending(self.prepared(kind, employer, pay_text), self.keys(), kind)
+        return self.prepared(kind, employer, pay_text, successful_ids(self.ledger, kind))
 
 
 def build_filing_audit(inputs: FilingInputs) -> DataFrame:

@@ -44,16 +44,18 @@ def all_types(reports) -> tuple[str, ...]:
 
 
 def signed_reports(signatures: DataFrame, requirements: DataFrame, as_of,
-                   failed: DataFrame) -> DataFrame:
-    """Rows of the kit and contract reports from one scan, with a ``report`` column."""
+                   failed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of the kit and contract reports from one scan, with a ``report`` column and the
+    source columns named in ``keep``."""
     rows = drop_failed_clients(signed_candidates(signatures, as_of, all_types(SIGNED_REPORTS)), failed)
-    rows = fan_out(rows, requirements, F.col("tipo_del_documento")).select(*SIGNED_COLUMNS)
+    rows = fan_out(rows, requirements, F.col("tipo_del_documento")).select(*SIGNED_COLUMNS, *keep)
     return rows.withColumn("report", report_of_type(F.col("tipo_del_documento"), SIGNED_REPORTS))
 
 
 def folder_reports(folder: DataFrame, requirements: DataFrame, as_of,
-                   failed: DataFrame) -> DataFrame:
-    """Rows of the eight folder reports from one scan, with a ``report`` column."""
+                   failed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of the eight folder reports from one scan, with a ``report`` column and the
+    source columns named in ``keep``."""
     start, end = previous_month(as_of)
     ts = parse_strict_timestamp(F.col("flog"))
     rows = (folder.filter(F.col("tipo_documento").isin(list(all_types(FOLDER_REPORTS))))
@@ -62,7 +64,7 @@ def folder_reports(folder: DataFrame, requirements: DataFrame, as_of,
             .withColumn("flog", ts)
             .filter(F.col("flog").between(ts_literal(start), ts_literal(end))))
     rows = drop_failed_clients(rows, failed)
-    rows = fan_out(rows, requirements, F.col("tipo_documento")).select(*FOLDER_COLUMNS)
+    rows = fan_out(rows, requirements, F.col("tipo_documento")).select(*FOLDER_COLUMNS, *keep)
     return rows.withColumn("report", report_of_type(F.col("tipo_documento"), FOLDER_REPORTS))
 
 

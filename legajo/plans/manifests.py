@@ -83,19 +83,22 @@ def reclassified_type(tipo: Column, nombre: Column) -> Column:
     return F.when((tipo == F.lit(CUSTOM_ANNEX)) & (nombre == F.lit(RISK_KIT)), nombre).otherwise(tipo)
 
 
-def signed_candidates(signatures: DataFrame, as_of, doc_types: tuple[str, ...]) -> DataFrame:
-    """Last month's worker-signed rows whose reclassified type is one of ``doc_types``,
-    before the failed-client test and the fan-out; ``flog`` is parsed."""
-    ts, in_period = period_filter(F.col("flog"), as_of)
+def signed_by_worker(signatures: DataFrame, doc_types: tuple[str, ...]) -> DataFrame:
+    """Worker-signed rows whose reclassified type is one of ``doc_types``, of any date."""
     raw_types = list(doc_types) + ([CUSTOM_ANNEX] if RISK_KIT in doc_types else [])
     return (signatures
             .filter(F.col("firma_del_colaborador") == F.lit(SIGNED_BY_WORKER))
             .filter(F.col("tipo_del_documento").isin(raw_types))
-            .filter(in_period)
             .withColumn("tipo_del_documento",
                         reclassified_type(F.col("tipo_del_documento"), F.col("nombre_del_documento")))
-            .filter(F.col("tipo_del_documento").isin(list(doc_types)))
-            .withColumn("flog", ts))
+            .filter(F.col("tipo_del_documento").isin(list(doc_types))))
+
+
+def signed_candidates(signatures: DataFrame, as_of, doc_types: tuple[str, ...]) -> DataFrame:
+    """Last month's rows of ``signed_by_worker``, before the failed-client test and the
+    fan-out; ``flog`` is parsed."""
+    ts, in_period = period_filter(F.col("flog"), as_of)
+    return signed_by_worker(signatures.filter(in_period), doc_types).withColumn("flog", ts)
 
 
 def _failed_or_none(report: DataFrame, strict: bool) -> DataFrame:

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legajo.functions import keys as K
 from legajo.functions.dates import parse_iso8601, parse_posted_date, ts_literal
-from legajo.functions.text import strip_ws
+from legajo.functions.text import fold_accents, strip_ws
 from legajo.operators import validate as V
 from legajo.operators.filed import with_ledger_key
 from legajo.operators.layout import project_padded, project_strict
@@ -27,6 +28,7 @@ from legajo.sources.files import path_exists
 from legajo.sources import ledger as L
 from legajo.sources.tables import Tables, table_path
 
+FILING_KINDS = ("alta", "anexo", "baja")
 OUTCOME_COLUMNS = ["id", "rut", "fecha_contrato", "estado", "detalle", "fecha_carga"]
 
 
@@ -106,6 +108,18 @@ def record_filing_outcomes(spark: SparkSession, results: DataFrame, flujo: str |
     return RecordResult(new.select(*cols), per_batch, bad)
 
 
+class EmptyPosting(ValueError):
+    """A posting without rows, which is refused instead of being recorded as nothing."""
+
+
+def post_filing_outcomes(spark: SparkSession, posted: DataFrame, ledger_path: str,
+                         loaded_at=DEFAULT_LOADED_AT) -> RecordResult:
+    """Record a posting of outcomes of any filing kinds; see ``record_filing_outcomes``."""
+    if posted.isEmpty():
+        raise EmptyPosting("the posting holds no outcomes")
+    return record_filing_outcomes(spark, posted, FILING_KINDS, ledger_path, loaded_at)
+
+
 def record_client_outcomes_to(spark: SparkSession, results: DataFrame, ledger_path: str,
                               loaded_at=DEFAULT_LOADED_AT) -> RecordResult:
     bad = client_violations(results)
@@ -195,6 +209,26 @@ def build_repeated_successes(ledger: DataFrame) -> DataFrame:
                                                    "primera", "ultima")
 
 
+# Parts of failure messages that name a passing fault, without accents and in lower case.
+PASSING_FAULTS = ["sesion expirada", "tiempo de espera agotado"]
+
+
+def build_retry_candidates(ledger: DataFrame) -> DataFrame:
+    """Keys that never succeeded and whose latest load failed with passing faults only.
+
+    One aggregate without a window: the latest load is clean of lasting faults when none of
+    them is as late as the latest row.
+    """
+    message = F.lower(fold_accents(F.col("detalle")))
+    passing = F.coalesce(reduce(lambda a, b: a | b, [message.contains(m) for m in PASSING_FAULTS]), F.lit(False))
+    per = marked_outcomes(ledger).groupBy("flujo", "clave").agg(
+        F.count(F.lit(1)).cast("bigint").alias("intentos"), F.max("fecha_carga").alias("ultima_carga"),
+        F.max(F.struct("fecha_carga", "detalle"))["detalle"].alias("detalle"),
+        F.bool_or("_ok").alias("_filed"), F.max(F.when(~passing, F.col("fecha_carga"))).alias("_lasting"))
+    latest_passes = F.col("_lasting").isNull() | (F.col("_lasting") < F.col("ultima_carga"))
+    return per.filter(~F.col("_filed") & latest_passes).select("flujo", "clave", "intentos", "ultima_carga", "detalle")
+
+
 def build_error_detail_counts(ledger: DataFrame) -> DataFrame:
     bad = marked_outcomes(ledger).filter(~F.col("_ok"))
     return (bad.groupBy("flujo", F.lower(strip_ws(F.col("estado"))).alias("estado"),
@@ -251,6 +285,11 @@ def repeated_successful_filings(spark: SparkSession, tables_dir: str) -> DataFra
     return build_repeated_successes(_ledger(spark, tables_dir))
 
 
+def filing_retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unfiled keys whose latest attempt failed for a passing reason, to file them again."""
+    return build_retry_candidates(_ledger(spark, tables_dir))
+
+
 def error_detail_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed filing outcomes per kind, normalized status and message."""
     return build_error_detail_counts(_ledger(spark, tables_dir))

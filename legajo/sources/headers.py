@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Characters deleted from headers, and the accented letters replaced by plain ones.
 DELETED = ".%()°"
@@ -20,6 +21,12 @@ def normalize_header(name: str) -> str:
     return out
 
 
+def normalized_header(name: Column) -> Column:
+    """``normalize_header`` for names held in a column."""
+    plain = " -" + "".join(ACCENTS)
+    return F.translate(F.lower(name), plain + DELETED, "__" + "".join(ACCENTS.values()))
+
+
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename every column; ``toDF`` avoids quoting names that hold dots."""
     return df.toDF(*[normalize_header(c) for c in df.columns])

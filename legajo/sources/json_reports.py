@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legajo.functions.text import strip_ws
+from legajo.sources.headers import normalized_header
 
 
 def all_text_schema(columns: list[str]) -> T.StructType:
@@ -45,3 +46,41 @@ def read_json_reports(spark: SparkSession, path: str, columns: list[str]) -> Dat
     return (spark.read.schema(all_text_schema(columns))
             .option("multiLine", "true").option("mode", "FAILFAST")
             .json(path).select(*columns))
+
+
+def payload_objects(payload: Column) -> Column:
+    """The JSON objects of a payload, each as a map from raw field name to text.
+
+    An array of objects yields its elements, a lone object one, ``[]`` none.  Anything else is
+    null: a scalar, other text, a payload cut short or one with text after its end.  The payload
+    is parsed as a field of a larger object, since the parser stops at the end of a whole value.
+    """
+    text = strip_ws(payload)
+    listed = F.when(text.startswith("["), text).when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.from_json(F.concat(F.lit('{"items":'), listed, F.lit("}")),
+                         "items array<map<string,string>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["items"]
+    one_value = text.startswith("[") | (F.size(parsed) == 1)
+    return F.when(one_value & ~F.exists(parsed, lambda o: o.isNull()), parsed)
+
+
+def unreadable_payloads(landed: DataFrame) -> DataFrame:
+    """Landed payloads that give no documents because they are not JSON objects."""
+    return landed.filter(payload_objects(F.col("payload")).isNull())
+
+
+def landed_documents(landed: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per document of each readable payload: the payload's other columns, ``orden`` (the
+    document's place in it) and the ``fields`` by their normalised names, as text.
+
+    An absent field is null.  Of fields whose names normalise alike the first one counts.
+    """
+    carried = [c for c in landed.columns if c != "payload"]
+    rows = landed.select(*carried, F.posexplode(payload_objects(F.col("payload"))).alias("orden", "_object"))
+    named = rows.withColumn("_fields", F.transform(
+        F.map_entries("_object"),
+        lambda e: F.struct(normalized_header(e["key"]).alias("name"), e["value"].alias("value"))))
+
+    def field(name: str) -> Column:
+        return F.get(F.filter("_fields", lambda e: e["name"] == F.lit(name)), F.lit(0))["value"]
+    return named.select(*carried, "orden", *[field(name).alias(name) for name in fields])

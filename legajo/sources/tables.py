@@ -41,6 +41,11 @@ SCHEMAS: dict[str, str] = {
                       "rut string, instalacion string, cecos string, tipo_documento string, "
                       "nombre_documento string, fecha_referencia string, nombre_archivo string, "
                       "estado string, detalle string, id string",
+    "landed_reports": "payload_id bigint, client string, report string, landed_at timestamp_ntz, "
+                      "payload string",
+    "portal_uploads": "upload_id bigint, cliente string, endpoint string, id_firma bigint, "
+                      "id_carpeta bigint, requisito string, fecha_subida timestamp_ntz, "
+                      "estado string, detalle string",
     "requirements": "Documentos_subcontrataley string, Tipo_Flujo string, modulo string, "
                     "tablero string, tablero2 string, tablero3 string, "
                     "documento_cr_carpeta string, documento_cr_carpeta2 string",

@@ -1,7 +1,7 @@
 """Hire filings emitted as contract records arrive.
 
-The contract stream is decoded, joined to the employee master and anti-joined to
-the successful hire keys, all static for the run (stream-static joins, so no state
+The contract stream is anti-joined to the successful hire keys, decoded and joined to the
+employee master, all static for the run (stream-static joins, so no state
 is kept), and written with Spark's exactly-once file sink: a restarted run resumes
 after the last committed micro-batch and never emits a row twice.
 """
@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legajo.plans.filings import HIRE, FilingInputs, pending, prepare_contract_filing, visible
+from legajo.operators.filed import successful_ids
+from legajo.plans.filings import HIRE, FilingInputs, prepare_contract_filing, visible
 from legajo.session import work_path
 from legajo.sources.streams import stream_table, trigger_options
 
@@ -23,8 +24,8 @@ def run_pending_hires_stream(spark: SparkSession, tables_dir: str, output_path:
     returned."""
     static = FilingInputs.from_tables(spark, tables_dir)
     contracts = stream_table(spark, tables_dir, "contracts", max_files_per_trigger)
-    prepared = prepare_contract_filing(contracts, static.employees, static.code_lists, HIRE)
-    rows = visible(pending(prepared, static.keys(), HIRE))
+    rows = visible(prepare_contract_filing(contracts, static.employees, static.code_lists, HIRE,
+                                           filed=successful_ids(static.ledger, HIRE)))
     query = (rows.writeStream.format("parquet").option("path", output_path)
              .option("checkpointLocation", checkpoint_path)
              .outputMode("append").trigger(**trigger_options(processing_time)).start())

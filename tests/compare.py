@@ -25,6 +25,8 @@ def _norm(v, float_digits: int):
         if math.isnan(v):
             return None
         return round(v, float_digits)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, float_digits) for x in v)
     if isinstance(v, decimal.Decimal):
         return round(float(v), float_digits)
     if isinstance(v, dt.datetime):

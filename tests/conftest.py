@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["signatures", "folder", "attendance", "transfers", "employees", "contracts",
           "terminations", "filing_ledger", "filing_results", "client_results", "requirements",
-          "code_lists"]
+          "code_lists", "landed_reports", "portal_uploads"]
 
 
 def data_root() -> str:
