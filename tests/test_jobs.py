@@ -3,6 +3,7 @@ independence, idempotent appends, restarts, approximate-result bounds and plan s
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import shutil
@@ -15,6 +16,7 @@ from compare import duck_views, rows_of_spark
 from conftest import TABLES
 from legajo.plans import (contract_checks, document_checks, filings, manifest_runs, manifests,
                           outcomes, rejection_model, round_trip)
+from legajo.session import reliable_checkpoint
 from legajo.sources.ledger import read_filing_ledger
 from legajo.sources.tables import Tables
 from legajo.streaming import signatures as stream_signatures
@@ -249,7 +251,7 @@ def test_rejection_model_learns_a_planted_signal(spark):
         missing_master = float(i % 3 == 0)
         # Made-up training rows: rejection follows a missing master row, with 10% noise.
         label = missing_master if i % 10 else 1.0 - missing_master
-        rows.append((f"k{i}", missing_master, float(i % 2), 0.0, float(i % 5 == 0), 0.0, 0.0, 0.0,
+        rows.append((f"k{i}", missing_master, float(i % 2), 0.0, float(i % 5 == 0), 0.0, 0.0, 0.0, 0.0,
                      "Plazo fijo" if i % 4 else "Indefinido", "Completa", "Transferencia", "Diurno", label))
     cols = ["_clave"] + rejection_model.NUMERIC_FEATURES + rejection_model.CATEGORICAL_FEATURES + ["label"]
     df = spark.createDataFrame(rows, cols)
@@ -259,10 +261,35 @@ def test_rejection_model_learns_a_planted_signal(spark):
     assert auc > 0.85
 
 
+def test_attempts_know_only_what_came_before_them(spark):
+    # Ledger rows made up for this test: key 1 fails twice, succeeds, and is filed once more.
+    days = [("1-1", 1, "Error"), ("1-1", 2, "Error"), ("1-1", 2, "Error"), ("1-1", 3, "Exitoso"), ("1-1", 4, "Error"),
+            ("2-2", 1, "Exitoso")]
+    ledger = spark.createDataFrame(
+        [("alta", None, rut, dt.date(2025, 1, 1), state, "", dt.datetime(2025, 2, day)) for rut, day, state in days],
+        "flujo string, id string, rut string, fecha_contrato date, estado string, detalle string, "
+        "fecha_carga timestamp_ntz")
+    got = sorted(tuple(r) for r in rejection_model.filing_attempts(ledger).collect())
+    assert got == [("1-1_2025-01-01", 0.0, 1.0), ("1-1_2025-01-01", 1.0, 1.0), ("1-1_2025-01-01", 2.0, 0.0),
+                   ("2-2_2025-01-01", 0.0, 0.0)]
+
+
+def test_model_learns_from_the_ledger_that_hires_without_master_data_fail(spark, small_dir):
+    inputs = filings.FilingInputs.from_tables(spark, small_dir)
+    hires = inputs.prepared("alta").filter("_clave IS NOT NULL").select("_clave", F.col("NOMBRES").isNull().alias("m")).distinct()
+    # A ledger made up for this test, in which exactly the hires without master data are rejected.
+    inputs.ledger = reliable_checkpoint(hires.select(
+        F.lit("alta").alias("flujo"), F.col("_clave").alias("id"), F.lit("x").alias("rut"),
+        F.lit(dt.date(2025, 1, 1)).alias("fecha_contrato"), F.when(F.col("m"), "Error").otherwise("Exitoso").alias("estado"),
+        F.lit("").alias("detalle"), F.lit("2025-02-01").cast("timestamp_ntz").alias("fecha_carga")))
+    auc, share = rejection_model.held_out_auc(inputs, test_fraction=0.5)
+    assert 0 < share < 0.5 and auc > 0.9
+
+
 def test_rejection_model_held_out(spark, small_dir):
     inputs = filings.FilingInputs.from_tables(spark, small_dir)
     auc, share = rejection_model.held_out_auc(inputs)
-    assert 0.0 <= auc <= 1.0 and 0.0 <= share <= 1.0
+    assert 0.3 <= auc <= 1.0
     scored = rejection_model.filing_rejection_model(spark, small_dir)
     mean_p = scored.agg(F.avg("probabilidad_rechazo")).first()[0]
     assert abs(mean_p - share) < 0.15
@@ -412,17 +439,30 @@ def test_outcome_stream_resumes_without_repeating(spark, small_dir):
     assert rows_of_spark(streamed) == rows_of_spark(expected.select(*streamed.columns))
 
 
-def test_command_line_runs_a_job(small_dir):
+def test_command_line_runs_a_job(spark, small_dir):
     import subprocess
     import sys
     out = os.path.join(scratch("cli"), "kits")
     env = dict(os.environ)
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env["PYTHONPATH"] = root + os.pathsep + env.get("PYTHONPATH", "")
-    done = subprocess.run([sys.executable, "-m", "legajo", "signed_risk_kits", small_dir, out,
-                           "--master", "local[2]"], env=env, capture_output=True, timeout=600)
-    assert done.returncode == 0, done.stderr[-2000:]
-    assert any(f.endswith(".parquet") for f in os.listdir(out))
+
+    def run(*args):
+        done = subprocess.run([sys.executable, "-m", "legajo", *args, "--master", "local[2]"], env=env,
+                              capture_output=True, timeout=600)
+        assert done.returncode == 0, done.stderr[-2000:]
+        return json.loads(done.stdout.splitlines()[-1])
+
+    receipt = run("signed_risk_kits", small_dir, out, "--as-of", "2025-07-10")
+    rows = spark.read.parquet(out)
+    assert receipt["rows"] == rows.count() == manifests.signed_risk_kits(spark, small_dir, "2025-07-10").count()
+    assert (receipt["from"], receipt["to"]) == ("2025-06-01 00:00:00", "2025-06-30 23:59:59")
+    ledger = os.path.join(scratch("cli_ledger"), "hires")
+    run("record_hire_outcomes", small_dir, out + "_recorded", "--ledger", ledger, "--loaded-at", "2026-01-10T08:00:00")
+    offered = run("pending_hires", small_dir, out + "_pending", "--ledger", ledger)
+    landed = os.path.join(small_dir, "filing_ledger.parquet")
+    assert offered["rows"] == filings.pending_hires(spark, small_dir, ledger_paths=[landed, ledger]).count()
+    assert offered["rows"] < filings.pending_hires(spark, small_dir).count()
 
 
 def test_exclude_filed_kept_plus_removed_is_input(spark, odd_dir):
