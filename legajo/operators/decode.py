@@ -178,7 +178,3 @@ def apply_mapping_rules(df: DataFrame, code_lists: DataFrame,
             out = out.withColumn(rule.target or rule.column,
                                  _decoded(rule, value, F.lit(None).cast("string")))
     return out
-
-
-def decode_column(df: DataFrame, code_lists: DataFrame, rule: MappingRule) -> DataFrame:
-    return apply_mapping_rules(df, code_lists, (rule,))

@@ -30,5 +30,11 @@ def failed_clients(report: DataFrame, ts_column: str = "flog") -> DataFrame:
     return broadcast_if_small(bad, CLIENT_BROADCAST_ROWS)
 
 
+def client_states(report: DataFrame, ts_column: str = "flog") -> DataFrame:
+    """Every client of a report with ``failed``, true for those of ``failed_clients``, from one pass."""
+    states = report.groupBy("client").agg(F.bool_or(strict_timestamp_violation(F.col(ts_column))).alias("failed"))
+    return broadcast_if_small(states, CLIENT_BROADCAST_ROWS)
+
+
 def drop_failed_clients(rows: DataFrame, failed: DataFrame) -> DataFrame:
     return rows.join(failed, "client", "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from legajo.functions.dates import date_literal, parse_strict_timestamp, previous_month, ts_literal
 from legajo.operators.catalog import fan_out
-from legajo.plans.common import DEFAULT_AS_OF, drop_failed_clients, failed_clients
+from legajo.plans.common import DEFAULT_AS_OF, client_states, drop_failed_clients
 from legajo.plans.manifests import (ALL_REPORTS, CUSTOM_ANNEX, FOLDER_COLUMNS, FOLDER_REPORTS,
                                     SIGNED_BY_WORKER, SIGNED_COLUMNS, SIGNED_REPORTS,
                                     build_attendance_manifest, build_bank_transfer_manifest,
@@ -122,8 +122,8 @@ def write_multi_client_manifest(spark: SparkSession, signatures: DataFrame, fold
                                 output_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write all thirteen reports under ``report=<name>/client=<client>`` and return one
     status row per client and report."""
-    sig_failed = failed_clients(signatures)
-    fold_failed = failed_clients(folder)
+    signers, holders = client_states(signatures), client_states(folder)
+    sig_failed, fold_failed = (c.filter("failed").select("client") for c in (signers, holders))
     families = [
         signed_reports(signatures, requirements, as_of, sig_failed),
         folder_reports(folder, requirements, as_of, fold_failed),
@@ -141,7 +141,7 @@ def write_multi_client_manifest(spark: SparkSession, signatures: DataFrame, fold
         for rows, reports in zip(families, names)])
 
     start, end = previous_month(as_of)
-    grid = _with_reports(all_clients(signatures, folder, attendance, transfers), ALL_REPORTS)
+    grid = _with_reports(all_clients(signers, holders, attendance, transfers), ALL_REPORTS)
     failed = (sig_failed.withColumn("_src", F.lit("signatures"))
               .unionByName(fold_failed.withColumn("_src", F.lit("folder")))
               .withColumn("_failed", F.lit(True)))
@@ -235,8 +235,8 @@ def run_monthly_backfill(spark: SparkSession, signatures: DataFrame, folder: Dat
     finished, so a pass cut short is simply redone.
     """
     months = month_range(first_month, last_month)
-    sig_failed = failed_clients(signatures)
-    fold_failed = failed_clients(folder)
+    signers, holders = client_states(signatures), client_states(folder)
+    sig_failed, fold_failed = (c.filter("failed").select("client") for c in (signers, holders))
     done = _months_done(spark, output_path)
     todo = [m for m in months if m not in done]
     step = months_per_pass or max(len(todo), 1)
@@ -253,7 +253,7 @@ def run_monthly_backfill(spark: SparkSession, signatures: DataFrame, folder: Dat
     counts = _counts(spark, output_path, ["client", "report", "mes"],
                      "client string, report string, mes date")
     reports = SIGNED_REPORTS + FOLDER_REPORTS
-    grid = (_with_reports(all_clients(signatures, folder), reports)
+    grid = (_with_reports(all_clients(signers, holders), reports)
             .withColumn("mes", F.explode(F.array(*[date_literal(m) for m in months]))))
     failed = (sig_failed.withColumn("_src", F.lit("signatures"))
               .unionByName(fold_failed.withColumn("_src", F.lit("folder")))

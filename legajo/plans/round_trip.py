@@ -20,7 +20,6 @@ from legajo.plans.filings import (DEFAULT_EMPLOYER, DEFAULT_PAY_TEXT, HIRE, KEY_
                                   FilingInputs, visible)
 from legajo.plans.outcomes import record_filing_outcomes
 from legajo.session import reliable_checkpoint, work_path
-from legajo.sources.ledger import read_filing_ledger
 from legajo.sources.tables import table_path
 
 RECORDED_STATE = "Exitoso"
@@ -43,7 +42,9 @@ def run_hire_round_trip(spark: SparkSession, tables_dir: str, ledger_path: str,
                         pay_text: str = DEFAULT_PAY_TEXT) -> DataFrame:
     base = table_path(tables_dir, "filing_ledger")
     run1 = FilingInputs.from_tables(spark, tables_dir, [base, ledger_path]).pending(HIRE, employer, pay_text)
-    record_filing_outcomes(spark, outcomes_for(run1), HIRE, ledger_path, loaded_at)
+    # Recording reads its input more than once; the offer is computed once.
+    offered = reliable_checkpoint(outcomes_for(run1))
+    record_filing_outcomes(spark, offered, HIRE, ledger_path, loaded_at)
     inputs2 = FilingInputs.from_tables(spark, tables_dir, [base, ledger_path])
     return visible(inputs2.pending(HIRE, employer, pay_text))
 
@@ -53,7 +54,3 @@ def hire_filing_round_trip(spark: SparkSession, tables_dir: str, ledger_path: st
     """Pending hires after recording the first run's offer as filed."""
     ledger_path = ledger_path or work_path(spark, "hire_round_trip_ledger")
     return reliable_checkpoint(run_hire_round_trip(spark, tables_dir, ledger_path, loaded_at))
-
-
-def ledger_after_round_trip(spark: SparkSession, tables_dir: str, ledger_path: str) -> DataFrame:
-    return read_filing_ledger(spark, [table_path(tables_dir, "filing_ledger"), ledger_path], HIRE)

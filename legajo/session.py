@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,15 +58,6 @@ def work_path(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{base}/legajo/{job}/{run_id or uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def reliable_checkpoint(df):
     """``df.checkpoint()`` into the session's shared checkpoint folder (resolved first)."""
     ensure_checkpoint_dir(df.sparkSession)
