@@ -4,9 +4,10 @@ Paragraphs (lines) of 50 words or more are sketched by min-hashes; bands of the
 high recall at a similarity of 0.8, bring colliding paragraphs together, and their exact Jaccard
 similarity decides.  A passage may also start and end inside paragraphs.  So windows of 25 words at
 places chosen by their content are matched first: any 51 words in a row that two documents share
-hold such a window in both.  Where matched windows in a row cover fewer than 51 words, every run of
-51 words around them is compared.  Matches that overlap in a document form one passage; components
-of linked passages keep their first one.
+hold such a window in both.  Where all documents with a window also agree on the 26 words on either
+side, they share every run of 51 words that holds it; around other windows each such run is compared.
+Matches that overlap in a document form one passage; components of linked passages keep their first
+one.
 """
 
 from __future__ import annotations
@@ -71,7 +72,11 @@ def _digest(hashes: np.ndarray, at: np.ndarray, size: int, factor: int) -> pa.Ar
 
 
 def _windows(batches):
-    """Every window that starts where a shingle's hash is the least of neighbouring places."""
+    """Every window that starts where a shingle's hash is the least of neighbouring places.
+
+    Equal windows one after another, as a word repeated on and on gives, are one row from ``start``
+    to ``last``.  ``around`` is a digest of the 26 words on either side and ``end`` is where they end.
+    """
     for part in text_slices(batches, "text"):
         data, offsets = joined_texts(part.column("text"))
         hashes, _, _, first = word_hashes(data, offsets)
@@ -92,41 +97,55 @@ def _windows(batches):
             chosen[starts[rank[starts + k] == least[starts]] + k] = True
         doc, place = doc[chosen], place[chosen]
         key = _digest(hashes, place + first[doc], WINDOW_WORDS, 0x9E3779B97F4A7C15).to_numpy()
-        # a word repeated on and on gives one window after another: the first stands for them
         new = np.ones(len(key), dtype=bool)
         new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
+        last = place[np.append(new[1:], True)] if len(new) else place
+        doc, place, key = doc[new], place[new], key[new]
+        at, low, high = place + first[doc], first[doc], first[doc + 1]
+        around = np.zeros(len(at), dtype=np.uint64)
+        for k in (*range(1 - PLACES, 0), *range(WINDOW_WORDS, PASSAGE_WORDS)):
+            inside = (at + k >= low) & (at + k < high)
+            around = (around + np.where(inside, hashes[np.clip(at + k, 0, len(hashes) - 1)], np.uint64(0))) * np.uint64(0xC2B2AE3D27D4EB4F)
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc").take(pa.array(doc[new])), pa.array(place[new].astype(np.int32)), pa.array(key[new])],
-            names=["doc", "start", "key"])
+            [part.column("doc").take(pa.array(doc)), *(pa.array(x.astype(np.int32)) for x in (
+                place, last, np.minimum(at + PASSAGE_WORDS, high) - low)), pa.array(key), pa.array(mix(around).view(np.int64))],
+            names=["doc", "start", "last", "end", "key", "around"])
 
 
 def _runs(batches):
-    """Digests of all runs of 51 words that hold one of a text's windows ``starts``."""
+    """Digests of all runs of 51 words that hold one of a text's ``windows``.
+
+    Equal runs one after another are one row.
+    """
     for part in text_slices(batches, "text"):
         data, offsets = joined_texts(part.column("text"))
         hashes, _, _, first = word_hashes(data, offsets)
-        starts = part.column("starts")
-        doc = np.repeat(np.arange(part.num_rows), starts.value_lengths())
+        windows = part.column("windows")
+        doc = np.repeat(np.arange(part.num_rows), windows.value_lengths())
+        start, last = (x.to_numpy() + first[doc] for x in windows.flatten().flatten())
         wanted = np.zeros(len(hashes) + 1, dtype=np.int64)
-        at = starts.flatten().to_numpy() + first[doc]
-        np.add.at(wanted, np.maximum(at - PLACES + 1, first[doc]), 1)
-        np.add.at(wanted, np.minimum(at, first[doc + 1] - PASSAGE_WORDS) + 1, -1)
+        np.add.at(wanted, np.maximum(start - PLACES + 1, first[doc]), 1)
+        np.add.at(wanted, np.minimum(last, first[doc + 1] - PASSAGE_WORDS) + 1, -1)
         at = np.flatnonzero(np.cumsum(wanted) > 0)
         doc = np.searchsorted(first, at, side="right") - 1
+        keys = [_digest(hashes, at, PASSAGE_WORDS, f).to_numpy() for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (np.diff(at) > 1) | (np.diff(doc) > 0) | (keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1])
         start = at - first[doc]
+        end = start[np.append(new[1:], True)] + PASSAGE_WORDS if len(at) else start
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc").take(pa.array(doc)), pa.array(start), pa.array(start + PASSAGE_WORDS),
-             *(_digest(hashes, at, PASSAGE_WORDS, f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))],
+            [part.column("doc").take(pa.array(doc[new])), pa.array(start[new]), pa.array(end), *(pa.array(k[new]) for k in keys)],
             names=["doc", "start", "end", "key1", "key2"])
 
 
 def _similar_paragraphs(paragraphs, groups, near, texts) -> DataFrame:
-    """``(doc, start, end, key1, key2)`` of long paragraphs that are like another one; equal keys link."""
+    """``(doc, start, end, key1, key2)`` of long paragraphs that equal or are like another one; equal keys link."""
     where = near.select("id").distinct().join(paragraphs.select("id", "doc", "start"), "id")
     sets = where.join(texts.mapInArrow(_paragraph_sets, "doc long, start long, shingles binary"), ["doc", "start"])
     links = verified_links(near, sets.select("id", "shingles"))
     classes = components(links.select(F.col("id").alias("a"), F.col("label").alias("b")))
-    linked = (groups.join(classes, "id").select("sketch", F.col("component_id").alias("key1")))
+    linked = (groups.join(classes, "id", "left").filter("copies > 1 OR component_id IS NOT NULL")
+              .select("sketch", F.coalesce("component_id", "id").alias("key1")))
     return paragraphs.join(linked, "sketch").select("doc", "start", "end", "key1", F.lit(-1).cast("long").alias("key2"))
 
 
@@ -139,27 +158,29 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     passage, null and empty texts have no rows.  Ids are unique.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
-    windows = stored(docs.mapInArrow(_windows, "doc long, start int, key long"), "windows")
-    hits = windows.join(_in_two_documents(windows, "key"), "key").withColumn("end", F.col("start") + WINDOW_WORDS)
-    size = F.max("end").over(Window.partitionBy("at")) - F.col("at.start")
-    hits = stored(_placed(hits).withColumn("long", size >= PASSAGE_WORDS), "window_hits")
-    covered = hits.filter("long").select("doc", F.col("start").cast("long"), F.col("end").cast("long"),
-                                         F.col("key").alias("key1"), F.lit(-2).cast("long").alias("key2"))
-    short = hits.filter("NOT long").groupBy("doc").agg(F.collect_list("start").alias("starts"))
+    windows = stored(docs.mapInArrow(_windows, "doc long, start int, last int, end int, key long, around long"), "windows")
+    alike = (F.min("around") == F.max("around")) & (F.max(F.col("last") - F.col("start")) == 0)
+    shared = (windows.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), alike.alias("alike"))
+              .filter("low < high").select("key", "alike"))
+    hits = stored(windows.join(shared, "key"), "window_hits")
+    whole = hits.filter("alike").select(
+        "doc", F.greatest(F.col("start") - PLACES + 1, F.lit(0)).cast("long").alias("start"), F.col("end").cast("long"),
+        F.col("key").alias("key1"), F.col("around").alias("key2"))
+    partial = hits.filter("NOT alike").groupBy("doc").agg(F.collect_list(F.struct("start", "last")).alias("windows"))
 
     paragraphs = docs.mapInArrow(_paragraph_sketches, "doc long, start long, end long, sketch array<int>")
     paragraphs = stored(paragraphs.withColumn("id", F.monotonically_increasing_id()), "paragraphs")
-    # Paragraphs of equal sketch take part once; exact copies are found as runs of words too.
+    # Paragraphs of equal sketch take part once.
     groups = stored(paragraphs.groupBy("sketch").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "paragraph_groups")
     bands = F.array(*[F.xxhash64(F.lit(b), F.slice("sketch", b * BAND_ROWS + 1, BAND_ROWS)) for b in range(BANDS)])
     nodes = groups.select("id", F.explode(bands).alias("node"))
     sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     near = near_members(stored(nodes.join(sizes, "node"), "band_nodes"), groups)
 
-    wanted = short.select("doc").union(near.select("id").distinct().join(paragraphs, "id").select("doc")).distinct()
+    wanted = partial.select("doc").union(near.select("id").distinct().join(paragraphs, "id").select("doc")).distinct()
     texts = stored(docs.join(wanted, "doc"), "passage_texts")
-    runs = texts.join(short, "doc").mapInArrow(_runs, "doc long, start long, end long, key1 long, key2 long")
-    found = stored(runs.unionByName(covered).unionByName(_similar_paragraphs(paragraphs, groups, near, texts)), "found_passages")
+    runs = texts.join(partial, "doc").mapInArrow(_runs, "doc long, start long, end long, key1 long, key2 long")
+    found = stored(runs.unionByName(whole).unionByName(_similar_paragraphs(paragraphs, groups, near, texts)), "found_passages")
     matches = stored(found.join(_in_two_documents(found, "key1", "key2"), ["key1", "key2"]), "matches")
     placed = stored(_placed(matches), "passages")
     firsts = placed.groupBy("key1", "key2").agg(F.min("at").alias("b"))

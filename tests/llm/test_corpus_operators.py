@@ -122,6 +122,21 @@ def test_repeated_passages(spark):
         (first, 30, 81, first, True), (first + 1, 14, 65, first, False)]
 
 
+def test_short_quotes_of_a_long_shared_passage(spark):
+    long, paragraph = text(200), text(50)
+    words = long.split()
+    quotes = [(k, n) for n in (51, 60, 75, 100) for k in range(0, 200 - n, 23)]
+    texts = [f"{text(30)} {long} {text(30)}", f"{text(40)} {long}"]
+    texts += [f"{text(20)} {' '.join(words[k:k + n])} {text(20)}" for k, n in quotes]
+    texts += [f"{text(10)}\n{paragraph}\n{text(10)}", f"{paragraph}\n{text(10)}"]
+    texts += [f"{text(5)} {'ha ' * 90}{text(5)}", f"{text(8)} {'ha ' * 70}{text(5)}"]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    last = len(quotes) + 2
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.component_doc) for r in rows) == [
+        (0, 30, 230, 0), (1, 40, 240, 0), *((i + 2, 20, 20 + n, 0) for i, (_, n) in enumerate(quotes)),
+        (last, 10, 60, last), (last + 1, 0, 50, last), (last + 2, 5, 95, last + 2), (last + 3, 8, 78, last + 2)]
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 16))
