@@ -30,7 +30,7 @@ HIDDEN = r"script|style|template|noscript|iframe|svg|textarea|title"
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup "
              "time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that name an element's part in the page.
+# A class, id or role made up of these words alone names an element's part in the page.
 ASIDE_NAMES = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                   "cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter "
                   "notice pagination popup promo related replies reply search share sharing sidebar signup social "
@@ -42,11 +42,17 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
+def _names_aside(attributes: str) -> bool:
+    names = (name for found in _NAMES.findall(attributes) for name in found.strip("\"'").lower().split())
+    return any(words and words <= ASIDE_NAMES for words in (set(re.findall("[a-z]+", name)) for name in names))
+
+
 def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
     """``(kind, value, place, marked)`` for each tag and text of a page, in order.
 
-    ``place`` is ``aside`` within an element that is no content, else the nearest block element;
-    ``marked`` tells whether an article or main element holds the token.
+    ``place`` is ``aside`` within an element that is no content, else the nearest block element.  An
+    article or main element is content again where only names of its wrappers say otherwise, unless
+    an outer article holds it, as with comments and teasers.  ``marked`` tells whether an article or main element holds the token.
     """
     stack: list[tuple[str, str, bool]] = [("body", "body", False)]
     for match in _TOKEN.finditer(page):
@@ -64,9 +70,12 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
         elif name not in VOID and not attributes.endswith("/") and name not in INLINE:
             if name == "p" and stack[-1][0] == "p":
                 stack.pop()
-            words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", found.lower())}
             _, place, marked = stack[-1]
-            if place == "aside" or name in ASIDE or words & ASIDE_NAMES and name not in MARKED | {"body", "html"}:
+            if name in MARKED:
+                within = place == "aside" and any(outer in ASIDE or outer == "article" for outer, *_ in stack)
+            else:
+                within = place == "aside" or name in ASIDE or name not in {"body", "html"} and _names_aside(attributes)
+            if within:
                 place = "aside"
             else:
                 place = name

@@ -202,6 +202,13 @@ def test_main_text(spark):
     assert found == {1: "A & B First part here. Second é.", 2: "", 3: "", 4: "plain words", 5: "cut"}
 
 
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "post comments-open", "sidebar"])
+def test_names_of_a_wrapper_leave_its_article(wrapper):
+    page = (f"<body><div class='{wrapper}'><article><p>The whole story.</p><div class='related'><article>Teaser</article></div>"
+            "</article><div class='cookie-banner'>We use cookies</div></div></body>")
+    assert main_text.main_text(page, {}) == "The whole story."
+
+
 def test_warc_round_trip(spark, tmp_path):
     payloads = [(t or "").encode() for t in ODD] + ["é".encode() * 3000 + b"\r\n" * 40, b"a b"]
     rows = [(i, None if i == 1 else f"http://x/{i} y", bytearray(p)) for i, p in enumerate(payloads)]
