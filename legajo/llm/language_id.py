@@ -25,8 +25,10 @@ PROBES = 2
 MAX_LANGUAGES = 64
 # The filter learns from at most this many documents of each language, drawn by hash of their id.
 TRAINING_DOCUMENTS = 1_500
-# An n-gram belongs to a language if this share of its training documents holds it (and two do).
+# An n-gram belongs to a language if this share of its training documents holds it (and two do,
+# unless the language has fewer than FEW_DOCUMENTS).
 MIN_SHARE = 0.004
+FEW_DOCUMENTS = 50
 UNDETERMINED = "und"
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -134,11 +136,10 @@ def train_language_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(where).astype(np.int64)),
                                               pa.array(np.tile(bits, PROBES).view(np.int64))], names=["slot", "mask"])
 
-    least = F.element_at(F.array(*[F.lit(max(2, int(MIN_SHARE * min(r["count"], max_documents)))) for r in counts]),
-                         (F.col("key").bitwiseAND(255) + 1).cast("int"))
-    few = min(r["count"] for r in counts) < 50
+    least = [1 if r["count"] < FEW_DOCUMENTS else max(2, int(MIN_SHARE * min(r["count"], max_documents))) for r in counts]
+    least = F.element_at(F.array(*map(F.lit, least)), (F.col("key").bitwiseAND(255) + 1).cast("int"))
     common = (sample.mapInArrow(grams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-              .filter(F.lit(few) | (F.col("n") >= least)))
+              .filter(F.col("n") >= least))
     filled = (common.select("key").mapInArrow(slots, "slot long, mask long")
               .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow())
     masks = np.zeros(1 << SLOT_BITS, dtype)

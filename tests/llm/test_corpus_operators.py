@@ -183,6 +183,15 @@ def test_classifiers_hold_up_on_rows_they_did_not_learn_from(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and len(scores) == len(texts) + len(ODD)
 
 
+def test_a_rare_language_leaves_the_others_strict(spark):
+    # Made-up words: "zzzzz" occurs in one document of the frequent language only.
+    rows = [(i, "one", "abcde fghij" + " zzzzz" * (i == 0)) for i in range(60)] + [(60, "two", "klmno")]
+    model = language_id.train_language_filter(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    held = [np.bitwise_and.reduce([model.masks[s] for s in language_id.gram_slots(np.array([int.from_bytes(w, "little")], np.uint64))])[0]
+            for w in (b"abcde", b"zzzzz", b"klmno")]
+    assert held == [1, 0, 2]
+
+
 def test_factorisation_machine_equals_the_sum_over_pairs():
     features = np.random.default_rng(0).normal(size=(50, 6))
     machine = quality_classifier.fit_machine(features, np.arange(50) % 2, factors=3, epochs=2)
