@@ -63,7 +63,8 @@ def mix_sources(docs: DataFrame, key_col: str = "doc_id", seed: int = 17,
     ``docs`` has a key, ``source`` and ``size``.  Returns the key, ``source``, ``size``,
     ``source_size``, ``target`` and ``copies`` for every row.  Within a source, documents are taken
     by Pareto rank up to the border where their sizes reach what is still wanted; further rounds
-    fill the gap that a long document leaves there with later ones that fit.  Rows of equal key
+    fill the gap that a long document leaves there with later ones that fit.  At last one document
+    that is longer than the gap is taken where that brings the source nearer to its target.  Rows of equal key
     are taken together.  Rows of size 0 get the whole copies only, and an empty table gives none.
     """
     rows = docs.select(key_col, "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
@@ -78,13 +79,16 @@ def mix_sources(docs: DataFrame, key_col: str = "doc_id", seed: int = 17,
             .withColumn("copies", F.col("whole")).withColumn("taken", F.lit(False)))
     for _ in range(ROUNDS):
         border = stored(_border(rows.filter(~F.col("taken"))), "mix_border")
-        rows = _with_source(rows.drop("gap"), border)
+        rows = _with_source(rows, border).withColumn("gap", F.coalesce("rest", "gap"))
         takes = (~F.col("taken") & F.col("size").between(F.lit(1), F.col("limit"))
                  & ((_rank_range() < F.col("below")) | (F.col("rank") <= F.col("last"))))
         rows = (rows.withColumn("takes", F.coalesce(takes, F.lit(False)))
                 .withColumn("copies", F.col("copies") + F.col("takes").cast("int"))
                 .withColumn("taken", F.col("taken") | F.col("takes"))
-                .drop("takes", "limit", "below", "last"))
+                .drop("takes", "limit", "below", "last", "rest"))
+    rows = _with_source(rows, stored(_nearest(rows.filter(~F.col("taken"))), "mix_nearest"))
+    takes = ~F.col("taken") & _is_nearer(F.col("size")) & (F.col("rank") == F.col("next"))
+    rows = rows.withColumn("copies", F.col("copies") + F.coalesce(takes, F.lit(False)).cast("int"))
     return rows.select(key_col, "source", "size", "source_size", "target", "copies")
 
 
@@ -103,7 +107,7 @@ def _border(rows: DataFrame) -> DataFrame:
 
     Sizes are summed by range of ranks first, so a source of any size sorts only the range that
     holds its border.  Returns ``limit`` (the gap before), ``below`` (ranges taken whole),
-    ``last`` (the last rank taken in the border range) and the ``gap`` that stays.
+    ``last`` (the last rank taken in the border range) and ``rest`` (the gap that stays).
     """
     fit = (rows.filter(F.col("size").between(F.lit(1), F.col("gap")))
            .select("source", "gap", "size", "rank", _rank_range().alias("range")))
@@ -122,7 +126,19 @@ def _border(rows: DataFrame) -> DataFrame:
             .groupBy("source").agg(F.max("rank").alias("last"), F.max("upto").alias("used")))
     return _with_source(borders, last).select(
         "source", "limit", "below", F.coalesce("last", F.lit(-1.0)).alias("last"),
-        (F.col("limit") - F.coalesce("used", "before")).alias("gap"))
+        (F.col("limit") - F.coalesce("used", "before")).alias("rest"))
+
+
+def _is_nearer(size: Column) -> Column:
+    """Whether taking ``size`` more words leaves a source nearer to its target than its gap does."""
+    return (size > 0) & (size < 2 * F.col("gap"))
+
+
+def _nearest(rows: DataFrame) -> DataFrame:
+    """Each source's ``next`` rank to take over its target, or within it if no such rank is nearer."""
+    words = (rows.filter(_is_nearer(F.col("size"))).groupBy("source", "rank")
+             .agg(F.sum("size").alias("words"), F.max("gap").alias("gap")).filter(_is_nearer(F.col("words"))))
+    return words.groupBy("source").agg(F.min(F.struct(F.col("words") < F.col("gap"), "rank"))["rank"].alias("next"))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -165,6 +165,14 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted(mixed.collect()) == sorted(source_mixing.mix_sources(docs.repartition(5)).collect())
 
 
+def test_a_document_longer_than_the_gap_is_taken_if_that_is_nearer(spark):
+    rows = [(1, "a", 1000), (2, "b", 500), (3, "b", 20), (4, "b", 30), (5, "c", 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    # Targets are 930, 465 and 1155 words.
+    mixed = source_mixing.mix_sources(docs, weights=(930.0, 465.0, 1155.0))
+    assert {r.doc_id: r.copies for r in mixed.collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
 def test_classifiers_hold_up_on_rows_they_did_not_learn_from(spark):
     # Made-up languages of two alphabets, and made-up junk of one repeated word.
     texts = [" ".join("".join(RNG.choices("abcdefg" if i % 2 else "rstuvwx", k=4)) for _ in range(30)) for i in range(300)]
