@@ -3,11 +3,15 @@
 Each document is a set of five-word shingles.  A repetition splits all documents again and again
 on the value of a sampled shingle (a min-hash of the set), with 1.25 samples at a node on average,
 so that a pair of similarity 0.8 is expected to stay together in one node at every depth.  Nodes
-that are small enough are compared by brute force, first on min-hash sketches, then exactly.
+that are small enough are compared by brute force, first on min-hash sketches, then exactly.  Pairs
+are lost with depth, so documents in deep nodes take part in as many repetitions as the recall needs.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from math import ceil, comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,9 @@ SIMILARITY = 0.8
 SKETCH = 48
 # A pair of similarity 0.8 agrees on fewer sketch values than this with probability 0.0005.
 LEAST_AGREEMENT = 0.6
+# So many pairs of similarity 0.8 are to meet in a node, at any depth.
+RECALL = 0.999
+# Every document takes part in so many repetitions at least.
 REPETITIONS = 10
 # Nodes of up to NODE_ROWS are compared; deeper than MAX_DEPTH, larger ones are compared in blocks.
 NODE_ROWS = 512
@@ -47,11 +54,48 @@ def _sketches(batches):
             names=["id", "key1", "key2", "sketch"])
 
 
-def chosen_path_nodes(sketches: DataFrame, repetitions: int = REPETITIONS, node_rows: int = NODE_ROWS,
-                      max_depth: int = MAX_DEPTH) -> DataFrame:
-    """``(id, node, n)``: the nodes of two or more documents in which each document ends."""
-    rows = sketches.select("id", "sketch", F.explode(F.array(*[F.lit(r).cast("long") for r in range(repetitions)])).alias("node"))
-    ended = None
+@cache
+def repetitions_for(depth: int, recall: float = RECALL) -> int:
+    """Repetitions after which a pair of similarity 0.8 has met in a node of ``depth`` with ``recall``.
+
+    The pair agrees on each value of its sketches with probability 0.8, and all repetitions sample
+    the same sketches, so the recall is averaged over the number of values that agree.
+    """
+    agree = np.arange(SKETCH + 1)
+    weight = np.array([comb(SKETCH, int(k)) * SIMILARITY ** k * (1 - SIMILARITY) ** (SKETCH - k) for k in agree])
+    share, together = agree / SKETCH, np.ones(SKETCH + 1)
+    for _ in range(depth):
+        one = share * together
+        together = 0.75 * one + 0.25 * (1 - (1 - one) ** 2)
+    repetitions = REPETITIONS
+    while weight @ (1 - together) ** repetitions > 1 - recall:
+        repetitions += 1
+    return repetitions
+
+
+def chosen_path_nodes(sketches: DataFrame, node_rows: int = NODE_ROWS, max_depth: int = MAX_DEPTH,
+                      recall: float = RECALL) -> DataFrame:
+    """``(id, node, n)``: the nodes of two or more documents in which each document ends.
+
+    The depth that a document reaches in the first repetitions decides how many more it takes part in.
+    """
+    first = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(REPETITIONS - 1).cast("long"))).alias("node")
+    ended, deeper = _paths(sketches.select("id", "sketch", first), sketches, node_rows, max_depth)
+    wanted = [repetitions_for(depth, recall) for depth in range(1, max_depth + 1)]
+    if wanted[len(deeper)] > REPETITIONS:
+        reached = None
+        for depth, large in enumerate(deeper, 2):
+            rows = large.select("id", F.lit(wanted[depth - 1]).alias("wanted"))
+            reached = rows if reached is None else reached.unionByName(rows)
+        reached = reached.groupBy("id").agg(F.max("wanted").alias("wanted")).filter(F.col("wanted") > REPETITIONS)
+        more = F.explode(F.sequence(F.lit(REPETITIONS).cast("long"), F.col("wanted").cast("long") - 1)).alias("node")
+        ended = ended.unionByName(_paths(sketches.join(reached, "id").select("id", "sketch", more), sketches, node_rows, max_depth)[0])
+    return ended
+
+
+def _paths(rows: DataFrame, sketches: DataFrame, node_rows: int, max_depth: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The nodes in which ``rows`` end, and for each depth but the last the larger ones that split again."""
+    ended, deeper = None, []
     for depth in range(max_depth):
         first = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SKETCH))
         second = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(SKETCH))
@@ -62,12 +106,14 @@ def chosen_path_nodes(sketches: DataFrame, repetitions: int = REPETITIONS, node_
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         nodes = stored(nodes.join(sizes, "node"), "path_nodes")
         small = nodes if depth == max_depth - 1 else nodes.filter(F.col("n") <= node_rows)
+        small = small.select("id", "node", "n")
         ended = small if ended is None else ended.unionByName(small)
         large = nodes.filter(F.col("n") > node_rows)
         if depth == max_depth - 1 or large.isEmpty():
             break
+        deeper.append(large)
         rows = large.select("id", "node").join(sketches.select("id", "sketch"), "id")
-    return ended.select("id", "node", "n")
+    return ended, deeper
 
 
 def _in_blocks(nodes: DataFrame, node_rows: int) -> DataFrame:

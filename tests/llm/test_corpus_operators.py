@@ -112,6 +112,17 @@ def test_shingle_join_equals_brute_force(spark, monkeypatch):
         assert (found[i].n_links, found[i].class_id) == (len(linked), min(reached))
 
 
+def test_large_groups_keep_their_pairs(spark):
+    # Made-up sketches of one large group, of which every two agree on about 0.8 of their values.
+    rng = np.random.default_rng(5)
+    sketches = np.where(rng.random((400, shingle_join.SKETCH)) < 0.8 ** 0.5, 7, rng.integers(10, 2**31, (400, shingle_join.SKETCH)))
+    rows = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(sketches)], "id long, sketch array<int>")
+    together = np.eye(400, dtype=bool)
+    for node in shingle_join.chosen_path_nodes(rows, node_rows=8).groupBy("node").agg(F.collect_list("id").alias("ids")).collect():
+        together[np.ix_(node.ids, node.ids)] = True
+    assert together.mean() >= 0.998
+
+
 def test_repeated_passages(spark):
     shared, short = text(51), text(40)
     texts = ODD + [f"{text(30)} {shared} {text(30)}", f"{text(9)}\n{text(5)} {shared}", f"{text(20)} {short} {text(9)}",
