@@ -23,9 +23,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    kept = exact_duplicates.exact_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each text, and one row of it where rows repeat its id."""
+    kept_id, digest, rows = (free_name(docs, name) for name in ("kept_id", "text_sha256", "rows"))
+    kept = stored(exact_duplicates.exact_duplicates(docs).filter("kept")
+                  .groupBy(F.col("doc_id").alias(kept_id), F.col("text_sha256").alias("kept_sha256"))
+                  .agg(F.count(F.lit(1)).alias(rows)), "kept_documents")
+    hashed = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
+    is_kept = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(digest) == F.col("kept_sha256"))
+    found = hashed.join(kept.filter(F.col(rows) == 1), is_kept, "left_semi")
+    repeated = kept.filter(F.col(rows) > 1)
+    if not repeated.isEmpty():
+        found = found.unionByName(hashed.join(repeated, is_kept, "left_semi").dropDuplicates(["doc_id", digest]))
+    return found.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

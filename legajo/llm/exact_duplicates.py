@@ -60,6 +60,10 @@ def build_directory(keys: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> list[i
     return sorted(done)
 
 
+def _larger_id(a: int | None, b: int | None) -> int | None:
+    return a if b is None or a is not None and a >= b else b
+
+
 def _combine(starts: np.ndarray):
     """Entries of equal bytes within a slice of rows become one, with its bucket and key."""
     def run(batches):
@@ -68,7 +72,7 @@ def _combine(starts: np.ndarray):
             found: dict[bytes, list] = {}
             for doc, text in zip(ids, pc.fill_null(part.column("text"), "").cast(pa.binary()).to_pylist()):
                 entry = found.setdefault(text, [doc, 0])
-                entry[0] = max(entry[0], doc)
+                entry[0] = _larger_id(entry[0], doc)
                 entry[1] += 1
             digests = [hashlib.sha256(t).digest() for t in found]
             keys = np.array([int.from_bytes(d[:8], "big") >> 4 for d in digests], dtype=np.int64)
@@ -104,7 +108,7 @@ def _chain(batches):
                 key, chain = k, []
             same = next((e for e in chain if e[1] == data), None)
             if same:
-                same[2], same[3] = max(same[2], keep), same[3] + size
+                same[2], same[3] = _larger_id(same[2], keep), same[3] + size
             else:
                 chain.append([sha, data, keep, size])
         yield batch(out)
@@ -127,13 +131,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns one row for each row of ``docs``: the id, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``.  Null counts as empty text.  Rows that repeat an id count as copies and are
-    kept or dropped together.  An empty table gives an empty result.
+    kept or dropped together; a null id stays only where no copy has another.  An empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     digests = stored(docs.select("id", F.unhex(F.sha2("text", 256)).alias("sha256")), "text_digests")
     index = build_index(docs, digests.select(digest_key(F.col("sha256")).alias("key")).distinct())
     return digests.join(index, "sha256").select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
+        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("sha256")).alias("text_sha256"))
 
 

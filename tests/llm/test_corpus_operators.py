@@ -73,6 +73,13 @@ def test_exact_duplicates(spark):
         assert found[i].text_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
 
 
+def test_rows_without_an_id_or_with_a_repeated_one(spark, tmp_path):
+    rows = [(None, "a"), (3, "a"), (None, "a"), (None, "b"), (None, "b"), (5, "c"), (5, "c"), (5, "d"), (4, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, "a"), (None, "b"), (5, "c"), (5, "d")], key=str)
+
+
 def test_directory_doubles_until_buckets_fit(spark):
     keys = [RNG.getrandbits(60) for _ in range(500)] + [(5 << 40) + i for i in range(40)]
     starts = exact_duplicates.build_directory(spark.createDataFrame([(k,) for k in keys], "key long"), 16)
