@@ -30,20 +30,26 @@ def digest_key(sha256: Column) -> Column:
     return F.conv(F.substring(F.hex(sha256), 1, KEY_BITS // 4), 16, 10).cast("long")
 
 
+def pass_bits(overfull: int, largest: int, bucket_texts: int) -> int:
+    """Further bits to count for ``overfull`` buckets, of which the fullest has ``largest`` keys."""
+    needed = (largest // bucket_texts).bit_length()
+    return min(BITS_PER_PASS, max(1, needed, BITS_PER_PASS - (overfull - 1).bit_length()))
+
+
 def build_directory(keys: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> list[int]:
     """First key of every bucket, in order, for a table of distinct ``key`` values.
 
     A bucket with over ``bucket_texts`` keys splits in two by its next bit.  Only counts by prefix
-    reach the driver: at most 4096 for each bucket that is still overfull after a pass.
+    reach the driver: 4096 in a pass, or about as many as there will be buckets if those are more.
     """
-    done, overfull, depth = [], [0], 0
+    done, overfull, depth, largest = [], [0], 0, 0
     while overfull:
-        bits = min(BITS_PER_PASS, KEY_BITS - depth)
+        bits = min(pass_bits(len(overfull), largest, bucket_texts), KEY_BITS - depth)
         prefix = F.shiftright("key", KEY_BITS - depth)
         below = keys.filter(prefix.isin(overfull)) if depth else keys
         counts = dict(below.groupBy(F.shiftright("key", KEY_BITS - depth - bits).alias("p"))
                       .agg(F.count(F.lit(1)).alias("n")).collect())
-        again = []
+        again, largest = [], 0
         for root in overfull:
             leaves = np.array([counts.get((root << bits) + i, 0) for i in range(1 << bits)], dtype=np.int64)
             sums = np.concatenate([[0], np.cumsum(leaves)])
@@ -54,6 +60,7 @@ def build_directory(keys: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> list[i
                     done.append(((root << bits) + a) << (KEY_BITS - depth - bits))
                 elif b - a == 1:
                     again.append((root << bits) + a)
+                    largest = max(largest, int(sums[b] - sums[a]))
                 else:
                     split += [(a, (a + b) // 2), ((a + b) // 2, b)]
         overfull, depth = again, depth + bits

@@ -80,6 +80,13 @@ def test_rows_without_an_id_or_with_a_repeated_one(spark, tmp_path):
     assert sorted(map(tuple, kept), key=str) == sorted([(3, "a"), (None, "b"), (5, "c"), (5, "d")], key=str)
 
 
+def test_counts_for_many_overfull_buckets_stay_near_their_number():
+    assert exact_duplicates.pass_bits(1, 0, 16_384) == 12
+    # 4096 buckets of 20,000 texts split once; 64 times as many texts need a few bits more.
+    assert exact_duplicates.pass_bits(4096, 20_000, 16_384) == 1
+    assert exact_duplicates.pass_bits(4096, 64 * 20_000, 16_384) == 7
+
+
 def test_directory_doubles_until_buckets_fit(spark):
     keys = [RNG.getrandbits(60) for _ in range(500)] + [(5 << 40) + i for i in range(40)]
     starts = exact_duplicates.build_directory(spark.createDataFrame([(k,) for k in keys], "key long"), 16)
