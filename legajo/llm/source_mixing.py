@@ -3,7 +3,9 @@
 Every source gets a target number of words.  Whole copies of all its documents are certain; for
 the rest each document draws a random number, its odds are divided by the odds of its inclusion
 probability, and the documents of least ratio are taken (Rosen's Pareto sampling).  Hashes of the
-document id take the place of random numbers, so reruns agree.
+document id take the place of random numbers, so reruns agree.  All documents of a source have the
+same inclusion probability, which gives each word the same chance and makes the order within a
+source simple random order.
 """
 
 from __future__ import annotations
