@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from legajo.operators.filed import mark_filed, successful_keys
 from legajo.plans.common import DEFAULT_LOADED_AT
-from legajo.plans.filings import DEFAULT_EMPLOYER, DEFAULT_PAY_TEXT, Employer, FilingInputs, visible
+from legajo.plans.filings import DEFAULT_EMPLOYER, DEFAULT_PAY_TEXT, KEY, Employer, FilingInputs, visible
 from legajo.plans.outcomes import FILING_KINDS, EmptyPosting, post_filing_outcomes
 from legajo.session import work_path
 from legajo.sources.tables import Tables, table_path
@@ -21,26 +22,22 @@ def _by_kind(rows: DataFrame, value: str = "count") -> dict[str, int]:
     return {r["flujo"]: r[value] for r in rows.collect()}
 
 
-def count_pending(inputs: FilingInputs) -> dict[str, int]:
-    """Rows still to be filed of each kind; only keys and the master's repeats are computed."""
-    kinds = [inputs.pending(kind).select(F.lit(kind).alias("flujo")) for kind in FILING_KINDS]
-    return _by_kind(kinds[0].unionByName(kinds[1]).unionByName(kinds[2]).groupBy("flujo").count())
-
-
 def run_filing_cycle(spark: SparkSession, tables_dir: str, ledger_path: str, output_path: str,
                      loaded_at=DEFAULT_LOADED_AT, employer: Employer = DEFAULT_EMPLOYER,
                      pay_text: str = DEFAULT_PAY_TEXT) -> DataFrame:
     """Record the posted outcomes in the ledger folder ``ledger_path`` and write the pending rows
     of each kind to ``output_path/<kind>``; returns one receipt row per kind.
 
-    Earlier filings are the landed ledger and what former cycles stored in ``ledger_path``.
+    Earlier filings are the landed ledger and what former cycles stored in ``ledger_path``.  What was
+    pending before is prepared once; rows filed today are counted on the way and left out.
     Failed checks of rejected batches go to ``output_path/rechazos``.  A rerun stores no batch
     twice.  A day without outcomes records nothing and still offers what is pending.
     """
-    ledgers = [table_path(tables_dir, "filing_ledger"), ledger_path]
-    before = count_pending(FilingInputs.from_tables(spark, tables_dir, ledgers))
+    earlier = FilingInputs.from_tables(spark, tables_dir, [table_path(tables_dir, "filing_ledger"), ledger_path])
+    waiting = {kind: earlier.pending(kind, employer, pay_text) for kind in FILING_KINDS}
     posted = Tables(spark, tables_dir).filing_results
     accepted, rejected, written = {}, {}, {}
+    today = spark.createDataFrame([], "flujo string, id string")
     try:
         result = post_filing_outcomes(spark, posted, ledger_path, loaded_at)
     except EmptyPosting:
@@ -51,13 +48,16 @@ def run_filing_cycle(spark: SparkSession, tables_dir: str, ledger_path: str, out
         rejected = _by_kind(bad.groupBy("flujo").count())
         accepted = _by_kind(posted.select(BATCH).distinct().join(bad, BATCH, "left_anti").groupBy("flujo").count())
         written = _by_kind(result.appended.groupBy("flujo").count())
-    inputs, after = FilingInputs.from_tables(spark, tables_dir, ledgers), {}
+        today = successful_keys(result.appended)
+    receipts = []
     for kind in FILING_KINDS:
-        rows = visible(inputs.pending(kind, employer, pay_text))
-        rows.write.mode("overwrite").parquet(f"{output_path}/{kind}")
-        after[kind] = spark.read.schema(rows.schema).parquet(f"{output_path}/{kind}").count()
-    receipts = [(kind, *(counts.get(kind, 0) for counts in (accepted, rejected, written, before, after)))
-                for kind in FILING_KINDS]
+        rows, path = mark_filed(waiting[kind], F.col(KEY), today, kind, flag="_today"), f"{output_path}/{kind}"
+        seen = Observation()
+        rows = rows.observe(seen, F.count_if("_today").alias("filed"))
+        pending = visible(rows.filter(~F.col("_today")).drop("_today"))
+        pending.write.mode("overwrite").parquet(path)
+        after = spark.read.schema(pending.schema).parquet(path).count()
+        receipts.append((kind, *(counts.get(kind, 0) for counts in (accepted, rejected, written)), after + seen.get["filed"], after))
     return spark.createDataFrame(receipts, RECEIPT_SCHEMA)
 
 

@@ -24,7 +24,7 @@ from legajo.operators.enrich import enrich_with_master
 from legajo.operators.filed import exclude_filed, mark_filed, successful_ids, successful_keys
 from legajo.operators.layout import project_present, project_strict, rename_columns, stamp_constants
 from legajo.session import work_path
-from legajo.sources.ledger import read_filing_ledger
+from legajo.sources.ledger import read_filed_keys, read_filing_ledger
 from legajo.sources.tables import Tables, table_path
 
 HIRE, AMENDMENT, TERMINATION = "alta", "anexo", "baja"
@@ -173,6 +173,7 @@ class FilingInputs:
     terminations: DataFrame
     code_lists: DataFrame
     ledger: DataFrame
+    ledger_paths: list[str] | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str,
@@ -180,10 +181,19 @@ class FilingInputs:
         t = Tables(spark, tables_dir)
         paths = ledger_paths or [table_path(tables_dir, "filing_ledger")]
         return cls(t.contracts, t.employees, t.terminations, t.code_lists,
-                   read_filing_ledger(spark, paths))
+                   read_filing_ledger(spark, paths), paths)
 
     def keys(self) -> DataFrame:
-        return successful_keys(self.ledger)
+        """Distinct keys filed successfully, of all kinds."""
+        if self.ledger_paths is None:
+            return successful_keys(self.ledger)
+        return read_filed_keys(self.ledger.sparkSession, self.ledger_paths).distinct()
+
+    def filed_ids(self, kind: str) -> DataFrame:
+        """Keys of one kind that were filed successfully; a key may repeat."""
+        if self.ledger_paths is None:
+            return successful_ids(self.ledger, kind)
+        return read_filed_keys(self.ledger.sparkSession, self.ledger_paths, kind).select("id")
 
     def lookups(self) -> Lookups:
         """Decoding lookups, fetched once and shared by every kind prepared from these inputs."""
@@ -201,7 +211,7 @@ class FilingInputs:
 
     def pending(self, kind: str, employer: Employer = DEFAULT_EMPLOYER,
                 pay_text: str = DEFAULT_PAY_TEXT) -> DataFrame:
-        return self.prepared(kind, employer, pay_text, successful_ids(self.ledger, kind))
+        return self.prepared(kind, employer, pay_text, self.filed_ids(kind))
 
 
 def build_filing_audit(inputs: FilingInputs) -> DataFrame:

@@ -68,30 +68,36 @@ def folder_reports(folder: DataFrame, requirements: DataFrame, as_of,
     return rows.withColumn("report", report_of_type(F.col("tipo_documento"), FOLDER_REPORTS))
 
 
+def _partition_files(spark: SparkSession, output_path: str, partition_cols: list[str], wanted: Column) -> DataFrame:
+    """Files of the partitions that match ``wanted``, with their rows."""
+    schema = ", ".join(f"{c} {'date' if c == 'mes' else 'string'}" for c in partition_cols)
+    return (spark.read.schema(schema).parquet(output_path).filter(wanted)
+            .groupBy(*partition_cols, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n")))
+
+
 def _write_partitioned(rows: DataFrame, output_path: str, partition_cols: list[str],
                        replaced: Column) -> DataFrame:
     """Write ``rows`` by partition and return how many rows each partition got.
 
     Partitions of an earlier run that match ``replaced`` and get no rows now are overwritten
-    with an empty file, so a rerun leaves nothing stale.  The rebalance hint clusters rows by
-    partition value so each gets a few large files rather than one file per scan task; AQE
-    splits the partition of a client holding a third of the rows across several writers.
+    with an empty file, so a rerun leaves nothing stale: they are those that still hold a file
+    from before.  The rebalance hint clusters rows by partition value so each gets a few large
+    files rather than one file per scan task; AQE splits the partition of a client holding a
+    third of the rows across several writers.
     """
     spark = rows.sparkSession
-    rows = reliable_checkpoint(rows)
-    counts = rows.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("n"))
+    before = []
     if path_exists(spark, output_path):
-        schema = ", ".join(f"{c} {'date' if c == 'mes' else 'string'}" for c in partition_cols)
-        folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]+$", 1)
-        stale = (spark.read.schema(schema).parquet(output_path).filter(replaced)
-                 .select(*partition_cols, folder.alias("_folder")).distinct()
-                 .join(counts, partition_cols, "left_anti").select("_folder").distinct().collect())
-        for r in stale:
-            rows.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(r["_folder"])
+        before = [r["file"] for r in _partition_files(spark, output_path, partition_cols, replaced).select("file").collect()]
     (rows.hint("rebalance", *partition_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(output_path))
-    return counts
+    if before:
+        kept = {r["file"] for r in _partition_files(spark, output_path, partition_cols, replaced).select("file").collect()}
+        for folder in {file.rsplit("/", 1)[0] for file in kept.intersection(before)}:
+            rows.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(folder)
+    written = _partition_files(spark, output_path, partition_cols, replaced)
+    return written.groupBy(*partition_cols).agg(F.sum("n").alias("n"))
 
 
 def _counts(spark: SparkSession, output_path: str, keys: list[str], schema: str) -> DataFrame:

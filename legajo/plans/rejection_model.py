@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from legajo.functions.dates import prepared_date_text, read_day_first, read_month_first
 from legajo.functions.keys import is_successful
 from legajo.functions.text import normalize_rut
-from legajo.operators.filed import exclude_filed, successful_ids, with_ledger_key
+from legajo.operators.filed import exclude_filed, with_ledger_key
 from legajo.plans.filings import HIRE, KEY, KEY_DATE, PRIMARY_DATE, PRIMARY_TEXT, FilingInputs
 from legajo.session import reliable_checkpoint
 
@@ -142,7 +142,7 @@ def filing_rejection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = FilingInputs.from_tables(spark, tables_dir)
     hires = reliable_checkpoint(features(inputs.prepared(HIRE)))
     train = reliable_checkpoint(training_rows(inputs, hires))
-    waiting = with_earlier_rejections(exclude_filed(hires, F.col(KEY), successful_ids(inputs.ledger, HIRE)),
+    waiting = with_earlier_rejections(exclude_filed(hires, F.col(KEY), inputs.filed_ids(HIRE)),
                                       inputs.ledger)
     first_half = key_share() < 0.5
     scores = [fit_rejection_model(train.filter(~half)).score(waiting.filter(half)) for half in (first_half, ~first_half)]

@@ -10,6 +10,12 @@ Appends are all or nothing.  Each load stores its rows under a load id and then,
 small file under ``_loads``, the list of its batches; only then do readers see its rows.
 What a stopped load left behind stays invisible, and its batches are stored anew.  Rows
 without a load id count as committed.
+
+Each load of a filing ledger also stores the keys that it filed successfully under ``_filed``, so a filing
+run reads these keys instead of every outcome ever recorded.
+
+Loads leave a file for each contract date that they touch.  ``compact_ledger`` copies a ledger
+of many small loads into a new folder with few files.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legajo.operators.filed import successful_ids, successful_keys
 from legajo.sources.files import path_exists
 
 FILING_LEDGER_COLUMNS = ["flujo", "id", "rut", "fecha_contrato", "estado", "detalle", "fecha_carga"]
@@ -35,6 +42,9 @@ CLIENT_LEDGER_SCHEMA = ("id string, cliente string, dominio string, endpoint str
 BATCH_COLUMN = "batch_id"
 LOAD_COLUMN = "load_id"
 LOADS_FOLDER = "_loads"
+KEYS_FOLDER = "_filed"
+# Rows of a load that one file of one contract date holds at most, about.
+FILE_ROWS = 1_000_000
 
 
 def read_filing_ledger(spark: SparkSession, paths: list[str] | str,
@@ -70,14 +80,42 @@ def _batch_lists(spark: SparkSession, path: str) -> DataFrame | None:
             .option("recursiveFileLookup", "true").parquet(lists))
 
 
+def _committed(rows: DataFrame, lists: DataFrame | None) -> DataFrame:
+    """``rows`` of committed loads and those without a load id, in one pass over them."""
+    if lists is None:
+        return rows.filter(F.col(LOAD_COLUMN).isNull())
+    none = rows.sparkSession.range(1).select(F.lit("").alias(LOAD_COLUMN))
+    loads = lists.select(LOAD_COLUMN).distinct().unionByName(none)
+    return rows.withColumn(LOAD_COLUMN, F.coalesce(LOAD_COLUMN, F.lit(""))).join(loads, LOAD_COLUMN, "left_semi")
+
+
 def _committed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     rows = spark.read.schema(f"{schema}, {LOAD_COLUMN} string").parquet(path)
-    lists = _batch_lists(spark, path)
-    unnamed = rows.filter(F.col(LOAD_COLUMN).isNull())
-    if lists is None:
-        return unnamed.drop(LOAD_COLUMN)
-    loads = lists.select(LOAD_COLUMN).distinct()
-    return unnamed.unionByName(rows.join(loads, LOAD_COLUMN, "left_semi")).drop(LOAD_COLUMN)
+    return _committed(rows, _batch_lists(spark, path)).drop(LOAD_COLUMN)
+
+
+def read_filed_keys(spark: SparkSession, paths: list[str] | str, flujo: str | None = None) -> DataFrame:
+    """``(flujo, id)`` of all filings that succeeded, of one kind if given; a key may repeat.
+
+    Ledgers that store their keys are not scanned themselves; for others, such as a landed table,
+    the keys are computed from the rows.
+    """
+    out = None
+    for path in [paths] if isinstance(paths, str) else paths:
+        if not path_exists(spark, path):
+            continue
+        stored = f"{path.rstrip('/')}/{KEYS_FOLDER}"
+        lists = _batch_lists(spark, path)
+        if lists is not None and path_exists(spark, stored):
+            keys = (spark.read.schema(f"{LOAD_COLUMN} string, flujo string, id string")
+                    .option("recursiveFileLookup", "true").parquet(stored))
+            keys = _committed(keys, lists).select("flujo", "id")
+            keys = keys if flujo is None else keys.filter(F.col("flujo") == F.lit(flujo))
+        else:
+            rows = _committed_rows(spark, path, FILING_LEDGER_SCHEMA)
+            keys = successful_keys(rows) if flujo is None else successful_ids(rows, flujo).select(F.lit(flujo).alias("flujo"), "id")
+        out = keys if out is None else out.unionByName(keys)
+    return spark.createDataFrame([], "flujo string, id string") if out is None else out
 
 
 def committed_batches(spark: SparkSession, path: str, by_kind: bool = False) -> DataFrame:
@@ -104,8 +142,7 @@ def _unlisted_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def append_filing_rows(rows: DataFrame, path: str) -> None:
     """Append ledger rows (with ``flujo`` and ``batch_id``) partitioned by kind and date.
 
-    ``rows`` is read twice, so callers pass a stored or checkpointed table.  The rebalance
-    hint gathers each date into few files and splits a date that holds much of the load.
+    ``rows`` is read several times, so callers pass a stored or checkpointed table.
     """
     _append(rows.select(*FILING_LEDGER_COLUMNS, BATCH_COLUMN), path, ["flujo", "fecha_contrato"])
 
@@ -115,17 +152,63 @@ def append_client_rows(rows: DataFrame, path: str) -> None:
     _append(rows.select(*CLIENT_LEDGER_COLUMNS, BATCH_COLUMN), path, [])
 
 
-def _append(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
+def compact_ledger(spark: SparkSession, path: str, target: str) -> None:
+    """Copy all committed rows of a filing ledger to the new folder ``target`` as one load.
+
+    Each contract date then has one file, or several if it is busy, and the batch lists and filed keys of all
+    loads lie together.  Batches recorded in ``path`` count as recorded in ``target``.  Nothing
+    in ``path`` changes; whoever runs the ledger switches to ``target`` while no load is under way.
+    """
+    if path_exists(spark, target):
+        raise FileExistsError(f"{target} exists already")
+    rows = _committed_rows(spark, path, f"{FILING_LEDGER_SCHEMA}, {BATCH_COLUMN} bigint")
+    _append(rows.select(*FILING_LEDGER_COLUMNS, BATCH_COLUMN), target, ["flujo", "fecha_contrato"],
+            committed_batches(spark, path, by_kind=True))
+
+
+def _append(rows: DataFrame, path: str, partition_cols: list[str], batches: DataFrame | None = None) -> None:
     spark, path = rows.sparkSession, path.rstrip("/")
     kinds = "flujo" in rows.columns
-    if path_exists(spark, path) and _batch_lists(spark, path) is None:
-        # The first listed load takes over the batches that the ledger holds without a list.
+    is_new = not path_exists(spark, path)
+    unlisted = not is_new and _batch_lists(spark, path) is None
+    if unlisted:
+        # The first listed load takes over the batches and keys that the ledger holds without a list.
+        if kinds:
+            _store_keys(_committed_rows(spark, path, FILING_LEDGER_SCHEMA), path, "unlisted")
         older = _unlisted_batches(spark, path, ("flujo string, " if kinds else "") + f"{BATCH_COLUMN} bigint")
         _commit(older, path, "unlisted")
     load = uuid.uuid4().hex
-    (rows.withColumn(LOAD_COLUMN, F.lit(load)).hint("rebalance", *partition_cols)
-     .write.mode("append").partitionBy(*partition_cols).parquet(path))
-    _commit(rows.select(*(["flujo"] if kinds else []), BATCH_COLUMN).distinct(), path, load)
+    if kinds and (is_new or path_exists(spark, f"{path}/{KEYS_FOLDER}")):
+        _store_keys(rows, path, load)
+    spread = _spread(rows, partition_cols) if partition_cols else rows.hint("rebalance")
+    spread.withColumn(LOAD_COLUMN, F.lit(load)).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    if batches is None:
+        batches = rows.select(*(["flujo"] if kinds else []), BATCH_COLUMN).distinct()
+    _commit(batches, path, load)
+
+
+def _spread(rows: DataFrame, partition_cols: list[str], file_rows: int | None = None) -> DataFrame:
+    """Deal folders out over the session's shuffle partitions, those with many rows over several.
+
+    A task writes its folders one after another, so a load with many dates needs many tasks
+    however small it is; that is why Spark may not merge them by size.
+    """
+    spark, file_rows = rows.sparkSession, file_rows or FILE_ROWS
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    busy = rows.groupBy(*partition_cols).count().filter(F.col("count") > file_rows).collect()
+    if not busy:
+        return rows.repartition(writers, *partition_cols)
+    # One row for every million rows of the load at most.
+    folder = F.xxhash64(*partition_cols)
+    files = spark.createDataFrame(busy).select(folder.alias("_folder"), F.ceil(F.col("count") / file_rows).alias("_files"))
+    salted = (rows.withColumn("_folder", folder).join(files, "_folder", "left")
+              .withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.coalesce("_files", F.lit(1)))))
+    return salted.repartition(writers, *partition_cols, "_file").select(rows.columns)
+
+
+def _store_keys(rows: DataFrame, path: str, load: str) -> None:
+    (successful_keys(rows).select(F.lit(load).alias(LOAD_COLUMN), "flujo", "id")
+     .write.mode("overwrite").parquet(f"{path}/{KEYS_FOLDER}/{load}"))
 
 
 def _commit(batches: DataFrame, path: str, load: str) -> None:

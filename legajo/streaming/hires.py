@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legajo.operators.filed import successful_ids
 from legajo.plans.filings import HIRE, FilingInputs, prepare_contract_filing, visible
 from legajo.session import work_path
 from legajo.sources.streams import stream_table, trigger_options
@@ -25,7 +24,7 @@ def run_pending_hires_stream(spark: SparkSession, tables_dir: str, output_path:
     static = FilingInputs.from_tables(spark, tables_dir)
     contracts = stream_table(spark, tables_dir, "contracts", max_files_per_trigger)
     rows = visible(prepare_contract_filing(contracts, static.employees, static.code_lists, HIRE,
-                                           filed=successful_ids(static.ledger, HIRE)))
+                                           filed=static.filed_ids(HIRE)))
     query = (rows.writeStream.format("parquet").option("path", output_path)
              .option("checkpointLocation", checkpoint_path)
              .outputMode("append").trigger(**trigger_options(processing_time)).start())
