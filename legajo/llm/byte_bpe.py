@@ -3,7 +3,8 @@
 Every task cuts its texts with the tokenizer's split pattern and encodes each distinct match
 once.  A recursive query holds one row for each token position of those matches, joins
 neighbouring tokens to the merge table, and contracts the leftmost pair of least rank of each
-match until none is left.  Decoding joins token positions to the vocabulary and aggregates the
+match until none is left.  As each step of the query goes over all tokens of a match, the rare matches
+of hundreds of bytes contract the same pairs from a heap.  Decoding joins token positions to the vocabulary and aggregates the
 bytes in order.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import duckdb
@@ -32,9 +33,11 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # These bound a task's memory and do not change results: matches encoded by one recursive query,
 # tokens decoded by one query, matches remembered, and characters of a text cut in one go.
 WORDS_PER_QUERY = 20_000
-TOKENS_PER_QUERY = 500_000
-WORDS_REMEMBERED = 300_000
+TOKENS_PER_QUERY = 250_000
+WORDS_REMEMBERED = 150_000
 LONG_TEXT = 1_000_000
+# Matches of more bytes are contracted from a heap.
+LONG_WORD = 256
 
 # ``after`` is the position of the token to the right, ``beyond`` that of the one after it.
 _ENCODE = """
@@ -70,28 +73,57 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
+def merge_table(ranks: dict[bytes, int]) -> pa.Table:
+    """Every pair of tokens that joins to another one."""
+    splits = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items()
+              for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+    left, right, merged = (pa.array(x, pa.int32()) for x in zip(*splits))
+    return pa.table({"left_id": left, "right_id": right, "merged": merged})
+
+
 class BytePairCoder:
     """Encodes and decodes texts with one in-process DuckDB connection of bounded memory."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, merges: pa.Table | None = None):
         self.ranks = ranks
         self.pattern = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
-        splits = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items()
-                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        left, right, merged = (pa.array(x, pa.int32()) for x in zip(*splits))
-        merges = pa.table({"left_id": left, "right_id": right, "merged": merged})
         # One character a byte, so that text aggregates can join tokens that cut characters.
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()),
                                "chars": pa.array(t.decode("latin-1") for t in ranks)})
-        for name, rows in (("merges", merges), ("vocabulary", vocabulary)):
+        for name, rows in (("merges", merges or merge_table(ranks)), ("vocabulary", vocabulary)):
             self.db.register("incoming", rows)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
             self.db.unregister("incoming")
 
+    def close(self) -> None:
+        """Give back the memory of the connection and of remembered matches."""
+        self.db.close()
+        self.known, self.older = {}, {}
+
+    def _contract(self, word: bytes) -> bytes:
+        """Ids of a long match: its leftmost pair of least rank contracts until none is left."""
+        tokens: list[bytes | None] = [word[k:k + 1] for k in range(len(word))]
+        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+        heap = [(rank, k, word[k:k + 2]) for k in range(len(word) - 1) if (rank := self.ranks.get(word[k:k + 2])) is not None]
+        heapify(heap)
+        while heap:
+            _, left, merged = heappop(heap)
+            right = after[left]
+            if tokens[left] is None or right == len(word) or tokens[left] + tokens[right] != merged:
+                continue
+            tokens[left], tokens[right] = merged, None
+            after[left] = beyond = after[right]
+            if beyond < len(word):
+                before[beyond] = left
+            for a, b in ((before[left], left), (left, beyond)):
+                if a >= 0 and b < len(word) and (rank := self.ranks.get(tokens[a] + tokens[b])) is not None:
+                    heappush(heap, (rank, a, tokens[a] + tokens[b]))
+        return np.array([self.ranks[t] for t in tokens if t is not None], dtype="<u4").tobytes()
+
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of ``words``, as little-endian 32-bit integers."""
         data = [w.encode() for w in words]
@@ -118,6 +150,8 @@ class BytePairCoder:
             if ids is None:
                 whole = self.ranks.get(word.encode())
                 ids = None if whole is None else whole.to_bytes(4, "little")
+            if ids is None and len(word) > LONG_WORD // 4 and len(data := word.encode()) > LONG_WORD:
+                ids = self._contract(data)
             if ids is None:
                 new.append(word)
             else:
@@ -159,12 +193,6 @@ class BytePairCoder:
         return [b"".join(p) for p in parts]
 
 
-@lru_cache(maxsize=1)
-def _coder(rank_lines: bytes, pattern: str) -> BytePairCoder:
-    """One coder for each worker process, kept from task to task."""
-    return BytePairCoder(parse_ranks(rank_lines), pattern)
-
-
 def encode_texts(df: DataFrame, rank_file: str, text_col: str = "text", ids_col: str = "token_ids",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Replace ``text_col`` by ``ids_col``: binary, the ids as little-endian unsigned 32-bit integers.
@@ -186,15 +214,18 @@ def decode_ids(df: DataFrame, rank_file: str, ids_col: str = "token_ids", bytes_
 
 def _map_column(df, rank_file, pattern, source, target, convert) -> DataFrame:
     with open(rank_file, "rb") as f:
-        lines = df.sparkSession.sparkContext.broadcast(f.read())
+        ranks = parse_ranks(f.read())
+    shared = df.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
     kept = [c for c in df.columns if c != source and c != target]
 
     def run(batches):
-        coder = _coder(lines.value, pattern)
+        ranks, merges = shared.value
+        coder = BytePairCoder(ranks, pattern, merges)
         for part in text_slices(batches, source):
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in kept), pa.array(convert(coder, part.column(source)), pa.binary())],
                 names=[*kept, target])
+        coder.close()
 
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(target, T.BinaryType())])
     return df.mapInArrow(run, schema)

@@ -23,6 +23,8 @@ FACTORS = 8
 # The machine is fitted on at most this many labelled documents, drawn by hash of their id.
 TRAINING_DOCUMENTS = 8_000
 THRESHOLD = 0.3
+# Texts whose features are held at once, over a thousand numbers each.
+SLICE_ROWS = 512
 
 _KINDS = np.zeros((4, 256), dtype=np.float32)
 _KINDS[0, ord("A"):ord("Z") + 1] = 1
@@ -128,7 +130,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
             .join(F.broadcast(chosen), "_id").select("_label", "_text"))
 
     def extract(batches):
-        for part in text_slices(batches, "_text", 1 << 18):
+        for part in text_slices(batches, "_text", 1 << 18, SLICE_ROWS):
             found = text_features(part.column("_text")).astype("<f4")
             yield pa.RecordBatch.from_arrays(
                 [part.column("_label"), pa.array([r.tobytes() for r in found], pa.binary())],
@@ -147,7 +149,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, text_col: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for part in text_slices(batches, text_col, 1 << 18):
+        for part in text_slices(batches, text_col, 1 << 18, SLICE_ROWS):
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in kept),
                  pa.array(shared.value.score(text_features(part.column(text_col))), pa.float64())],

@@ -32,14 +32,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str | int,
-                max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``max_bytes`` in one column; a longer value stays whole."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str | int, max_bytes: int = 1 << 20,
+                max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most ``max_rows`` and about ``max_bytes`` in one column; a longer
+    value stays whole."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // max_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        full = np.arange(max_rows, batch.num_rows, max_rows)
+        cuts = [0, *np.union1d(np.flatnonzero(np.diff(part)) + 1, full).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
