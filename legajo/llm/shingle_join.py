@@ -5,6 +5,10 @@ on the value of a sampled shingle (a min-hash of the set), with 1.25 samples at
 so that a pair of similarity 0.8 is expected to stay together in one node at every depth.  Nodes
 that are small enough are compared by brute force, first on min-hash sketches, then exactly.  Pairs
 are lost with depth, so documents in deep nodes take part in as many repetitions as the recall needs.
+
+Splitting never parts a large group of near copies.  So documents like a common representative form a
+dense group first.  Its members are compared with each other once, in blocks, and meet in the
+paths only with documents of other groups; nodes of one dense group alone are left out.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ REPETITIONS = 10
 # Nodes of up to NODE_ROWS are compared; deeper than MAX_DEPTH, larger ones are compared in blocks.
 NODE_ROWS = 512
 MAX_DEPTH = 7
+BLOCK_ROWS = 1024
+# Dense groups are looked for among documents that share one of so many sketch values.
+DENSE_VALUES = 6
 
 
 def _text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,14 +80,32 @@ def repetitions_for(depth: int, recall: float = RECALL) -> int:
     return repetitions
 
 
+def dense_groups(sketches: DataFrame, node_rows: int = NODE_ROWS) -> DataFrame:
+    """``(id, dense)`` of documents whose sketch is like that of a representative, ``dense``.
+
+    The least id of each sketch value that over ``node_rows`` documents share represents them.
+    """
+    values = sketches.select("id", F.posexplode(F.slice("sketch", 1, DENSE_VALUES))).select("id", F.xxhash64("pos", "col").alias("node"))
+    common = (values.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("dense"))
+              .filter(F.col("n") > node_rows).select("node", "dense"))
+    near = values.join(common, "node").select("id", "dense").distinct()
+    both = (near.join(sketches.select("id", "sketch"), "id")
+            .join(sketches.select(F.col("id").alias("dense"), F.col("sketch").alias("other")), "dense"))
+    agree = F.size(F.filter(F.zip_with("sketch", "other", lambda a, b: a == b), lambda same: same))
+    return both.filter(agree >= LEAST_AGREEMENT * SKETCH).groupBy("id").agg(F.min("dense").alias("dense"))
+
+
 def chosen_path_nodes(sketches: DataFrame, node_rows: int = NODE_ROWS, max_depth: int = MAX_DEPTH,
                       recall: float = RECALL) -> DataFrame:
     """``(id, node, n)``: the nodes of two or more documents in which each document ends.
 
+    ``sketches`` has ``id``, ``sketch`` and perhaps ``dense``; nodes within one dense group are left out.
     The depth that a document reaches in the first repetitions decides how many more it takes part in.
     """
+    if "dense" not in sketches.columns:
+        sketches = sketches.withColumn("dense", F.col("id"))
     first = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(REPETITIONS - 1).cast("long"))).alias("node")
-    ended, deeper = _paths(sketches.select("id", "sketch", first), sketches, node_rows, max_depth)
+    ended, deeper = _paths(sketches.select("id", "dense", "sketch", first), sketches, node_rows, max_depth)
     wanted = [repetitions_for(depth, recall) for depth in range(1, max_depth + 1)]
     if wanted[len(deeper)] > REPETITIONS:
         reached = None
@@ -89,7 +114,7 @@ def chosen_path_nodes(sketches: DataFrame, node_rows: int = NODE_ROWS, max_depth
             reached = rows if reached is None else reached.unionByName(rows)
         reached = reached.groupBy("id").agg(F.max("wanted").alias("wanted")).filter(F.col("wanted") > REPETITIONS)
         more = F.explode(F.sequence(F.lit(REPETITIONS).cast("long"), F.col("wanted").cast("long") - 1)).alias("node")
-        ended = ended.unionByName(_paths(sketches.join(reached, "id").select("id", "sketch", more), sketches, node_rows, max_depth)[0])
+        ended = ended.unionByName(_paths(sketches.join(reached, "id").select("id", "dense", "sketch", more), sketches, node_rows, max_depth)[0])
     return ended
 
 
@@ -101,9 +126,10 @@ def _paths(rows: DataFrame, sketches: DataFrame, node_rows: int, max_depth: int)
         second = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(SKETCH))
         two = (F.pmod(F.xxhash64("node", F.lit(3)), F.lit(4)) == 0) & (first != second)
         value = lambda at: F.xxhash64("node", at, F.get("sketch", at.cast("int")))
-        nodes = rows.select("id", F.explode(F.when(two, F.array(value(first), value(second)))
+        nodes = rows.select("id", "dense", F.explode(F.when(two, F.array(value(first), value(second)))
                                             .otherwise(F.array(value(first)))).alias("node"))
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        sizes = (nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("dense").alias("low"), F.max("dense").alias("high"))
+                 .filter("low < high").select("node", "n"))
         nodes = stored(nodes.join(sizes, "node"), "path_nodes")
         small = nodes if depth == max_depth - 1 else nodes.filter(F.col("n") <= node_rows)
         small = small.select("id", "node", "n")
@@ -112,13 +138,13 @@ def _paths(rows: DataFrame, sketches: DataFrame, node_rows: int, max_depth: int)
         if depth == max_depth - 1 or large.isEmpty():
             break
         deeper.append(large)
-        rows = large.select("id", "node").join(sketches.select("id", "sketch"), "id")
+        rows = large.select("id", "dense", "node").join(sketches.select("id", "sketch"), "id")
     return ended, deeper
 
 
-def _in_blocks(nodes: DataFrame, node_rows: int) -> DataFrame:
-    """Cut each node larger than ``node_rows`` into blocks and pair every two of them."""
-    blocks = F.ceil(F.col("n") / node_rows).cast("int")
+def _in_blocks(nodes: DataFrame, block_rows: int) -> DataFrame:
+    """Cut each node larger than ``block_rows`` into blocks and pair every two of them."""
+    blocks = F.ceil(F.col("n") / block_rows).cast("int")
     return (nodes.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -129,14 +155,14 @@ def _candidates(table: pa.Table, starts: np.ndarray):
     """Pairs of like sketches that have no smaller node in common, so each pair is met once."""
     n = table.num_rows
     sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(n, SKETCH)
-    node, block = table["node"].to_numpy(), table["block"].to_numpy()
+    node, block, dense = (table[c].to_numpy() for c in ("node", "block", "dense"))
     halves = table["low"].to_numpy() != table["high"].to_numpy()
     nodes = table["nodes"].combine_chunks()
     lengths = nodes.value_lengths().to_numpy()
     grid = np.full((n, lengths.max()), np.iinfo(np.int64).max)
     grid[np.arange(grid.shape[1]) < lengths[:, None]] = nodes.flatten().to_numpy()
     for left, right in pairs_within(starts):
-        ok = ~(halves[left] & (block[left] == block[right]))
+        ok = ~(halves[left] & (block[left] == block[right])) & (dense[left] != dense[right])
         left, right = left[ok], right[ok]
         agree = np.zeros(len(left), dtype=np.int16)
         for k in range(SKETCH):
@@ -226,7 +252,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sketches = stored(docs.mapInArrow(_sketches, "id long, key1 long, key2 long, sketch array<int>"), "sketches")
     groups = stored(sketches.groupBy("key1", "key2").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")), "copy_groups")
     single = stored(sketches.join(groups.select(F.col("rep").alias("id"), "copies"), "id").select("id", "copies", "sketch"), "sketches")
-    near = near_members(chosen_path_nodes(single), single)
+    grouped = stored(single.join(dense_groups(single), "id", "left").withColumn("dense", F.coalesce("dense", "id")), "sketches")
+    sizes = grouped.groupBy("dense").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    groups_alone = grouped.select("id", "dense").join(sizes, "dense").select("id", F.xxhash64(F.lit("dense"), "dense").alias("node"), "n")
+    near = near_members(chosen_path_nodes(grouped), grouped).unionByName(near_members(groups_alone, single))
     sets = docs.join(near.select("id").distinct(), "id").mapInArrow(_sets, "id long, shingles binary")
     links = verified_links(near, sets, similarity)
     classes = components(links.select(F.col("id").alias("a"), F.col("label").alias("b")))
@@ -243,11 +272,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def near_members(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
     """Members of ``nodes`` (``id``, ``node``, ``n``) with a partner of like sketch there.
 
-    ``sketches`` has ``id``, ``copies`` and ``sketch``.
+    ``sketches`` has ``id``, ``copies`` and ``sketch``; with ``dense``, documents of the same dense
+    group are no partners.
     """
     places = nodes.groupBy("id").agg(F.collect_set("node").alias("nodes"))
-    names = ["id", "node", "block", "low", "high", "copies", "sketch", "nodes"]
-    rows = _in_blocks(nodes, NODE_ROWS).join(sketches.join(places, "id"), "id").select(names)
+    names = ["id", "node", "block", "low", "high", "dense", "copies", "sketch", "nodes"]
+    if "dense" not in sketches.columns:
+        sketches = sketches.withColumn("dense", F.col("id"))
+    rows = nodes.select("id", "node", "n").join(sketches.join(places, "id"), "id")
+    rows = _in_blocks(rows, BLOCK_ROWS).select(names)
     return stored(_by_node(rows).mapInArrow(_with_candidates, rows.schema), "near_members")
 
 

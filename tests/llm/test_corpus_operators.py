@@ -137,6 +137,25 @@ def test_large_groups_keep_their_pairs(spark):
     assert together.mean() >= 0.998
 
 
+def test_links_within_and_across_dense_groups(spark, monkeypatch):
+    """Two large groups of near copies, texts between them, and others, against brute force."""
+    groups = shingle_join.dense_groups
+    monkeypatch.setattr(shingle_join, "dense_groups", lambda rows: groups(rows, node_rows=10))
+    monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 8)
+    texts = []
+    for start, changes in [(0, 1)] * 30 + [(0, 2)] * 15 + [(7, 1)] * 30 + [(4, 1)] * 5 + [(30, 0)] * 3:
+        words = [f"w{i}" for i in range(start, 100 + start)]
+        for _ in range(changes):
+            words[RNG.randrange(100)] = f"x{RNG.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k:k + 5]) for k in range(96)} for w in map(str.split, texts)]
+    near = np.array([[len(a & b) >= 0.8 * len(a | b) - 1e-9 for b in sets] for a in sets])
+    found = shingle_join.similar_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_links for r in found] == (near.sum(1) - 1).tolist()
+    reached = np.linalg.matrix_power(near.astype(float), 8) > 0
+    assert [r.class_id for r in found] == reached.argmax(1).tolist()
+
+
 def test_repeated_passages(spark):
     shared, short = text(51), text(40)
     texts = ODD + [f"{text(30)} {shared} {text(30)}", f"{text(9)}\n{text(5)} {shared}", f"{text(20)} {short} {text(9)}",
