@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legajo.llm.tables import stored
+from legajo.llm.tables import discard, stored
 
 PAIRS_AT_ONCE = 200_000
 
@@ -95,9 +95,10 @@ def components(edges: DataFrame) -> DataFrame:
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        edges = stored(small.select("a", F.col("m").alias("b"))
-                       .unionByName(small.filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-                       .distinct(), "component_edges")
+        before, edges = edges, stored(
+            small.select("a", F.col("m").alias("b"))
+            .unionByName(small.filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "component_edges")
+        discard(before)
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             break

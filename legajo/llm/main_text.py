@@ -1,7 +1,9 @@
 """Main text of web pages as their maximum-scoring run of words and tags.
 
 Words score by the kind of element they stand in and tags score negative, with weights learned from
-pages whose content is marked; one linear scan finds the contiguous run of greatest sum.
+pages whose content is marked; one linear scan finds the contiguous run of greatest sum.  Adverts,
+comments and the like are left out of the text wherever they stand, so they neither add to a run nor
+break it; menus, headers and footers of the page itself do break it.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ TRAINING_PAGES = 1_000
 MARKED = {"article", "main"}
 # Elements whose text is never part of the main text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
+# Of these, the ones that frame the content of a page unless an article holds them.
+FRAME = {"nav", "header", "footer", "menu"}
+REMOVED = {"aside", "frame"}
 HIDDEN = r"script|style|template|noscript|iframe|svg|textarea|title"
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup "
              "time tt u var wbr".split())
@@ -39,6 +44,7 @@ ASIDE_NAMES = set("ad ads advert advertisement advertising banner breadcrumb bre
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-z][^>]*(?:>|\Z)|[^<]+|<", re.I | re.S)
+_HAS_MARKED = re.compile("<(?:article|main)[\\s>]", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
@@ -50,7 +56,8 @@ def _names_aside(attributes: str) -> bool:
 def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
     """``(kind, value, place, marked)`` for each tag and text of a page, in order.
 
-    ``place`` is ``aside`` within an element that is no content, else the nearest block element.  An
+    ``place`` is ``aside`` within an element that is no content, ``frame`` if that element frames the
+    page, else the nearest block element.  An
     article or main element is content again where only names of its wrappers say otherwise, unless
     an outer article holds it, as with comments and teasers.  ``marked`` tells whether an article or main element holds the token.
     """
@@ -72,13 +79,13 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
                 stack.pop()
             _, place, marked = stack[-1]
             if name in MARKED:
-                within = place == "aside" and any(outer in ASIDE or outer == "article" for outer, *_ in stack)
-            else:
-                within = place == "aside" or name in ASIDE or name not in {"body", "html"} and _names_aside(attributes)
-            if within:
-                place = "aside"
+                within = place in REMOVED and any(outer in ASIDE or outer == "article" for outer, *_ in stack)
             else:
+                within = place in REMOVED or name in ASIDE or name not in {"body", "html"} and _names_aside(attributes)
+            if not within:
                 place = name
+            elif place not in REMOVED:
+                place = "frame" if name in FRAME and not marked else "aside"
             stack.append((name, place, marked or name in MARKED))
         yield "tag", name, *stack[-1][1:]
 
@@ -98,25 +105,46 @@ def learn_weights(counts: dict[tuple[str, str, bool], int]) -> dict[tuple[str, s
     return weights
 
 
-def main_text(page: str, weights: dict[tuple[str, str], float]) -> str:
-    """The text of the best run of tokens: blocks in page order, white space as single spaces."""
-    best, best_run, total, start, tokens = 0.0, (0, 0), 0.0, 0, []
-    for kind, value, place, _ in page_tokens(page):
+def scored_tokens(page: str, weights: dict[tuple[str, str], float]) -> tuple[list[str], list[float]]:
+    """What each token of a page adds to its text, and its score.
+
+    On a page with an article or main element, words outside of it count against a run.
+    """
+    texts, scores = [], []
+    has_marked = _HAS_MARKED.search(page) is not None
+    for kind, value, place, marked in page_tokens(page):
         if kind == "tag":
-            score = min(weights.get(("tag", value), -0.1), 0.0)
-            tokens.append("" if value in INLINE else " ")
+            scores.append(0.0 if place == "aside" else min(weights.get(("tag", value), -0.1), 0.0))
+            texts.append("" if value in INLINE else " ")
+        elif place == "aside":
+            scores.append(0.0)
+            texts.append("")
         else:
             value = html.unescape(value)
-            default = -1.0 if place == "aside" else 1.0
-            weight = weights.get(("text", place), default)
-            score = len(value.split()) * (min(weight, default) if place == "aside" else weight)
-            tokens.append("" if place == "aside" else value)
+            weight = weights.get(("text", place), 1.0)
+            if place == "frame" or has_marked and not marked:
+                weight = min(weight, -1.0)
+            scores.append(len(value.split()) * weight)
+            texts.append("" if place == "frame" else value)
+    return texts, scores
+
+
+def best_run(scores: list[float]) -> tuple[int, int]:
+    """First token and end of the contiguous run of greatest sum; an empty one if no score is positive."""
+    best, found, total, start = 0.0, (0, 0), 0.0, 0
+    for k, score in enumerate(scores):
         if total <= 0:
-            total, start = 0.0, len(tokens) - 1
+            total, start = 0.0, k
         total += score
         if total > best:
-            best, best_run = total, (start, len(tokens))
-    return " ".join("".join(tokens[slice(*best_run)]).split())
+            best, found = total, (start, k + 1)
+    return found
+
+
+def main_text(page: str, weights: dict[tuple[str, str], float]) -> str:
+    """The text of the best run of tokens: blocks in page order, white space as single spaces."""
+    texts, scores = scored_tokens(page, weights)
+    return " ".join("".join(texts[slice(*best_run(scores))]).split())
 
 
 def train_page_weights(pages: DataFrame, html_col: str = "html", max_pages: int = TRAINING_PAGES) -> dict:
@@ -138,14 +166,18 @@ def train_page_weights(pages: DataFrame, html_col: str = "html", max_pages: int
         if rows:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["kind", "name", "marked", "n"])
 
-    # One row for each element name; names outside a few hundred frequent ones keep the default.
+    # One row for each element name of the sample.
     total = (sample.mapInArrow(count, "kind string, name string, marked boolean, n long")
-             .groupBy("kind", "name", "marked").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "kind", "name", "marked").limit(500))
+             .groupBy("kind", "name", "marked").agg(F.sum("n").alias("n")))
     return learn_weights({(r["kind"], r["name"], r["marked"]): r["n"] for r in total.collect()})
 
 
 def extract_main_text(pages: DataFrame, weights: dict, html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """Replace ``html_col`` by ``text_col``, empty where a page is null or has no main text."""
+    """Replace ``html_col`` by ``text_col``, empty where a page is null or has no main text.
+
+    All other columns and all rows stay, repeated ones too, and an empty table gives an empty result.  Of equally good runs the
+    first counts.
+    """
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
 
     def run(batches):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from legajo.llm.linking import components
 from legajo.llm.shingle_join import SKETCH, near_members, verified_links
 from legajo.llm.shingles import joined_texts, min_hashes, mix, shingle_hashes, word_hashes
-from legajo.llm.tables import read_corpus_table, stored, text_slices
+from legajo.llm.tables import discard, read_corpus_table, stored, text_slices
 
 PARAGRAPH_WORDS = 50
 PASSAGE_WORDS = 51
@@ -163,6 +163,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = (windows.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), alike.alias("alike"))
               .filter("low < high").select("key", "alike"))
     hits = stored(windows.join(shared, "key"), "window_hits")
+    discard(windows)
     whole = hits.filter("alike").select(
         "doc", F.greatest(F.col("start") - PLACES + 1, F.lit(0)).cast("long").alias("start"), F.col("end").cast("long"),
         F.col("key").alias("key1"), F.col("around").alias("key2"))
@@ -181,8 +182,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = stored(docs.join(wanted, "doc"), "passage_texts")
     runs = texts.join(partial, "doc").mapInArrow(_runs, "doc long, start long, end long, key1 long, key2 long")
     found = stored(runs.unionByName(whole).unionByName(_similar_paragraphs(paragraphs, groups, near, texts)), "found_passages")
-    matches = stored(found.join(_in_two_documents(found, "key1", "key2"), ["key1", "key2"]), "matches")
-    placed = stored(_placed(matches), "passages")
+    discard(hits, paragraphs, groups, texts)
+    placed = stored(_placed(found.join(_in_two_documents(found, "key1", "key2"), ["key1", "key2"])), "passages")
+    discard(found)
     firsts = placed.groupBy("key1", "key2").agg(F.min("at").alias("b"))
     classes = components(placed.select("key1", "key2", F.col("at").alias("a")).distinct().join(firsts, ["key1", "key2"]).select("a", "b"))
     spans = placed.groupBy("at").agg(F.max("end").alias("end")).join(classes.withColumnRenamed("id", "at"), "at")

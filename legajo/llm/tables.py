@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,10 @@ from legajo.session import work_path
 from legajo.sources.tables import table_path
 
 
+# Folders of the tables that ``stored`` wrote in this run.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -29,7 +34,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to a fresh shared folder and read back, which cuts its lineage."""
     path = work_path(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables from ``stored`` once everything computed from them is stored itself."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str | int, max_bytes: int = 1 << 20,

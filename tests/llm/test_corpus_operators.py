@@ -270,6 +270,28 @@ def test_names_of_a_wrapper_leave_its_article(wrapper):
     assert main_text.main_text(page, {}) == "The whole story."
 
 
+@pytest.mark.parametrize("words", [1, 30, 400])
+@pytest.mark.parametrize("block", ["<div class='ad'>{}</div>", "<div id='comments'><p>{}</p></div>", "<aside><ul><li>{}</ul></aside>"])
+@pytest.mark.parametrize("wrapper", ["article", "div", "section"])
+def test_text_on_both_sides_of_an_advert_stays(words, block, wrapper):
+    page = (f"<body><nav><a>Home</a> <a>News and more</a></nav><{wrapper}><p>{'before ' * 20}</p>{block.format('buy ' * words)}<p>{'after ' * 7}</p>"
+            f"</{wrapper}><footer>All rights reserved by us</footer></body>")
+    assert main_text.main_text(page, {}) == " ".join(["before"] * 20 + ["after"] * 7)
+
+
+def test_region_is_the_best_of_all_runs(spark):
+    marked = "<body><nav><a>x y</a></nav><article><h1>t</h1><p>a b c d</p></article><div>q r</div><footer>z</footer></body>"
+    weights = main_text.train_page_weights(spark.createDataFrame([(marked,)] * 3, "html string"))
+    parts = ["<p>", "</p>", "<li><a>go</a></li>", "<div>", "</div>", "one two three", "<table><tr><td>5", "<nav>menu here</nav>",
+             "<td>", "a much longer sentence with many words in it", "<br>", "<div class=ad>buy</div>"]
+    for _ in range(200):
+        texts, scores = main_text.scored_tokens("".join(RNG.choices(parts, k=RNG.randint(0, 25))), weights)
+        upto = np.concatenate([[0], np.cumsum(scores)])
+        best = max(upto[j] - upto[i] for i in range(len(upto)) for j in range(i, len(upto)))
+        start, end = main_text.best_run(scores)
+        assert upto[end] - upto[start] == pytest.approx(best)
+
+
 def test_warc_round_trip(spark, tmp_path):
     payloads = [(t or "").encode() for t in ODD] + ["é".encode() * 3000 + b"\r\n" * 40, b"a b"]
     rows = [(i, None if i == 1 else f"http://x/{i} y", bytearray(p)) for i, p in enumerate(payloads)]
