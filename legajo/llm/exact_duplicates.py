@@ -21,6 +21,10 @@ from legajo.llm.tables import read_corpus_table, stored, text_slices
 
 KEY_BITS = 60
 BUCKET_TEXTS = 16_384
+# Above so many buckets on average they hold more texts instead, so the directory stays small.
+MAX_BUCKETS = 1 << 15
+# Buckets that one owner task takes; they are read in order, one text after the other.
+OWNER_BUCKETS = 8
 # Prefix bits counted in one pass over the keys; deeper buckets take another pass.
 BITS_PER_PASS = 12
 
@@ -49,6 +53,8 @@ def build_directory(keys: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> list[i
         below = keys.filter(prefix.isin(overfull)) if depth else keys
         counts = dict(below.groupBy(F.shiftright("key", KEY_BITS - depth - bits).alias("p"))
                       .agg(F.count(F.lit(1)).alias("n")).collect())
+        if not depth:
+            bucket_texts = max(bucket_texts, sum(counts.values()) // MAX_BUCKETS)
         again, largest = [], 0
         for root in overfull:
             leaves = np.array([counts.get((root << bits) + i, 0) for i in range(1 << bits)], dtype=np.int64)
@@ -125,7 +131,8 @@ def _chain(batches):
 def build_index(docs: DataFrame, keys: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     """The index on shared files: ``sha256``, ``keep_id`` and ``group_size`` of each distinct text."""
     starts = np.array(build_directory(keys, bucket_texts), dtype=np.int64)
-    owners = min(len(starts), max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = min(len(starts), max(partitions, len(starts) // OWNER_BUCKETS))
     entries = docs.select("id", "text").mapInArrow(
         _combine(starts), "bucket int, key long, sha256 binary, bytes binary, keep_id long, group_size long")
     owner = F.floor(F.col("bucket") * owners / len(starts)).cast("int")

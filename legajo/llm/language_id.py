@@ -22,13 +22,13 @@ from legajo.llm.tables import read_corpus_table, text_slices
 GRAM_BYTES = 5
 SLOT_BITS = 21
 PROBES = 2
-MAX_LANGUAGES = 64
+# A mask of 64 bits for every 64 languages; their numbers take a byte.
+MASK_BITS = 64
+MAX_LANGUAGES = 256
 # The filter learns from at most this many documents of each language, drawn by hash of their id.
 TRAINING_DOCUMENTS = 1_500
-# An n-gram belongs to a language if this share of its training documents holds it (and two do,
-# unless the language has fewer than FEW_DOCUMENTS).
-MIN_SHARE = 0.004
-FEW_DOCUMENTS = 50
+# An n-gram belongs to a language if as many of its n training documents hold it as the fourth root of n.
+LEAST_POWER = 0.25
 UNDETERMINED = "und"
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -67,25 +67,31 @@ def gram_slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Languages in order of their bits, most frequent first, and the bitmask of every slot."""
+    """Languages in order of their bits, most frequent first, and the bitmasks of all slots, those of
+    the first 64 languages before those of the next."""
     languages: list[str]
     masks: np.ndarray
 
     def __post_init__(self):
-        bits = np.arange(len(self.languages), dtype=self.masks.dtype)
-        filled = np.array([((self.masks >> b) & 1).mean() for b in bits])
+        filled = np.array([self._has(self.masks.reshape(-1, 1 << SLOT_BITS)[k // MASK_BITS], k).mean()
+                           for k in range(len(self.languages))])
         self.false_share = filled ** PROBES
 
+    def _has(self, masks: np.ndarray, language: int) -> np.ndarray:
+        return (masks >> masks.dtype.type(language % MASK_BITS)) & 1
+
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language of each text and how much of its evidence points to it, from 0 to 1."""
         n = len(texts)
         grams, doc = text_grams(texts)
-        found = np.bitwise_and.reduce([self.masks[slots] for slots in gram_slots(grams)])
+        slots = gram_slots(grams)
         total = np.maximum(np.bincount(doc, minlength=n), 1)
         shares = np.empty((n, max(1, len(self.languages))))
         shares[:] = 0
         for k, false in enumerate(self.false_share):
-            hits = np.bincount(doc, weights=(found >> self.masks.dtype.type(k)) & 1, minlength=n) / total
+            if k % MASK_BITS == 0:
+                found = np.bitwise_and.reduce([self.masks[(k // MASK_BITS << SLOT_BITS) + s.astype(np.int64)] for s in slots])
+            hits = np.bincount(doc, weights=self._has(found, k), minlength=n) / total
             shares[:, k] = np.clip((hits - false) / max(1 - false, 1e-9), 0, 1)
         best = shares.argmax(1)
         score = shares.max(1) / np.maximum(shares.sum(1), 1e-9)
@@ -131,25 +137,31 @@ def train_language_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def slots(batches):
         for part in batches:
             keys = np.asarray(part.column("key")).view(np.uint64)
-            bits = np.uint64(1) << (keys & np.uint64(255))
-            where = gram_slots(keys >> np.uint64(8))
+            language = keys & np.uint64(255)
+            bits = np.uint64(1) << (language % np.uint64(MASK_BITS))
+            first = language // np.uint64(MASK_BITS) << np.uint64(SLOT_BITS)
+            where = [first + slot for slot in gram_slots(keys >> np.uint64(8))]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(where).astype(np.int64)),
                                               pa.array(np.tile(bits, PROBES).view(np.int64))], names=["slot", "mask"])
 
-    least = [1 if r["count"] < FEW_DOCUMENTS else max(2, int(MIN_SHARE * min(r["count"], max_documents))) for r in counts]
+    least = [round(min(r["count"], max_documents) ** LEAST_POWER) for r in counts]
     least = F.element_at(F.array(*map(F.lit, least)), (F.col("key").bitwiseAND(255) + 1).cast("int"))
     common = (sample.mapInArrow(grams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
               .filter(F.col("n") >= least))
     filled = (common.select("key").mapInArrow(slots, "slot long, mask long")
               .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow())
-    masks = np.zeros(1 << SLOT_BITS, dtype)
+    masks = np.zeros(-(-len(languages) // MASK_BITS) << SLOT_BITS, dtype)
     masks[filled["slot"].to_numpy()] = filled["mask"].to_numpy().view(np.uint64).astype(dtype)
     return LanguageFilter(languages, masks)
 
 
 def identify_language(docs: DataFrame, model: LanguageFilter, text_col: str = "text", lang_col: str = "lang_pred",
                       score_col: str = "score") -> DataFrame:
-    """Replace ``text_col`` by a language and its score; ``und`` and 0 without any letter."""
+    """Replace ``text_col`` by a language and its score; ``und`` and 0 without any letter.
+
+    All other columns and all rows stay, repeated ones too; of equally likely languages the more frequent one counts.
+    An empty table gives an empty result.
+    """
     kept = [c for c in docs.columns if c not in (text_col, lang_col, score_col)]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -3,9 +3,8 @@
 Every source gets a target number of words.  Whole copies of all its documents are certain; for
 the rest each document draws a random number, its odds are divided by the odds of its inclusion
 probability, and the documents of least ratio are taken (Rosen's Pareto sampling).  Hashes of the
-document id take the place of random numbers, so reruns agree.  All documents of a source have the
-same inclusion probability, which gives each word the same chance and makes the order within a
-source simple random order.
+document id take the place of random numbers, so reruns agree.  A document's inclusion probability
+grows with the square root of its words: long documents are likelier without crowding out short ones.
 """
 
 from __future__ import annotations
@@ -70,12 +69,14 @@ def mix_sources(docs: DataFrame, key_col: str = "doc_id", seed: int = 17,
     are taken together.  Rows of size 0 get the whole copies only, and an empty table gives none.
     """
     rows = docs.select(key_col, "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(sizes, weights, max_copies), "source_targets")
+    sizes = stored(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.pow("size", F.lit(1.5))).alias("spread")), "source_sizes")
+    targets = source_targets(sizes, weights, max_copies)
+    targets = stored(_with_source(targets, sizes.select("source", "spread")), "source_targets")
     whole = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size")) + 1e-12), F.lit(0))
     targets = (targets.withColumn("whole", whole.cast("int"))
                .withColumn("gap", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))))
-    share = F.coalesce(F.try_divide(F.col("gap"), F.col("source_size")), F.lit(0.0))
+    # Chances that make up the gap when multiplied by the sizes and summed.
+    share = F.coalesce(F.try_divide(F.col("gap") * F.sqrt("size"), F.col("spread")), F.lit(0.0))
     inclusion = F.least(F.greatest(share, F.lit(1e-9)), F.lit(1 - 1e-9))
     rows = (_with_source(rows, targets).withColumn("rank", pareto_rank(F.col(key_col), inclusion, seed))
             .withColumn("copies", F.col("whole")).withColumn("taken", F.lit(False)))
