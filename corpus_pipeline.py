@@ -23,13 +23,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text, and one row of it where rows repeat its id."""
-    kept_id, digest, rows = (free_name(docs, name) for name in ("kept_id", "text_sha256", "rows"))
+    """Keep one document of each text, and one row of it where rows repeat its id.
+
+    Of equal texts the row of the largest id stays, one without an id only if none has one.
+    """
+    kept_id, kept_digest, digest, rows = (free_name(docs, name) for name in ("kept_id", "kept_sha256", "text_sha256", "rows"))
     kept = stored(exact_duplicates.exact_duplicates(docs).filter("kept")
-                  .groupBy(F.col("doc_id").alias(kept_id), F.col("text_sha256").alias("kept_sha256"))
+                  .groupBy(F.col("doc_id").alias(kept_id), F.col("text_sha256").alias(kept_digest))
                   .agg(F.count(F.lit(1)).alias(rows)), "kept_documents")
     hashed = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
-    is_kept = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(digest) == F.col("kept_sha256"))
+    is_kept = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(digest) == F.col(kept_digest))
     found = hashed.join(kept.filter(F.col(rows) == 1), is_kept, "left_semi")
     repeated = kept.filter(F.col(rows) > 1)
     if not repeated.isEmpty():
@@ -38,19 +41,23 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
-    kept = shingle_join.similar_documents(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each class of near copies; documents without an id all stay."""
+    named = docs.filter(F.col("doc_id").isNotNull())
+    kept = shingle_join.similar_documents(named).filter("doc_id = class_id").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    Documents that share an id and a source, or have no id, are repeated together.
+    """
     sizes = stored(docs.select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size")), "document_sizes")
-    copies = source_mixing.mix_sources(sizes).filter("copies > 0")
-    times = free_name(docs, "copies")
-    copies = copies.select("doc_id", F.sequence(F.lit(1), F.col("copies")).alias(times)).distinct()
-    repeated = docs.join(copies, "doc_id").withColumn(times, F.explode(times))
-    return repeated.select(docs.columns)
+    times, key, source = (free_name(docs, name) for name in ("copies", "mixed_id", "mixed_source"))
+    copies = (source_mixing.mix_sources(sizes).groupBy(F.col("doc_id").alias(key), F.col("source").alias(source))
+              .agg(F.max("copies").alias(times)).filter(F.col(times) > 0))
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & F.col("source").eqNullSafe(F.col(source))
+    return docs.join(copies, same).withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
