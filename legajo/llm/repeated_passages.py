@@ -183,8 +183,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     runs = texts.join(partial, "doc").mapInArrow(_runs, "doc long, start long, end long, key1 long, key2 long")
     found = stored(runs.unionByName(whole).unionByName(_similar_paragraphs(paragraphs, groups, near, texts)), "found_passages")
     discard(hits, paragraphs, groups, texts)
-    placed = stored(_placed(found.join(_in_two_documents(found, "key1", "key2"), ["key1", "key2"])), "passages")
+    matches = stored(found.join(_in_two_documents(found, "key1", "key2"), ["key1", "key2"]), "matches")
     discard(found)
+    placed = stored(_placed(matches), "passages")
+    discard(matches)
     firsts = placed.groupBy("key1", "key2").agg(F.min("at").alias("b"))
     classes = components(placed.select("key1", "key2", F.col("at").alias("a")).distinct().join(firsts, ["key1", "key2"]).select("a", "b"))
     spans = placed.groupBy("at").agg(F.max("end").alias("end")).join(classes.withColumnRenamed("id", "at"), "at")

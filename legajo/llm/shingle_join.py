@@ -6,8 +6,8 @@ so that a pair of similarity 0.8 is expected to stay together in one node at eve
 that are small enough are compared by brute force, first on min-hash sketches, then exactly.  Pairs
 are lost with depth, so documents in deep nodes take part in as many repetitions as the recall needs.
 
-Splitting never parts a large group of near copies.  So documents like a common representative form a
-dense group first.  Its members are compared with each other once, in blocks, and meet in the
+Splitting never parts a large group of near copies.  So documents that resemble a common representative form
+a dense group first.  Its members are compared with each other once, in blocks, and meet in the
 paths only with documents of other groups; nodes of one dense group alone are left out.
 """
 
@@ -39,6 +39,7 @@ MAX_DEPTH = 7
 BLOCK_ROWS = 1024
 # Dense groups are looked for among documents that share one of so many sketch values.
 DENSE_VALUES = 6
+DENSE_AGREEMENT = 0.3
 
 
 def _text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,18 +82,24 @@ def repetitions_for(depth: int, recall: float = RECALL) -> int:
 
 
 def dense_groups(sketches: DataFrame, node_rows: int = NODE_ROWS) -> DataFrame:
-    """``(id, dense)`` of documents whose sketch is like that of a representative, ``dense``.
+    """``(id, dense)`` of documents in a large group whose sketches resemble each other.
 
     The least id of each sketch value that over ``node_rows`` documents share represents them.
+    Documents resemble it if they share DENSE_AGREEMENT of its values, and representatives with a
+    document in common have one group.  All pairs in a group are compared, so none is lost by a loose limit.
     """
     values = sketches.select("id", F.posexplode(F.slice("sketch", 1, DENSE_VALUES))).select("id", F.xxhash64("pos", "col").alias("node"))
-    common = (values.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("dense"))
-              .filter(F.col("n") > node_rows).select("node", "dense"))
-    near = values.join(common, "node").select("id", "dense").distinct()
+    common = (values.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+              .filter(F.col("n") > node_rows).select("node", "first"))
+    near = values.join(common, "node").select("id", "first").distinct()
     both = (near.join(sketches.select("id", "sketch"), "id")
-            .join(sketches.select(F.col("id").alias("dense"), F.col("sketch").alias("other")), "dense"))
+            .join(sketches.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first"))
     agree = F.size(F.filter(F.zip_with("sketch", "other", lambda a, b: a == b), lambda same: same))
-    return both.filter(agree >= LEAST_AGREEMENT * SKETCH).groupBy("id").agg(F.min("dense").alias("dense"))
+    near = stored(both.filter(agree >= DENSE_AGREEMENT * SKETCH).groupBy("id").agg(F.collect_set("first").alias("firsts"))
+                  .select("id", F.array_min("firsts").alias("first"), "firsts"), "dense_members")
+    merged = components(near.select(F.explode("firsts").alias("a"), F.col("first").alias("b")))
+    return (near.join(merged.withColumnRenamed("id", "first"), "first", "left")
+            .select("id", F.coalesce("component_id", "first").alias("dense")))
 
 
 def chosen_path_nodes(sketches: DataFrame, node_rows: int = NODE_ROWS, max_depth: int = MAX_DEPTH,
