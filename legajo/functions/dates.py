@@ -88,6 +88,12 @@ def parse_date_lenient(c: Column, day_first: bool = False) -> Column:
     return F.coalesce(read_ymd(s), second, third)
 
 
+def is_ambiguous_date(c: Column) -> Column:
+    """Whether free-form date text reads as two different days, month-first and day-first; never null."""
+    s = _prepared(c)
+    return F.coalesce(read_ymd(s).isNull() & (read_month_first(s) != read_day_first(s)), F.lit(False))
+
+
 def parse_posted_date(c: Column) -> Column:
     """A posted outcome date: ``yyyy-M-d`` exactly, no surrounding text; else null."""
     return read_ymd(c)

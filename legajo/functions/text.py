@@ -60,3 +60,16 @@ def fold_accents(c: Column) -> Column:
     stripped = strip_ws(c)
     folded = F.regexp_replace(F.translate(stripped, src, dst), r"\p{Mn}+", "")
     return F.when(F.octet_length(stripped) == F.length(stripped), stripped).otherwise(folded)
+
+
+def has_check_digit(rut: Column) -> Column:
+    """Whether a normalized tax ID is digits, '-' and their right check digit; null gives false.
+
+    The digits are weighted 2 to 7 from the right, over and over; 11 minus the sum modulo 11 is the
+    check digit, with 0 for 11 and K, of either case, for 10.
+    """
+    digits = F.reverse(F.substring_index(rut, "-", 1))
+    total = F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), lambda acc, i:
+                        acc + F.substring(digits, i + 1, F.lit(1)).cast("int") * (i % 6 + 2))
+    right = F.substring(F.lit("0K987654321"), total % 11 + 1, F.lit(1))
+    return F.when(rut.rlike(r"^[0-9]+-[0-9Kk]\z"), F.upper(F.substring_index(rut, "-", -1)) == right).otherwise(False)

@@ -6,12 +6,14 @@ returns a DataFrame.
 
 from __future__ import annotations
 
-from legajo.plans import (contract_checks, document_checks, filing_cycle, filings, landed_manifests,
-                          manifest_runs, manifests, outcomes, reconciliation, rejection_model,
-                          round_trip, worker_records)
+from legajo.plans import (contract_checks, document_checks, employment, filing_cycle,
+                          filing_package, filings, landed_manifests, manifest_runs, manifests,
+                          outcomes, reconciliation, rejection_model, round_trip, rut_corrections,
+                          worker_records)
 from legajo.streaming import hires as stream_hires
 from legajo.streaming import outcomes as stream_outcomes
 from legajo.streaming import signatures as stream_signatures
+from legajo.streaming import uploads as stream_uploads
 
 JOBS = {
     "signed_risk_kits": manifests.signed_risk_kits,
@@ -80,6 +82,15 @@ JOBS = {
     "manifest_upload_status": worker_records.manifest_upload_status,
     "worker_compliance_dossier": worker_records.worker_compliance_dossier,
     "worker_document_history": worker_records.worker_document_history,
+    "employment_spans": employment.employment_spans,
+    "enrolled_without_employment": employment.enrolled_without_employment,
+    "documents_outside_employment": employment.documents_outside_employment,
+    "worker_contract_terms": employment.worker_contract_terms,
+    "misspelled_worker_ruts": rut_corrections.misspelled_worker_ruts,
+    "hire_filing_package": filing_package.hire_filing_package,
+    "upload_retry_plan": worker_records.upload_retry_plan,
+    "manifest_changes": landed_manifests.manifest_changes,
+    "stream_overdue_uploads": stream_uploads.stream_overdue_uploads,
     "stream_signature_manifest": stream_signatures.stream_signature_manifest,
     "stream_outcome_ledger_ingest": stream_outcomes.stream_outcome_ledger_ingest,
     "stream_client_outcome_ingest": stream_outcomes.stream_client_outcome_ingest,

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legajo.functions.dates import parse_strict_timestamp, previous_month, strict_timestamp_violation
+from legajo.functions.dates import parse_strict_timestamp, previous_month, strict_timestamp_violation, ts_literal
 from legajo.operators.catalog import fan_out
 from legajo.plans.common import DEFAULT_AS_OF
 from legajo.plans.manifest_runs import all_types, report_of_type
@@ -30,6 +30,8 @@ FIELDS = ["id_documento", "rut", "flog", "nombre_del_documento", "tipo_del_docum
 LANDING_ORDER = ["landed_at", "payload_id", "orden"]
 MANIFEST_COLUMNS = ["report", "client", "rut", "modulo", "tablero", "documento_cr_carpeta",
                     "tipo_documento", "nombre_documento", "Documentos_subcontrataley", "flog"]
+# When last month's manifests were delivered, when the caller does not say.
+DEFAULT_DELIVERED_AT = dt.datetime(2026, 1, 2)
 LATE_COLUMNS = ["mes", "report", "client", "id_documento", "rut", "Documentos_subcontrataley", "flog",
                 "llegada"]
 
@@ -123,3 +125,27 @@ def late_document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     made_by = F.add_months("mes", 2).cast("timestamp_ntz")
     late = current.filter(F.col("id_documento").isNotNull() & (F.col("llegada") >= made_by))
     return manifest_rows(current, late, t.requirements).select(*LATE_COLUMNS)
+
+
+def build_manifest_changes(landed: DataFrame, requirements: DataFrame, as_of, delivered_at: dt.datetime) -> DataFrame:
+    """Manifest rows that the delivered and the present manifests hold a different number of times.
+
+    Payloads are parsed once for both.  Each manifest row counts 1 now and -1 as delivered, and one
+    sum, combined before its shuffle, leaves the difference.
+    """
+    month = F.lit(previous_month(as_of)[0].date())
+    versions = reliable_checkpoint(document_versions(landed))
+    now = current_documents(versions).withColumn("_n", F.lit(1))
+    then = current_documents(versions.filter(F.col("landed_at") < ts_literal(delivered_at))).withColumn("_n", F.lit(-1))
+    both = reliable_checkpoint(now.unionByName(then))
+    rows = manifest_rows(both, both.filter(F.col("mes") == month), requirements)
+    changes = rows.groupBy(*MANIFEST_COLUMNS).agg(F.sum("_n").alias("_n")).filter(F.col("_n") != 0)
+    return changes.select(*MANIFEST_COLUMNS, F.when(F.col("_n") > 0, "agregado").otherwise("retirado").alias("cambio"),
+                          F.abs("_n").alias("veces"))
+
+
+def manifest_changes(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                     delivered_at: dt.datetime = DEFAULT_DELIVERED_AT) -> DataFrame:
+    """Rows to add to and withdraw from last month's manifests as delivered at ``delivered_at``."""
+    t = Tables(spark, tables_dir)
+    return build_manifest_changes(t.landed_reports, t.requirements, as_of, delivered_at)

@@ -17,6 +17,7 @@ from legajo.plans.common import DEFAULT_AS_OF, drop_failed_clients, failed_clien
 from legajo.plans.filings import HIRE, TERMINATION
 from legajo.plans.manifest_runs import all_types, folder_reports, signed_reports
 from legajo.plans.manifests import CONTRACT, RISK_KIT, SIGNED_REPORTS, signed_by_worker
+from legajo.session import work_path
 from legajo.sources.ledger import read_filing_ledger
 from legajo.sources.tables import Tables, table_path
 
@@ -65,6 +66,36 @@ def manifest_upload_status(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
                        "ultima_subida", state.alias("situacion"))
 
 
+RETRY_COLUMNS = ("cliente string, endpoint string, id_documento bigint, requisito string, intentos bigint, "
+                 "ultima_subida timestamp_ntz, detalle string")
+
+
+def build_upload_retries(uploads: DataFrame) -> DataFrame:
+    """Documents and requirements whose uploads all failed, with their latest message.
+
+    Counts and latest uploads are combined before the shuffle.
+    """
+    signed = F.col("endpoint").isin([spec.name for spec in SIGNED_REPORTS])
+    went_through = F.coalesce(F.lower(strip_ws(F.col("estado"))).isin(SUCCESS_STATES), F.lit(False))
+    tried = (uploads.withColumn("id_documento", F.when(signed, F.col("id_firma")).otherwise(F.col("id_carpeta")))
+             .filter(F.col("id_documento").isNotNull())
+             .groupBy("cliente", "endpoint", "id_documento", "requisito")
+             .agg(F.count(F.lit(1)).alias("intentos"), F.bool_or(went_through).alias("_ok"),
+                  F.max(F.struct("fecha_subida", "upload_id", "detalle")).alias("_latest")))
+    return tried.filter(~F.col("_ok")).select(
+        "cliente", "endpoint", "id_documento", "requisito", "intentos",
+        F.col("_latest.fecha_subida").alias("ultima_subida"), "_latest.detalle")
+
+
+def upload_retry_plan(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Documents to upload again, written to one folder a portal (``portal=<client>``) under
+    ``output_path``, by default a fresh folder under the checkpoint folder; returns what was written."""
+    output_path = output_path or work_path(spark, "upload_retry_plan")
+    plan = build_upload_retries(Tables(spark, tables_dir).portal_uploads).withColumn("portal", F.col("cliente"))
+    plan.hint("rebalance", "portal").write.mode("overwrite").partitionBy("portal").parquet(output_path)
+    return spark.read.schema(RETRY_COLUMNS).parquet(output_path).drop("portal")
+
+
 # ---- months with and without a document ------------------------------------------------
 
 def build_document_history(signatures: DataFrame, requirements: DataFrame, as_of) -> DataFrame:

@@ -48,20 +48,25 @@ def read_json_reports(spark: SparkSession, path: str, columns: list[str]) -> Dat
             .json(path).select(*columns))
 
 
+# Follows each payload in the list it is parsed in; without it the payload closed that list itself.
+_END = '[{"end of payload":""}]'
+
+
 def payload_objects(payload: Column) -> Column:
     """The JSON objects of a payload, each as a map from raw field name to text.
 
     An array of objects yields its elements, a lone object one, ``[]`` none.  Anything else is
-    null: a scalar, other text, a payload cut short or one with text after its end.  The payload
-    is parsed as a field of a larger object, since the parser stops at the end of a whole value.
+    null: a scalar, other text, a payload cut short or one with text after its end.  The parser
+    stops at the end of a whole value, so the payload is parsed as the first of two list elements,
+    and more or fewer than two mean that it is not one value.
     """
     text = strip_ws(payload)
     listed = F.when(text.startswith("["), text).when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]")))
-    parsed = F.from_json(F.concat(F.lit('{"items":'), listed, F.lit("}")),
-                         "items array<map<string,string>>",
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["items"]
-    one_value = text.startswith("[") | (F.size(parsed) == 1)
-    return F.when(one_value & ~F.exists(parsed, lambda o: o.isNull()), parsed)
+    parsed = F.from_json(F.concat(F.lit("["), listed, F.lit(f",{_END}]")), "array<array<map<string,string>>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    objects = F.get(parsed, F.lit(0))
+    one_value = (F.size(parsed) == 2) & (text.startswith("[") | (F.size(objects) == 1))
+    return F.when(one_value & ~F.exists(objects, lambda o: o.isNull()), objects)
 
 
 def unreadable_payloads(landed: DataFrame) -> DataFrame:

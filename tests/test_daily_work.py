@@ -69,7 +69,8 @@ def test_payloads_that_are_not_objects_give_no_documents(spark):
     # Payloads made up for this test, some of them cut short or damaged on purpose.
     good = ['[]', ' \n[{"R.U.T": "1", "Nº-Día": 2}, {"rut": null}]\t', '{"RUT": "3", "rut": "4"}']
     bad = ['42', '', '<html>', '[1]', '[{"rut": "1"}, 2]', '[{"rut": "1"', '{"rut": "1"} {"rut": "2"}',
-           '{"rut": "1"}, {"rut": "2"}', '[null]', 'null', '[[{"rut": "1"}]]']
+           '{"rut": "1"}, {"rut": "2"}', '[null]', 'null', '[[{"rut": "1"}]]', '[{"rut": "1"}],"x":2', '[{"rut": "1"}] x', '[{"rut": "1"}]] x',
+           '[{"rut": "1"}]}', '{"rut": "1"}]', '[{"rut": "1"}],[{"rut": "2"}]', '[],[]']
     landed = spark.createDataFrame(list(enumerate(good + bad)), "payload_id int, payload string")
     docs = landed_documents(landed, ["rut", "nº_dia"]).collect()
     assert sorted(tuple(r) for r in docs if r["payload_id"] == 1) == [(1, 0, "1", "2"), (1, 1, None, None)]
