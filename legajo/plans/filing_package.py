@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from legajo.functions.dates import is_ambiguous_date
 from legajo.functions.text import has_check_digit, normalize_rut
-from legajo.operators.decode import CONTRACT_RULES, MappingRule, apply_mapping_rules
+from legajo.operators.decode import CONTRACT_RULES, Lookups, MappingRule, apply_mapping_rules
 from legajo.operators.filed import exclude_filed
 from legajo.plans.filings import (HIRE, HIRE_LAYOUT, KEY, KEY_DATE, FilingInputs, hidden_columns,
                                   prepare_contract_filing, visible, with_contract_key)
@@ -26,14 +26,14 @@ def _differ(row: Column) -> Column:
     return ~F.min(row).eqNullSafe(F.max(row))
 
 
-def with_unknown_code(rows: DataFrame, code_lists: DataFrame) -> DataFrame:
+def with_unknown_code(rows: DataFrame, code_lists: DataFrame, lookups: Lookups | None = None) -> DataFrame:
     """``rows`` with ``_codigo``: whether a filed coded column decodes to no label of its dictionary.
 
     Labels are looked up like codes, in a code list that gives each label for itself.
     """
     labels = code_lists.withColumn("code", F.col("label"))
     as_label = tuple(MappingRule(r.column, r.dictionary, False, "none", f"_label_{r.column}") for r in FILED_RULES)
-    found = apply_mapping_rules(apply_mapping_rules(rows, code_lists, FILED_RULES), labels, as_label)
+    found = apply_mapping_rules(apply_mapping_rules(rows, code_lists, FILED_RULES, lookups=lookups), labels, as_label)
     unknown = F.lit(False)
     for rule in as_label:
         unknown = unknown | (F.col(rule.column).isNotNull() & F.col(rule.target).isNull())
@@ -51,7 +51,7 @@ def build_hire_package(inputs: FilingInputs) -> DataFrame:
     rows = exclude_filed(with_contract_key(contracts.withColumn("_row", others), True), F.col(KEY), inputs.filed_ids(HIRE))
     unclear = F.col(KEY_DATE).isNull() | is_ambiguous_date(F.col("fecha_suscrpcion"))
     rows = rows.withColumns({"_rut": normalize_rut(F.col("rut_trabajador")), "_fecha_mala": unclear})
-    claves = with_unknown_code(rows, inputs.code_lists).groupBy(F.col(KEY).alias("clave")).agg(
+    claves = with_unknown_code(rows, inputs.code_lists, inputs.lookups()).groupBy(F.col(KEY).alias("clave")).agg(
         F.count(F.lit(1)).alias("filas"), F.min("_rut").alias("_rut"), F.bool_or("_fecha_mala").alias("_fecha_mala"),
         F.bool_or("_codigo").alias("_codigo"), _differ(F.col("_row")).alias("_contratos"))
     master = (inputs.employees.groupBy(normalize_rut(F.col("rut_dv")).alias("_master"))
