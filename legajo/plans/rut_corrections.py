@@ -33,13 +33,16 @@ def build_misspelled_ruts(reported: DataFrame, employees: DataFrame) -> DataFram
 
     Texts one error apart share a key: one of them, or what is left when each drops a character.  A
     key is shared only by texts one insertion away from it, so no key grows with the data.
+
+    Both joins are sort-merge joins: each rut has a key per character, which Spark's size estimate leaves out, so it
+    would broadcast the keys of a large master.
     """
     counts = (reported.select(normalize_rut(F.col("rut")).alias("rut")).filter(F.col("rut").isNotNull())
               .groupBy("rut").agg(F.count(F.lit(1)).alias("filas")))
     master = employees.select(normalize_rut(F.col("rut_dv")).alias("rut_maestro")).filter(F.col("rut_maestro").isNotNull()).distinct()
-    unknown = counts.join(master, F.col("rut") == F.col("rut_maestro"), "left_anti")
+    unknown = counts.join(master.hint("merge"), F.col("rut") == F.col("rut_maestro"), "left_anti")
     pairs = (unknown.withColumn("_key", F.explode(_neighbour_keys(F.col("rut"))))
-             .join(master.withColumn("_key", F.explode(_neighbour_keys(F.col("rut_maestro")))), "_key")
+             .join(master.withColumn("_key", F.explode(_neighbour_keys(F.col("rut_maestro")))).hint("merge"), "_key")
              .filter(one_error_apart(F.col("rut"), F.col("rut_maestro")))
              .select("rut", "rut_maestro", "filas").distinct())
     return pairs.withColumn("digito_correcto", has_check_digit(F.col("rut")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from legajo.functions.text import has_check_digit
 from legajo.operators.intervals import merge_periods
 from legajo.plans.employment import TERMS, build_contract_terms
-from legajo.plans.rut_corrections import one_error_apart
+from legajo.plans.rut_corrections import build_misspelled_ruts, one_error_apart
 from legajo.sources.tables import SCHEMAS
 
 
@@ -48,3 +48,12 @@ def test_check_digits_and_typing_errors(spark):
              ("abcd", "xabcd"): True, ("abcd", "abcd"): False, ("abcd", "cbad"): False, ("abcd", "bcda"): False, ("ab", "ba"): True}
     rows = spark.createDataFrame(list(pairs), "a string, b string").select("a", "b", one_error_apart(F.col("a"), F.col("b")).alias("ok"))
     assert {(r["a"], r["b"]): r["ok"] for r in rows.collect()} == pairs
+
+
+def test_misspelled_ruts_send_no_master_keys_to_the_driver(spark):
+    master = spark.range(100, 120).select(F.concat("id", F.lit("777-1")).alias("rut_dv"))
+    reported = spark.range(3).select(F.concat(F.lit("10"), "id", F.lit("77-1")).alias("rut"))
+    pairs = build_misspelled_ruts(reported, master)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["rut"], r["rut_maestro"], r["filas"]) for r in pairs.collect()) == [
+        (f"10{i}77-1", f"10{i}777-1", 1) for i in range(3)]
