@@ -23,13 +23,16 @@ from legajo.plans.manifests import (ALL_REPORTS, CUSTOM_ANNEX, FOLDER_COLUMNS, F
                                     SIGNED_BY_WORKER, SIGNED_COLUMNS, SIGNED_REPORTS,
                                     build_attendance_manifest, build_bank_transfer_manifest,
                                     build_payslip_manifest, reclassified_type, signed_candidates)
-from legajo.session import reliable_checkpoint, work_path
+from legajo.session import reliable_checkpoint, session_setting, work_path
 from legajo.sources.files import path_exists
 from legajo.sources.tables import Tables
 
 STATUS_COLUMNS = ["client", "report", "status", "total_registros", "desde", "hasta"]
 BACKFILL_COLUMNS = ["client", "report", "mes", "status", "total_registros"]
 DONE_FOLDER = "_months_done"
+# Shuffled bytes that one write task sorts.  Report rows repeat their texts, so they take about fifteen
+# times as much memory as in the shuffle.
+WRITE_TASK_BYTES = "16m"
 
 
 def report_of_type(type_col: Column, reports) -> Column:
@@ -83,15 +86,16 @@ def _write_partitioned(rows: DataFrame, output_path: str, partition_cols: list[s
     with an empty file, so a rerun leaves nothing stale: they are those that still hold a file
     from before.  The rebalance hint clusters rows by partition value so each gets a few large
     files rather than one file per scan task; AQE splits the partition of a client holding a
-    third of the rows across several writers.
+    third of the rows across several writers, so that no task sorts much more than ``WRITE_TASK_BYTES``.
     """
     spark = rows.sparkSession
     before = []
     if path_exists(spark, output_path):
         before = [r["file"] for r in _partition_files(spark, output_path, partition_cols, replaced).select("file").collect()]
-    (rows.hint("rebalance", *partition_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(output_path))
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", WRITE_TASK_BYTES):
+        (rows.hint("rebalance", *partition_cols)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_cols).parquet(output_path))
     if before:
         kept = {r["file"] for r in _partition_files(spark, output_path, partition_cols, replaced).select("file").collect()}
         for folder in {file.rsplit("/", 1)[0] for file in kept.intersection(before)}:

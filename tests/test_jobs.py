@@ -193,6 +193,17 @@ def test_multi_client_rerun_replaces(spark, small_dir):
     assert kpr == manifests.signed_risk_kits(spark, small_dir).count()
 
 
+def test_manifest_writes_split_a_large_client_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest_runs, "WRITE_TASK_BYTES", "64k")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    rows = spark.range(0, 40_000, 1, 8).select(F.lit("a").alias("client"), F.sha2(F.col("id").cast("string"), 256).alias("texto"))
+    counts = manifest_runs._write_partitioned(rows, str(tmp_path / "out"), ["client"], F.lit(True))
+    assert [tuple(r) for r in counts.collect()] == [("a", 40_000)]
+    assert len(list((tmp_path / "out" / "client=a").glob("*.parquet"))) >= 8
+    assert spark.conf.get(key) == before
+
+
 def test_backfill_resumes_to_same_result(spark, small_dir):
     whole = os.path.join(scratch("bf-whole"), "out")
     parts = os.path.join(scratch("bf-parts"), "out")
