@@ -62,8 +62,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, with the digest of what they decode to."""
-    rank_file = byte_bpe.default_rank_file()
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs.select("doc_id", "source", "text"), rank_file), rank_file)
+    coded = byte_bpe.encoded_and_decoded(docs.select("doc_id", "source", "text"), byte_bpe.default_rank_file())
     return coded.select("doc_id", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from legajo.llm.tables import read_corpus_table, text_slices
+from legajo.llm.tables import read_corpus_table, small_batches, stored, text_slices
 
 # The split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -228,7 +228,7 @@ def _map_column(df, rank_file, pattern, source, target, convert) -> DataFrame:
         coder.close()
 
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(target, T.BinaryType())])
-    return df.mapInArrow(run, schema)
+    return df.transform(small_batches).mapInArrow(run, schema)
 
 
 def default_rank_file() -> str:
@@ -240,10 +240,18 @@ def document_tokens(spark: SparkSession, tables_dir: str, rank_file: str | None
     """Token count and digest of every document, and the digest of what its tokens decode to."""
     rank_file = rank_file or default_rank_file()
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return token_digests(decode_ids(encode_texts(docs, rank_file), rank_file)).select(
+    return token_digests(encoded_and_decoded(docs, rank_file)).select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def encoded_and_decoded(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``docs`` with ``token_ids`` in place of ``text``, and ``decoded``: the bytes that they stand for.
+
+    Ids are stored in between, so that a task has one Python worker and not two that wait for each other.
+    """
+    return decode_ids(stored(encode_texts(docs, rank_file), "token_ids"), rank_file)
+
+
 def token_digests(coded: DataFrame) -> DataFrame:
     """Count and digests of ids and decoded bytes in place of the bytes themselves."""
     return coded.withColumns({

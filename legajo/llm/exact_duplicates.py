@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legajo.llm.tables import read_corpus_table, stored, text_slices
+from legajo.llm.tables import read_corpus_table, small_batches, stored, text_slices
 
 KEY_BITS = 60
 BUCKET_TEXTS = 16_384
@@ -133,11 +133,11 @@ def build_index(docs: DataFrame, keys: DataFrame, bucket_texts: int = BUCKET_TEX
     starts = np.array(build_directory(keys, bucket_texts), dtype=np.int64)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     owners = min(len(starts), max(partitions, len(starts) // OWNER_BUCKETS))
-    entries = docs.select("id", "text").mapInArrow(
+    entries = docs.select("id", "text").transform(small_batches).mapInArrow(
         _combine(starts), "bucket int, key long, sha256 binary, bytes binary, keep_id long, group_size long")
     owner = F.floor(F.col("bucket") * owners / len(starts)).cast("int")
     owned = entries.repartitionById(owners, owner).sortWithinPartitions("key", "sha256")
-    return stored(owned.mapInArrow(_chain, "sha256 binary, keep_id long, group_size long"), "text_index")
+    return stored(owned.transform(small_batches).mapInArrow(_chain, "sha256 binary, keep_id long, group_size long"), "text_index")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legajo.llm.shingles import joined_texts, text_buffer, word_hashes
-from legajo.llm.tables import read_corpus_table, text_slices
+from legajo.llm.tables import read_corpus_table, small_batches, text_slices
 
 WORD_BUCKETS = 1024
 FACTORS = 8
@@ -136,7 +136,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
                 [part.column("_label"), pa.array([r.tobytes() for r in found], pa.binary())],
                 names=["label", "features"])
 
-    table = rows.mapInArrow(extract, "label double, features binary").toArrow()
+    table = rows.transform(small_batches).mapInArrow(extract, "label double, features binary").toArrow()
     width = text_features(pa.array([""])).shape[1]
     features = np.frombuffer(b"".join(table["features"].to_pylist()), dtype="<f4").reshape(-1, width)
     return fit_machine(features, table["label"].to_numpy())
@@ -155,7 +155,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, text_col: str =
                  pa.array(shared.value.score(text_features(part.column(text_col))), pa.float64())],
                 names=[*kept, score_col])
 
-    return docs.mapInArrow(run, T.StructType([*(docs.schema[c] for c in kept),
+    return docs.transform(small_batches).mapInArrow(run, T.StructType([*(docs.schema[c] for c in kept),
                                               T.StructField(score_col, T.DoubleType())]))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from legajo.llm.linking import components, pairs_within, smallest_connected, whole_groups
 from legajo.llm.shingles import joined_texts, min_hashes, mix, shingle_hashes, word_hashes
-from legajo.llm.tables import read_corpus_table, stored, text_slices
+from legajo.llm.tables import read_corpus_table, small_batches, stored, text_slices
 
 SIMILARITY = 0.8
 SKETCH = 48
@@ -256,14 +256,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     occur.  Ids are unique; an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sketches = stored(docs.mapInArrow(_sketches, "id long, key1 long, key2 long, sketch array<int>"), "sketches")
+    sketches = stored(docs.transform(small_batches).mapInArrow(_sketches, "id long, key1 long, key2 long, sketch array<int>"), "sketches")
     groups = stored(sketches.groupBy("key1", "key2").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")), "copy_groups")
     single = stored(sketches.join(groups.select(F.col("rep").alias("id"), "copies"), "id").select("id", "copies", "sketch"), "sketches")
     grouped = stored(single.join(dense_groups(single), "id", "left").withColumn("dense", F.coalesce("dense", "id")), "sketches")
     sizes = grouped.groupBy("dense").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     groups_alone = grouped.select("id", "dense").join(sizes, "dense").select("id", F.xxhash64(F.lit("dense"), "dense").alias("node"), "n")
     near = near_members(chosen_path_nodes(grouped), grouped).unionByName(near_members(groups_alone, single))
-    sets = docs.join(near.select("id").distinct(), "id").mapInArrow(_sets, "id long, shingles binary")
+    sets = docs.join(near.select("id").distinct(), "id").transform(small_batches).mapInArrow(_sets, "id long, shingles binary")
     links = verified_links(near, sets, similarity)
     classes = components(links.select(F.col("id").alias("a"), F.col("label").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
@@ -288,13 +288,13 @@ def near_members(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
         sketches = sketches.withColumn("dense", F.col("id"))
     rows = nodes.select("id", "node", "n").join(sketches.join(places, "id"), "id")
     rows = _in_blocks(rows, BLOCK_ROWS).select(names)
-    return stored(_by_node(rows).mapInArrow(_with_candidates, rows.schema), "near_members")
+    return stored(_by_node(rows).transform(small_batches).mapInArrow(_with_candidates, rows.schema), "near_members")
 
 
 def verified_links(near: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Exact links among ``near_members``: ``id``, ``links`` and the smallest id ``label`` of its node
     that they reach.  ``sets`` has ``id`` and its sorted distinct ``shingles``."""
-    return stored(_by_node(near.join(sets, "id")).mapInArrow(
+    return stored(_by_node(near.join(sets, "id")).transform(small_batches).mapInArrow(
         _verified(similarity), "id long, label long, links long"), "links")
 
 

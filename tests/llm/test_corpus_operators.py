@@ -53,6 +53,34 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(spark, rank_file):
         assert bytes(row.decoded) == value.encode()
 
 
+def test_python_workers_get_documents_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.range(0, 6000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 1000).alias("text"))
+    machine = quality_classifier.fit_machine(np.zeros((0, quality_classifier.text_features(pa.array([""])).shape[1])), np.zeros(0))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    before = spark.conf.get(setting, None)
+    spark.conf.unset(setting)
+    try:
+        assert quality_classifier.score_quality(docs, machine).count() == 6000
+        assert max(r.n for r in docs.mapInArrow(sizes, "n long").collect()) < 5 << 20
+        spark.conf.set(setting, str(1 << 20))
+        quality_classifier.score_quality(docs, machine)
+        assert spark.conf.get(setting) == str(1 << 20)
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
+def test_tokenization_runs_one_python_worker_a_task(spark, rank_file):
+    docs = documents(spark, ODD)
+    coded = corpus_pipeline.tokenize_documents(spark, docs, "")
+    assert coded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert coded.count() == len(ODD)
+
+
 def test_long_texts_are_encoded_in_parts(rank_file, monkeypatch):
     with open(rank_file, "rb") as f:
         coder = byte_bpe.BytePairCoder(byte_bpe.parse_ranks(f.read()))
