@@ -13,7 +13,7 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections import Counter
-from itertools import islice
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,77 +31,84 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces of one length are numbered in groups of about this many.
 GROUP_PIECES = 100_000
 
-# Words as far as white space separates them; the tokenizer joins nothing across it.
-_WORD = re.compile(r"[^ \t\n\x0b\x0c\r]+")
-# The tokenizer's split pattern for lower-case ASCII words, one on each line.
-_ASCII_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|\n|[^a-z0-9\n]+")
-# These bound a task's memory: words remembered, and characters of a text cut in one go.
-WORDS_REMEMBERED = 600_000
+# Words of these characters alone, with the letters of Latin and Cyrillic alphabets, are put in lower case and
+# split here as the tokenizer would, which takes it far longer.
+_PLAIN_WORD = "^[!-~À-ÖØ-öø-įı-ſЀ-џ]*$"
+# The tokenizer's split pattern for such words, one on each line.
+_PLAIN_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\x80-\uffff]+|[0-9]|\n|[^a-z0-9\n\x80-\uffff]+")
+# These bound a worker's memory: pieces of words remembered, bytes of texts encoded in one go, and characters
+# of one text, which is cut only at white space since the tokenizer joins nothing across it.
+PIECES_REMEMBERED = 1_000_000
+SLICE_BYTES = 8 << 20
 LONG_TEXT = 1_000_000
+_TEXT_PART = re.compile(rf"(?s).{{1,{LONG_TEXT}}}[^ \t\n\x0b\x0c\r]*")
+# Stands for the end of a word among ids.
+_WORD_END = 2**32 - 1
 
 
-# Stands between words that are cut in one go; a private-use character that no pattern joins to them.
-_BETWEEN = " \ue000 "
+class PieceIds(dict):
+    """Token ids of normalized pieces of words, found when first asked for; a line feed ends a word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__({"\n": _WORD_END.to_bytes(4, "little")})
+        self.byte_letters, self.tokenize = tokenizer.pre_tokenizer[1], tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        plain = piece.isascii() and piece.isprintable()
+        letters = piece if plain else self.byte_letters.pre_tokenize_str(piece)[0][0]
+        ids = self[piece] = b"".join([token.id.to_bytes(4, "little") for token in self.tokenize(letters)])
+        return ids
 
 
 class WordEncoder:
-    """Encodes texts as a ``tokenizers`` definition says, each distinct word once."""
+    """Encodes texts as a ``tokenizers`` definition says, each distinct word of a batch once."""
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _cut(self, text: str) -> list[str]:
-        """What the tokenizer's normalizer and split pattern make of ``text``."""
-        normal = self.tokenizer.normalizer.normalize_str(text)
-        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-    def _learn_pieces(self, pieces: set[str]) -> None:
-        tokenize = self.tokenizer.model.tokenize
-        for piece in pieces:
-            if piece not in self.pieces:
-                self.pieces[piece] = b"".join([token.id.to_bytes(4, "little") for token in tokenize(piece)])
-
-    def _learn(self, words: list[str], pieces: list[str], between: str) -> None:
-        """Remember the ids of ``words``, whose ``pieces`` are listed with ``between`` after each word."""
-        self._learn_pieces({*pieces} - {between})
-        mark = b"\xff\xff\xff\xff"
-        ids = b"".join([mark if piece == between else self.pieces[piece] for piece in pieces])
-        ends = (np.flatnonzero(np.frombuffer(ids, dtype="<u4") == 2**32 - 1) * 4).tolist()
-        self.words.update((w, ids[a:b]) for w, a, b in zip(words, [0, *(e + 4 for e in ends)], ends))
-
-    def remember(self, words: set[str]) -> None:
-        """Bring the ids of all ``words`` into ``words``."""
-        if len(self.words) > WORDS_REMEMBERED:
-            self.words, self.pieces = {}, {}
-        new = [word for word in words if word not in self.words]
-        plain = [word for word in new if word.isascii() and word.isprintable()]
-        self._learn(plain, _ASCII_PIECE.findall("\n".join([*plain, ""]).lower()), "\n")
-        other = [word for word in new if not (word.isascii() and word.isprintable())]
-        joined = [word for word in other if "\ue000" not in word]
-        between = self._cut(_BETWEEN)[0]
-        self._learn(joined, self._cut(_BETWEEN.join([*joined, ""])), between)
-        for word in set(other).difference(joined):
-            pieces = self._cut(word)
-            self._learn_pieces({*pieces})
-            self.words[word] = b"".join([self.pieces[piece] for piece in pieces])
+        self.splitter = self.tokenizer.pre_tokenizer[0]
+        self.pieces = PieceIds(self.tokenizer)
+
+    def _joined_ids(self, pieces: list[str]) -> pa.Array:
+        """Token ids of words whose ``pieces`` are listed with a line feed after each word."""
+        if len(self.pieces) > PIECES_REMEMBERED:
+            self.pieces = PieceIds(self.tokenizer)
+        ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), dtype="<u4")
+        ends = np.flatnonzero(ids == _WORD_END)
+        offsets = np.append(0, 4 * (ends - np.arange(len(ends)))).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids[ids != _WORD_END])])
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Token ids of each word."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        other = pc.invert(plain)
+        lines = pa.concat_arrays([words.filter(plain), pa.array([""])])
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_py()
+        normal = map(self.tokenizer.normalizer.normalize_str, words.filter(other).to_pylist())
+        split = [piece for word in normal for piece in (*(p for p, _ in self.splitter.pre_tokenize_str(word)), "\n")]
+        ids = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), plain, self._joined_ids(_PLAIN_PIECE.findall(lines.lower())))
+        return pc.replace_with_mask(ids, other, self._joined_ids(split))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        found = words.values.dictionary_encode()
+        ids = self._word_ids(found.dictionary).take(found.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers, names of special tokens as text."""
-        found = [_WORD.findall(text) if len(text) <= LONG_TEXT else None for text in texts]
-        self.remember(set().union(*filter(None, found)))
-        out = [b"".join(map(self.words.__getitem__, words or ())) for words in found]
+        out = self._encode([text if len(text) <= LONG_TEXT else "" for text in texts])
         for k, text in enumerate(texts):
-            if found[k] is None:
-                matches, parts = (match.group() for match in _WORD.finditer(text)), []
-                while words := list(islice(matches, LONG_TEXT // 4)):
-                    self.remember(set(words))
-                    parts.append(b"".join(map(self.words.__getitem__, words)))
-                out[k] = b"".join(parts)
+            if len(text) > LONG_TEXT:
+                out[k] = b"".join([self._encode([part.group()])[0] for part in _TEXT_PART.finditer(text)])
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: bytes) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share, with the pieces it remembers."""
+    return WordEncoder(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, text_col: str = "text", capacity: int = SEQUENCE_TOKENS,
                  end_id: int = END_ID) -> DataFrame:
     """Replace ``text_col`` by the document's tokens, cut into pieces only where it has over ``capacity``.
@@ -118,9 +125,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text_col: str = "text", c
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches):
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         end = int(end_id).to_bytes(4, "little")
-        for part in text_slices(batches, text):
+        for part in text_slices(batches, text, SLICE_BYTES):
             row, rows = [], []
             for k, ids in enumerate(encoder.encode(pc.fill_null(part.column(text), "").to_pylist())):
                 ids += end

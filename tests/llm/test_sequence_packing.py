@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -28,6 +29,27 @@ def test_words_encode_as_the_tokenizer_does_whole_texts():
         assert np.frombuffer(ids, dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:50]
 
 
+def test_every_letter_encodes_as_the_tokenizer_does():
+    with open(FILE, "rb") as f:
+        definition = f.read()
+    whole, encoder = Tokenizer.from_buffer(definition), WordEncoder(definition)
+    for letter in map(chr, [*range(0x500), 0xE000, 0x2019, 0x4E00, 0x1F600]):
+        text = f"{letter} a{letter}B {letter}'S1{letter}, '{letter}'LL {letter}{letter}."
+        ids = np.frombuffer(encoder.encode([text])[0], dtype="<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids, hex(ord(letter))
+
+
+def test_accented_words_need_no_slow_normalizer():
+    with open(FILE, "rb") as f:
+        encoder = WordEncoder(f.read())
+    tokenizer, seen = encoder.tokenizer, []
+    encoder.tokenizer = SimpleNamespace(
+        model=tokenizer.model, pre_tokenizer=tokenizer.pre_tokenizer,
+        normalizer=SimpleNamespace(normalize_str=lambda text: seen.append(text) or tokenizer.normalizer.normalize_str(text)))
+    encoder.encode(["Été, señor! Straße Привет 日本"])
+    assert not set("éñßи") & set("".join(seen)) and "日本" in seen
+
+
 def least_sequences(lengths: tuple[int, ...], capacity: int) -> int:
     """By trying every sequence for each piece."""
     @cache
