@@ -84,24 +84,27 @@ def components(edges: DataFrame) -> DataFrame:
     """``(id, component_id)`` for every id on an edge ``(a, b)``: the smallest id it connects to.
 
     Alternates between hanging each id's larger neighbours and its smaller neighbours on the
-    smallest one, until nothing moves; ids with many edges are pre-aggregated by the grouping.
+    smallest one, until only stars are left; ids with many edges are pre-aggregated by the grouping.
     """
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .filter("a > b").distinct(), "component_edges")
-    seen = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
         before, edges = edges, stored(
             small.select("a", F.col("m").alias("b"))
             .unionByName(small.filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "component_edges")
         discard(before)
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     return (edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
             .unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each ``a`` of the distinct ``edges`` has one ``b``, which is no ``a`` itself."""
+    ends = (edges.select(F.col("a").alias("id"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+            .unionByName(edges.select(F.col("b").alias("id"), F.lit(0).alias("above"), F.lit(1).alias("below"))))
+    moving = ends.groupBy("id").agg(F.sum("above").alias("above"), F.max("below").alias("below")).filter("above + below > 1")
+    return moving.count() == 0

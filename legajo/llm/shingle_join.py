@@ -112,41 +112,61 @@ def chosen_path_nodes(sketches: DataFrame, node_rows: int = NODE_ROWS, max_depth
     if "dense" not in sketches.columns:
         sketches = sketches.withColumn("dense", F.col("id"))
     first = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(REPETITIONS - 1).cast("long"))).alias("node")
-    ended, deeper = _paths(sketches.select("id", "dense", "sketch", first), sketches, node_rows, max_depth)
-    wanted = [repetitions_for(depth, recall) for depth in range(1, max_depth + 1)]
-    if wanted[len(deeper)] > REPETITIONS:
-        reached = None
-        for depth, large in enumerate(deeper, 2):
-            rows = large.select("id", F.lit(wanted[depth - 1]).alias("wanted"))
-            reached = rows if reached is None else reached.unionByName(rows)
-        reached = reached.groupBy("id").agg(F.max("wanted").alias("wanted")).filter(F.col("wanted") > REPETITIONS)
+    ended, split = _paths(sketches.select("id", "dense", "sketch", first), sketches, node_rows, max_depth)
+    # for a document whose deepest node to split has depth d, the repetitions that depth d + 1 needs
+    wanted = F.get(F.array(*(F.lit(repetitions_for(depth + 1, recall)) for depth in range(max_depth))), F.col("depth"))
+    split = split.select("id", wanted.alias("wanted")).filter(F.col("wanted") > REPETITIONS)
+    if not split.isEmpty():
+        reached = split.groupBy("id").agg(F.max("wanted").alias("wanted"))
         more = F.explode(F.sequence(F.lit(REPETITIONS).cast("long"), F.col("wanted").cast("long") - 1)).alias("node")
         ended = ended.unionByName(_paths(sketches.join(reached, "id").select("id", "dense", "sketch", more), sketches, node_rows, max_depth)[0])
     return ended
 
 
-def _paths(rows: DataFrame, sketches: DataFrame, node_rows: int, max_depth: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The nodes in which ``rows`` end, and for each depth but the last the larger ones that split again."""
-    ended, deeper = None, []
-    for depth in range(max_depth):
-        first = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SKETCH))
-        second = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(SKETCH))
-        two = (F.pmod(F.xxhash64("node", F.lit(3)), F.lit(4)) == 0) & (first != second)
-        value = lambda at: F.xxhash64("node", at, F.get("sketch", at.cast("int")))
-        nodes = rows.select("id", "dense", F.explode(F.when(two, F.array(value(first), value(second)))
-                                            .otherwise(F.array(value(first)))).alias("node"))
-        sizes = (nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("dense").alias("low"), F.max("dense").alias("high"))
-                 .filter("low < high").select("node", "n"))
-        nodes = stored(nodes.join(sizes, "node"), "path_nodes")
-        small = nodes if depth == max_depth - 1 else nodes.filter(F.col("n") <= node_rows)
-        small = small.select("id", "node", "n")
+def _splits(depth: int, levels: int):
+    """Structs ``depth``, ``parent`` and ``node`` of all nodes that follow ``node`` within ``levels`` splits."""
+    def children(node):
+        first = F.pmod(F.xxhash64(node, F.lit(1)), F.lit(SKETCH))
+        second = F.pmod(F.xxhash64(node, F.lit(2)), F.lit(SKETCH))
+        two = (F.pmod(F.xxhash64(node, F.lit(3)), F.lit(4)) == 0) & (first != second)
+        value = lambda at: F.xxhash64(node, at, F.get("sketch", at.cast("int")))
+        return F.when(two, F.array(value(first), value(second))).otherwise(F.array(value(first)))
+
+    found, last = [], F.array("node")
+    for level in range(depth + 1, depth + levels + 1):
+        below = lambda parent: F.transform(children(parent), lambda node: F.struct(
+            F.lit(level).alias("depth"), parent.alias("parent"), node.alias("node")))
+        found.append(F.flatten(F.transform(last, below)))
+        last = found[-1].getField("node")
+    return F.concat(*found)
+
+
+def _paths(rows: DataFrame, sketches: DataFrame, node_rows: int, max_depth: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes in which ``rows`` end, and ``(id, depth)`` of the larger ones that split again.
+
+    A round costs several shuffles however few documents are left, so each follows twice as many splits as the last.
+    """
+    ended, split, depth, levels = None, None, 0, 1
+    while True:
+        levels = min(levels, max_depth - depth)
+        nodes = rows.select("id", "dense", F.explode(_splits(depth, levels)).alias("at")).select("id", "dense", "at.*")
+        sizes = (nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("dense").alias("low"), F.max("dense").alias("high"),
+                                           F.min("depth").alias("depth"), F.min("parent").alias("parent"))
+                 .filter("low < high"))
+        if levels > 1:
+            # a node is at most as large as its parent, so a large parent was reached itself
+            large = sizes.filter(F.col("n") > node_rows).select(F.col("node").alias("parent"), F.lit(True).alias("large"))
+            sizes = sizes.join(large, "parent", "left").filter(F.col("large") | (F.col("depth") == depth + 1))
+        nodes = stored(nodes.select("id", "dense", "depth", "node").join(sizes.select("node", "n"), "node"), "path_nodes")
+        depth, levels = depth + levels, 2 * levels
+        splits = (F.col("n") > node_rows) & (F.col("depth") < max_depth)
+        small, large = nodes.filter(~splits).select("id", "node", "n"), nodes.filter(splits)
         ended = small if ended is None else ended.unionByName(small)
-        large = nodes.filter(F.col("n") > node_rows)
-        if depth == max_depth - 1 or large.isEmpty():
-            break
-        deeper.append(large)
+        split = large.select("id", "depth") if split is None else split.unionByName(large.select("id", "depth"))
+        large = large.filter(F.col("depth") == depth)
+        if depth == max_depth or large.isEmpty():
+            return ended, split
         rows = large.select("id", "dense", "node").join(sketches.select("id", "sketch"), "id")
-    return ended, deeper
 
 
 def _in_blocks(nodes: DataFrame, block_rows: int) -> DataFrame:

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from legajo.llm import (byte_bpe, embedding_neighbours, exact_duplicates, language_id, main_text,
+from legajo.llm import (byte_bpe, embedding_neighbours, exact_duplicates, language_id, linking, main_text,
                         quality_classifier, repeated_passages, shingle_join, source_mixing, warc_archive)
 
 RNG = random.Random(3)
@@ -165,6 +165,39 @@ def test_large_groups_keep_their_pairs(spark):
     assert together.mean() >= 0.998
 
 
+def count_tables(monkeypatch, module):
+    """Names of the tables that ``module`` stores from now on."""
+    names, store = [], module.stored
+    monkeypatch.setattr(module, "stored", lambda df, job: names.append(job) or store(df, job))
+    return names
+
+
+def test_deep_groups_take_few_rounds(spark, monkeypatch):
+    """A large group that no split parts goes to the last depth in three rounds, not in one for each depth."""
+    # Made-up sketches, all alike.
+    rows = spark.createDataFrame([(i, list(range(shingle_join.SKETCH))) for i in range(20)], "id long, sketch array<int>")
+    names = count_tables(monkeypatch, shingle_join)
+    nodes = shingle_join.chosen_path_nodes(rows, node_rows=8).groupBy("node").count().collect()
+    assert nodes and {r["count"] for r in nodes} == {20}
+    assert len(names) == 6  # three for the first repetitions, three for those that depth adds
+
+
+def test_components(spark, monkeypatch):
+    names = count_tables(monkeypatch, linking)
+    stars = spark.createDataFrame([(i, i % 3) for i in range(3, 50)] + [(0, 5000), (7, 7)], "a long, b long")
+    assert {tuple(r) for r in linking.components(stars).collect()} == {(i, i % 3) for i in range(50)} | {(5000, 0)}
+    assert len(names) == 1  # no round for edges that are stars already
+
+    pairs = [(i, i + 1) for i in range(100, 130)] + [(RNG.randrange(200, 400), RNG.randrange(200, 400)) for _ in range(120)]
+    label = {i: i for p in pairs for i in p if p[0] != p[1]}
+    for _ in label:
+        for a, b in pairs:
+            if a != b:
+                label[a] = label[b] = min(label[a], label[b])
+    found = linking.components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert len(found) == len(label) and {r.id: r.component_id for r in found} == label
+
+
 def test_links_within_and_across_dense_groups(spark, monkeypatch):
     """Two large groups of near copies, texts between them, and others, against brute force."""
     groups = shingle_join.dense_groups
