@@ -26,7 +26,7 @@ from legajo.functions.keys import is_successful
 from legajo.functions.text import normalize_rut
 from legajo.operators.filed import exclude_filed, with_ledger_key
 from legajo.plans.filings import HIRE, KEY, KEY_DATE, PRIMARY_DATE, PRIMARY_TEXT, FilingInputs
-from legajo.session import reliable_checkpoint
+from legajo.session import reliable_checkpoint, work_path
 
 EARLIER_REJECTIONS = "f_rechazos_previos"
 NUMERIC_FEATURES = ["f_sin_maestro", "f_fecha_ilegible", "f_fecha_ambigua", "f_rut_irregular",
@@ -118,8 +118,13 @@ class RejectionModel:
 
 def fit_rejection_model(train: DataFrame, max_iter: int = 20, reg_param: float = 0.01) -> RejectionModel:
     """Fit on a checkpointed copy: the optimiser passes over the data many times, and
-    recomputing the decode and join plan on every pass would dominate the cost."""
-    return RejectionModel(_pipeline(max_iter, reg_param).fit(reliable_checkpoint(train)))
+    recomputing the decode and join plan on every pass would dominate the cost.
+
+    The model is saved and loaded, which drops its training summary: that holds the session, which
+    can't be sent to tasks once it has used an observation."""
+    path = work_path(train.sparkSession, "rejection_model")
+    _pipeline(max_iter, reg_param).fit(reliable_checkpoint(train)).save(path)
+    return RejectionModel(PipelineModel.load(path))
 
 
 def held_out_auc(inputs: FilingInputs, test_fraction: float = 0.2, seed: int = 7) -> tuple[float, float]:
